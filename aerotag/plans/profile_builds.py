@@ -14,7 +14,6 @@ as the snapshot of the run date, built from the snapshot before it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from aerotag.functions.dates import DateLike
 from aerotag.operators import cards, counter, spend, upsert, usage
@@ -67,14 +66,13 @@ def _merge_card_lists(stored: DataFrame, tier_lists: DataFrame) -> DataFrame:
 
 
 def _merge_spend(stored: DataFrame, averages: DataFrame) -> DataFrame:
-    # Only documents with a product code can match a (user, product) pair, so
-    # the rest of the store bypasses this join's shuffle.
-    with_code = stored.where(F.col("restaurantCode").isNotNull())
-    without_code = stored.where(F.col("restaurantCode").isNull())
+    # Documents without a product code never match (a NULL key joins nothing)
+    # and pass through the full outer join unchanged. Splitting them off first
+    # would make Spark recompute the tier-list merge once per branch.
     patch = averages.select("userId", "restaurantCode", "id", "averageOrderAmount")
     fields = ["id", "averageOrderAmount", "limousineUsageNum", "cardType"]
-    merged = upsert.merge_patch(with_code, patch, ["userId", "restaurantCode"], fields)
-    return merged.select(SERVICE_COLUMNS).unionByName(without_code.select(SERVICE_COLUMNS))
+    merged = upsert.merge_patch(stored, patch, ["userId", "restaurantCode"], fields)
+    return merged.select(SERVICE_COLUMNS)
 
 
 def cip_profile_build(
