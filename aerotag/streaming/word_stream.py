@@ -65,6 +65,20 @@ def read_line_stream(spark: SparkSession, path: str, max_files_per_trigger: int
     return reader.parquet(path)
 
 
+def read_socket_lines(spark: SparkSession, host: str, port: int) -> DataFrame:
+    """Stream text lines from a TCP socket, stamped with their arrival time.
+
+    The socket source keeps no offsets, so it cannot be replayed after a
+    restart; use it for interactive feeds, and a file source where lines must
+    be counted exactly once.
+    """
+    lines = spark.readStream.format("socket").option("host", host).option("port", str(port)).load()
+    return lines.select(
+        F.current_timestamp().cast("timestamp_ntz").alias("received_at"),
+        F.col("value"),
+    )
+
+
 def per_second_counts(lines: DataFrame) -> DataFrame:
     """Counts of each token per whole arrival second (batch or streaming lines)."""
     return (
@@ -96,6 +110,15 @@ def start_per_second_counts(lines: DataFrame, sink: str, checkpoint: str, trigge
     return _trigger(writer, trigger).start()
 
 
+def start_console_counts(lines: DataFrame, rows: int = 10, trigger: str | None = "1 second") -> StreamingQuery:
+    """Print the first ``rows`` counts of every micro-batch, as an interactive feed."""
+
+    def show(batch: DataFrame, batch_id: int) -> None:
+        per_second_counts(batch).show(rows, truncate=False)
+
+    return _trigger(lines.writeStream.foreachBatch(show), trigger).start()
+
+
 def read_per_second_counts(spark: SparkSession, sink: str) -> DataFrame:
     """The per-second counts written so far: batch_start, word, count."""
     if not path_exists(spark, sink):
