@@ -7,8 +7,9 @@ with joins and grouped maxima: every user starts with its own label, each round
 gives every code the best label among its users and every user the best label
 among its codes, until nothing changes. The label is (latest binding time,
 user id), so each person's primary id is the id it bound a card with most
-recently. Each round writes its labels under the work folder, which cuts the
-lineage so an executor loss only recomputes the current round.
+recently. Each round writes its labels into a new run folder under the work
+folder, which cuts the lineage so an executor loss only recomputes the current
+round.
 
 Aggregations are grouped maxima with partial aggregation before each shuffle,
 so a code shared by very many users, or a user with very many codes, costs one
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 
 from aerotag.functions import keys
 from aerotag.operators.upsert import USER_PROFILE_FIELDS
+from aerotag.sources.snapshots import Attempts
 
 DEFAULT_MAX_ROUNDS = 64
 
@@ -33,13 +35,13 @@ def identity_clusters(bindings: DataFrame, work_dir: str, max_rounds: int = DEFA
     wider than that), rather than returning a partial answer.
     """
     spark = bindings.sparkSession
-    edges_path = f"{work_dir}/edges"
+    run = Attempts(spark, work_dir).new()
+    edges_path = f"{run}/edges"
     (
         bindings.where(F.col("user_id").isNotNull() & F.col("dragoncode").isNotNull())
         .groupBy("user_id", "dragoncode")
         .agg(F.max("createtime").alias("bound_at"))
-        .write.mode("overwrite")
-        .parquet(edges_path)
+        .write.parquet(edges_path)
     )
     edges = spark.read.parquet(edges_path)
     labels = edges.groupBy("user_id").agg(F.max(F.struct("bound_at", "user_id")).alias("label"))
@@ -51,8 +53,8 @@ def identity_clusters(bindings: DataFrame, work_dir: str, max_rounds: int = DEFA
             .groupBy("user_id")
             .agg(F.max("label").alias("label"))
         )
-        path = f"{work_dir}/labels_{round_no}"
-        new_labels.write.mode("overwrite").parquet(path)
+        path = f"{run}/labels_{round_no}"
+        new_labels.write.parquet(path)
         new_labels = spark.read.parquet(path)
         changed = new_labels.join(labels.withColumnRenamed("label", "old"), "user_id").where(
             F.col("label") != F.col("old")

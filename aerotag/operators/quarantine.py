@@ -45,8 +45,8 @@ def rejected_bindings(bindings: DataFrame) -> DataFrame:
 
 
 def write_quarantine(rejected: DataFrame, path: str) -> None:
-    """Write rejected rows as a Parquet quarantine table, replacing an earlier run's."""
-    rejected.write.mode("overwrite").parquet(path)
+    """Write rejected rows as a Parquet quarantine table at ``path`` (a new folder)."""
+    rejected.write.parquet(path)
 
 
 # Reference SQL (DuckDB).

@@ -43,8 +43,8 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_report(report: DataFrame, path: str) -> None:
-    """Write report lines as a folder of text files (one file per task, written in parallel)."""
-    report.write.mode("overwrite").text(path)
+    """Write report lines to ``path`` (a new folder), one text file per task, in parallel."""
+    report.write.text(path)
 
 
 # Reference SQL (DuckDB). Tokens: split on ' ' after dropping trailing spaces;

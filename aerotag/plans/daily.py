@@ -8,9 +8,10 @@ Steps, each writing its own output folder under ``root``:
    (the one that starts from the initial store rather than an earlier snapshot);
 3. the service store snapshot: tier lists, average spend, limousine counter.
 
-A step whose output is already complete (Spark's ``_SUCCESS`` marker is present)
-is skipped, so rerunning after a failure resumes with the first unfinished step,
-and rerunning after success changes nothing. Every snapshot is built from the
+A step whose output is already committed (an attempt folder with Spark's
+``_SUCCESS`` marker) is skipped, so rerunning after a failure resumes with the
+first unfinished step, and rerunning after success changes nothing. Nothing is
+ever deleted: an unfinished step is redone in a new attempt folder. Every snapshot is built from the
 store's latest earlier snapshot, so no day is ever applied twice.
 """
 
@@ -22,7 +23,7 @@ from aerotag.functions.dates import DateLike, as_date
 from aerotag.operators import quarantine
 from aerotag.plans import profile_builds
 from aerotag.sources import schemas
-from aerotag.sources.snapshots import SUCCESS_MARKER, SnapshotStore, path_exists
+from aerotag.sources.snapshots import Attempts, SnapshotStore
 from aerotag.sources.tables import TableFolder
 
 
@@ -55,20 +56,22 @@ def daily_profile_run(tables: TableFolder, root: str, as_of: DateLike, updated_a
         ("cards", lambda: quarantine.rejected_cards(tables.cards())),
         ("bindings", lambda: quarantine.rejected_bindings(tables.bindings())),
     ):
-        target = f"{q_root}/{name}"
-        if path_exists(spark, f"{target}/{SUCCESS_MARKER}"):
-            report.skipped.append(target)
+        attempts = Attempts(spark, f"{q_root}/{name}")
+        done = attempts.latest()
+        if done is not None:
+            report.skipped.append(done)
         else:
+            target = attempts.new()
             quarantine.write_quarantine(build(), target)
             report.written.append(target)
 
     users = user_store(tables, root)
-    report.user_store = users.path(day)
     if users.is_complete(day):
+        report.user_store = users.snapshot_path(day)
         report.skipped.append(report.user_store)
     else:
         pending = tables.user_profile_patches() if users.latest_before(day) is None else None
-        profile_builds.build_snapshot(
+        report.user_store = profile_builds.build_snapshot(
             users,
             tables.user_profiles(),
             day,
@@ -86,11 +89,11 @@ def daily_profile_run(tables: TableFolder, root: str, as_of: DateLike, updated_a
         report.written.append(report.user_store)
 
     services = service_store(tables, root)
-    report.service_store = services.path(day)
     if services.is_complete(day):
+        report.service_store = services.snapshot_path(day)
         report.skipped.append(report.service_store)
     else:
-        profile_builds.build_snapshot(
+        report.service_store = profile_builds.build_snapshot(
             services,
             tables.service_profiles(),
             day,

@@ -5,8 +5,9 @@
 it needs with their declared schemas and returns the job's result as a
 DataFrame. Jobs whose contract includes writing (snapshots, quarantine tables,
 reports, profile stores, streams) write under the session's shared work folder
-(``spark.checkpoint.dir``), in a sub-folder per source folder and job, and
-return what they wrote, read back.
+(``spark.checkpoint.dir``), in a sub-folder per source folder and job (each
+run in a new attempt folder; nothing is deleted), and return what they wrote,
+read back.
 
 The catalogue pins its run date and update stamp (``RUN_DATE``, ``RUN_STAMP``)
 so that its results are reproducible; a scheduler calls the operators or
@@ -20,12 +21,13 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
+from aerotag import __version__
 from aerotag.operators import cards, counter, merge, quarantine, spend, upsert, usage, words
 from aerotag.plans import daily, profile_builds
 from aerotag.session import shared_work_dir
 from aerotag.sources import schemas
 from aerotag.sources.ranges import ParquetSource
-from aerotag.sources.snapshots import SnapshotStore, land_snapshot
+from aerotag.sources.snapshots import Attempts, SnapshotStore, land_snapshot
 from aerotag.sources.tables import TableFolder
 from aerotag.streaming import word_stream
 
@@ -38,9 +40,13 @@ BACKFILL_END = RUN_DATE
 
 
 def work_dir(spark: SparkSession, tables_dir: str, job: str) -> str:
-    """Output folder of ``job`` for the tables in ``tables_dir``, under the shared work folder."""
+    """Output folder of ``job`` for the tables in ``tables_dir``, under the shared work folder.
+
+    The folder names the package version, so outputs (and stream checkpoints)
+    of another version are never resumed.
+    """
     tag = hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:12]
-    return f"{shared_work_dir(spark)}/aerotag/{tag}/{job}"
+    return f"{shared_work_dir(spark)}/aerotag/{__version__}/{tag}/{job}"
 
 
 def _t(spark: SparkSession, tables_dir: str) -> TableFolder:
@@ -110,7 +116,7 @@ def valid_issuers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _quarantined(spark: SparkSession, tables_dir: str, name: str, rejected: DataFrame) -> DataFrame:
-    target = work_dir(spark, tables_dir, f"quarantine/{name}")
+    target = Attempts(spark, work_dir(spark, tables_dir, f"quarantine/{name}")).new()
     quarantine.write_quarantine(rejected, target)
     return spark.read.parquet(target)
 
@@ -131,7 +137,7 @@ def rejected_bindings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _snapshot(spark: SparkSession, tables_dir: str, table: str, id_column: str | None = None, upper: int = 1, parts: int = 1) -> DataFrame:
-    target = work_dir(spark, tables_dir, f"snapshots/{table}")
+    target = Attempts(spark, work_dir(spark, tables_dir, f"snapshots/{table}")).new()
     source = ParquetSource(_t(spark, tables_dir).path(table))
     land_snapshot(spark, source, schemas.TABLES[table], table, target, id_column, 1, upper, parts)
     return spark.read.schema(schemas.TABLES[table]).parquet(target)
@@ -301,7 +307,7 @@ def word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def word_count_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    target = work_dir(spark, tables_dir, "word_count_lines")
+    target = Attempts(spark, work_dir(spark, tables_dir, "word_count_lines")).new()
     words.write_report(words.word_count_lines(_t(spark, tables_dir).text_lines()), target)
     return words.read_text_lines(spark, target)
 

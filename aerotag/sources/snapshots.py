@@ -1,24 +1,28 @@
 """Versioned snapshots of keyed stores, and landing source tables as snapshots.
 
-A profile store lives under one root folder as one Parquet snapshot per run
-date, ``<root>/as_of=YYYY-MM-DD``. The snapshot of a run date is always built
-from the latest completed snapshot of an earlier date (or the initial table),
-and written to its own folder, so:
+Nothing here ever deletes or overwrites a folder. Every write goes to a new
+attempt folder, ``<folder>/attempt=<UTC time>-<random>``; an attempt counts once
+Spark's commit protocol has written its ``_SUCCESS`` marker, and readers take
+the latest committed attempt. A failed attempt leaves at most uncommitted
+files that no reader looks at, and a rerun simply adds a newer attempt.
 
-- the snapshot being read is never overwritten;
+A profile store lives under one root folder with one folder per run date,
+``<root>/as_of=YYYY-MM-DD``. The snapshot of a run date is always built from
+the latest committed snapshot of an earlier date (or the initial table), so:
+
+- the snapshot being read is never written;
 - rerunning a date, after a failure or a success, rebuilds the same snapshot
-  from the same base and never applies a day twice;
-- a date counts as done only once Spark's commit protocol has written its
-  ``_SUCCESS`` marker, so a half-written folder is rebuilt, not read.
+  from the same base and never applies a day twice.
 
-Folders are listed through the Hadoop FileSystem of the root path, so the store
-works on any file system the cluster mounts (HDFS, object stores, local).
+Folders are listed through the Hadoop FileSystem of the path, so this works on
+any file system the cluster mounts (HDFS, object stores, local).
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -28,6 +32,7 @@ from aerotag.sources.ranges import JdbcSource, TableSource
 from aerotag.sources.tables import conform
 
 _DIR = re.compile(r"^as_of=(\d{4}-\d{2}-\d{2})$")
+_ATTEMPT = re.compile(r"^attempt=(.+)$")
 SUCCESS_MARKER = "_SUCCESS"
 
 
@@ -47,6 +52,58 @@ def path_is_file(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isFile())
 
 
+def glob_matches(spark: SparkSession, pattern: str) -> bool:
+    """Whether any path matches the glob ``pattern``."""
+    fs, p = _fs(spark, pattern)
+    found = fs.globStatus(p)
+    return found is not None and len(found) > 0
+
+
+def _subfolders(spark: SparkSession, path: str) -> list[str]:
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        return []
+    return [st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory()]
+
+
+def new_attempt_name() -> str:
+    """``attempt=<UTC time>-<random>``: later attempts sort after earlier ones."""
+    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    return f"attempt={stamp}-{uuid.uuid4().hex[:8]}"
+
+
+class Attempts:
+    """The write attempts of one logical output folder."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
+        self.folder = folder.rstrip("/")
+
+    def committed(self) -> list[str]:
+        """Paths of committed attempts, oldest first."""
+        names = sorted(n for n in _subfolders(self.spark, self.folder) if _ATTEMPT.match(n))
+        paths = [f"{self.folder}/{n}" for n in names]
+        return [p for p in paths if path_exists(self.spark, f"{p}/{SUCCESS_MARKER}")]
+
+    def latest(self) -> str | None:
+        done = self.committed()
+        return done[-1] if done else None
+
+    def new(self) -> str:
+        return f"{self.folder}/{new_attempt_name()}"
+
+    def write_parquet(self, df: DataFrame) -> str:
+        """Write ``df`` as a new attempt and return its path."""
+        path = self.new()
+        df.write.parquet(path)
+        return path
+
+    def write_text(self, df: DataFrame) -> str:
+        path = self.new()
+        df.write.text(path)
+        return path
+
+
 class SnapshotStore:
     """Dated snapshots of one keyed store under ``root``."""
 
@@ -57,20 +114,25 @@ class SnapshotStore:
         self.name = name
 
     def path(self, day: DateLike) -> str:
+        """Folder holding the attempts of the snapshot of ``day``."""
         return f"{self.root}/as_of={as_date(day).isoformat()}"
 
+    def attempts(self, day: DateLike) -> Attempts:
+        return Attempts(self.spark, self.path(day))
+
+    def snapshot_path(self, day: DateLike) -> str | None:
+        """The committed snapshot of ``day`` (its latest attempt), if any."""
+        return self.attempts(day).latest()
+
     def is_complete(self, day: DateLike) -> bool:
-        return path_exists(self.spark, f"{self.path(day)}/{SUCCESS_MARKER}")
+        return self.snapshot_path(day) is not None
 
     def completed(self) -> list[dt.date]:
-        """Run dates with a completed snapshot, ascending."""
-        fs, root = _fs(self.spark, self.root)
-        if not fs.exists(root):
-            return []
+        """Run dates with a committed snapshot, ascending."""
         days = []
-        for status in fs.listStatus(root):
-            m = _DIR.match(status.getPath().getName())
-            if status.isDirectory() and m and self.is_complete(m.group(1)):
+        for name in _subfolders(self.spark, self.root):
+            m = _DIR.match(name)
+            if m and self.is_complete(m.group(1)):
                 days.append(dt.date.fromisoformat(m.group(1)))
         return sorted(days)
 
@@ -79,7 +141,10 @@ class SnapshotStore:
         return earlier[-1] if earlier else None
 
     def read(self, day: DateLike) -> DataFrame:
-        return conform(self.spark.read.parquet(self.path(day)), self.schema, self.name)
+        path = self.snapshot_path(day)
+        if path is None:
+            raise FileNotFoundError(f"{self.name}: no committed snapshot for {as_date(day)} under {self.root}")
+        return conform(self.spark.read.parquet(path), self.schema, self.name)
 
     def base_for(self, day: DateLike, initial: DataFrame) -> DataFrame:
         """The store as it stood before ``day``: the latest earlier snapshot, else ``initial``."""
@@ -87,10 +152,8 @@ class SnapshotStore:
         return self.read(prev) if prev is not None else conform(initial, self.schema, self.name)
 
     def write(self, day: DateLike, snapshot: DataFrame) -> str:
-        """Write the snapshot of ``day`` into its own folder (replacing an earlier attempt)."""
-        path = self.path(day)
-        conform(snapshot, self.schema, self.name).write.mode("overwrite").parquet(path)
-        return path
+        """Write the snapshot of ``day`` as a new attempt; readers switch to it once committed."""
+        return self.attempts(day).write_parquet(conform(snapshot, self.schema, self.name))
 
 
 def land_snapshot(
@@ -104,7 +167,7 @@ def land_snapshot(
     upper: int = 1,
     num_partitions: int = 1,
 ) -> DataFrame:
-    """Read a source table against its declared schema, optionally writing it to ``target``.
+    """Read a source table against its declared schema, optionally writing it to ``target`` (a new folder).
 
     With ``id_column`` a database source is read in ``num_partitions`` parallel id
     ranges between ``lower`` and ``upper``; the ranges only split the read, rows
@@ -116,7 +179,7 @@ def land_snapshot(
     else:
         df = source.read(spark, declared, name)
     if target is not None:
-        df.write.mode("overwrite").parquet(target)
+        df.write.parquet(target)
     return df
 
 

@@ -4,16 +4,19 @@ Per-second counts (``start_per_second_counts``): lines are grouped by the whole
 second of their arrival time (``received_at``), so a batch is the set of lines
 that arrived in [s, s+1). The stream itself is stateless: every micro-batch
 counts (second, word) pairs with a partially aggregated ``groupBy`` and writes
-them to ``<sink>/batch_id=<n>`` with overwrite, so a replayed micro-batch
-replaces its own output. The query checkpoint records which input was
-committed, so a restart neither loses nor repeats a micro-batch. Lines that
+them to ``<sink>/batch_id=<n>/attempt=<id>``. A replayed micro-batch whose
+output is already committed is skipped, and readers take one committed attempt
+per micro-batch, so a replay never doubles a count. The query checkpoint
+records which input was committed, so a restart neither loses nor repeats a
+micro-batch. Lines that
 arrive late (in a later micro-batch than other lines of their second) simply
 add a second partial row; ``read_per_second_counts`` sums partial rows per
 (second, word), which gives exact counts without any watermark dropping data.
 
 Running totals (``start_running_totals``): a stateful streaming aggregation
 keeps per-word totals in the checkpointed state store; in update mode each
-micro-batch emits only the words it changed, written to ``<sink>/batch_id=<n>``.
+micro-batch emits only the words it changed, written to ``<sink>/batch_id=<n>``
+the same way.
 ``read_running_totals`` takes, per word, the total from the latest micro-batch.
 """
 
@@ -26,23 +29,22 @@ from pyspark.sql.streaming import StreamingQuery
 
 from aerotag.functions.tokens import split_tokens
 from aerotag.sources import schemas
-from aerotag.sources.snapshots import path_exists, path_is_file
+from aerotag.sources.snapshots import Attempts, glob_matches, path_is_file
+
+# Sink layout columns: micro-batch id and write attempt, both from folder names.
+_SINK_KEYS = [T.StructField("batch_id", T.LongType(), True), T.StructField("attempt", T.StringType(), True)]
 
 PER_SECOND_SCHEMA = T.StructType(
     [
         T.StructField("batch_start", T.TimestampNTZType(), True),
         T.StructField("word", T.StringType(), True),
         T.StructField("count", T.LongType(), True),
-        T.StructField("batch_id", T.LongType(), True),
     ]
+    + _SINK_KEYS
 )
 
 TOTALS_SCHEMA = T.StructType(
-    [
-        T.StructField("word", T.StringType(), True),
-        T.StructField("count", T.LongType(), True),
-        T.StructField("batch_id", T.LongType(), True),
-    ]
+    [T.StructField("word", T.StringType(), True), T.StructField("count", T.LongType(), True)] + _SINK_KEYS
 )
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -91,13 +93,25 @@ def per_second_counts(lines: DataFrame) -> DataFrame:
     )
 
 
-def _write_batch(sink: str):
+def _sink_writer(sink: str, shape):
     def write(batch: DataFrame, batch_id: int) -> None:
-        per_second_counts(batch).write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
+        attempts = Attempts(batch.sparkSession, f"{sink}/batch_id={batch_id}")
+        if attempts.latest() is None:
+            attempts.write_parquet(shape(batch))
 
     return write
 
 
+def _read_sink(spark: SparkSession, sink: str, schema: T.StructType) -> DataFrame:
+    """Rows of the latest committed attempt of every micro-batch."""
+    pattern = f"{sink}/batch_id=*/attempt=*"
+    if not glob_matches(spark, pattern):
+        return spark.createDataFrame([], schema)
+    parts = spark.read.schema(schema).option("basePath", sink).parquet(pattern)
+    chosen = parts.groupBy("batch_id").agg(F.max("attempt").alias("attempt"))
+    return parts.join(chosen, ["batch_id", "attempt"], "left_semi")
+
+
 def _trigger(writer, trigger: str | None):
     if trigger is None:
         return writer.trigger(availableNow=True)
@@ -106,7 +120,7 @@ def _trigger(writer, trigger: str | None):
 
 def start_per_second_counts(lines: DataFrame, sink: str, checkpoint: str, trigger: str | None = "1 second") -> StreamingQuery:
     """Start the per-second word count; ``trigger=None`` processes what is there and stops."""
-    writer = lines.writeStream.foreachBatch(_write_batch(sink)).option("checkpointLocation", checkpoint)
+    writer = lines.writeStream.foreachBatch(_sink_writer(sink, per_second_counts)).option("checkpointLocation", checkpoint)
     return _trigger(writer, trigger).start()
 
 
@@ -121,10 +135,7 @@ def start_console_counts(lines: DataFrame, rows: int = 10, trigger: str | None =
 
 def read_per_second_counts(spark: SparkSession, sink: str) -> DataFrame:
     """The per-second counts written so far: batch_start, word, count."""
-    if not path_exists(spark, sink):
-        empty = spark.createDataFrame([], PER_SECOND_SCHEMA)
-        return empty.select("batch_start", "word", "count")
-    parts = spark.read.schema(PER_SECOND_SCHEMA).parquet(sink)
+    parts = _read_sink(spark, sink, PER_SECOND_SCHEMA)
     return parts.groupBy("batch_start", "word").agg(F.sum("count").cast("bigint").alias("count"))
 
 
@@ -145,13 +156,10 @@ def start_running_totals(lines: DataFrame, sink: str, checkpoint: str, trigger:
     if not spark.conf.get("spark.sql.streaming.stateStore.providerClass", None):
         spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
-
     writer = (
         running_totals(lines)
         .writeStream.outputMode("update")
-        .foreachBatch(write)
+        .foreachBatch(_sink_writer(sink, lambda batch: batch))
         .option("checkpointLocation", checkpoint)
     )
     return _trigger(writer, trigger).start()
@@ -159,9 +167,7 @@ def start_running_totals(lines: DataFrame, sink: str, checkpoint: str, trigger:
 
 def read_running_totals(spark: SparkSession, sink: str) -> DataFrame:
     """Latest total per word: word, count."""
-    if not path_exists(spark, sink):
-        return spark.createDataFrame([], TOTALS_SCHEMA).select("word", "count")
-    parts = spark.read.schema(TOTALS_SCHEMA).parquet(sink)
+    parts = _read_sink(spark, sink, TOTALS_SCHEMA)
     return parts.groupBy("word").agg(F.max_by("count", "batch_id").alias("count"))
 
 

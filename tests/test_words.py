@@ -100,3 +100,11 @@ def test_running_totals_survive_restart(spark, scratch):
     lines = word_stream.read_line_stream(spark, f"{src}/*", max_files_per_trigger=1)
     word_stream.start_running_totals(lines, f"{scratch}/sink", f"{scratch}/ck", trigger=None).awaitTermination()
     assert rows(word_stream.read_running_totals(spark, f"{scratch}/sink")) == [("a", 3), ("b", 1)]
+
+
+def test_replayed_batch_is_not_written_twice(spark, scratch):
+    lines = _lines(spark, [("a a", dt.datetime(2025, 3, 20, 8))])
+    write = word_stream._sink_writer(f"{scratch}/sink", word_stream.per_second_counts)
+    write(lines, 0)
+    write(lines, 0)  # the same micro-batch again after a restart
+    assert rows(word_stream.read_per_second_counts(spark, f"{scratch}/sink")) == [(dt.datetime(2025, 3, 20, 8), "a", 2)]
