@@ -182,6 +182,27 @@ def card_tier_list(
     )
 
 
+def unmatched_bindings(bindings: DataFrame, cards: DataFrame) -> DataFrame:
+    """Usable bindings whose card code matches no card at all (typos, stray spaces).
+
+    A left anti join on the exact code: both sides shuffle once by code and no
+    binding is ever multiplied.
+    """
+    codes = cards.where(F.col("dragoncode").isNotNull()).select("dragoncode")
+    return valid_bindings(bindings).join(codes, "dragoncode", "left_anti").select("id", "user_id", "dragoncode")
+
+
+def tier_user_counts(bindings: DataFrame, cards: DataFrame, issuers: DataFrame, card_filter: Column | None = None) -> DataFrame:
+    """Number of users holding each tier: tier, users.
+
+    Counted from the distinct (user, tier) pairs, so a user with many cards of
+    one tier counts once; the distinct step aggregates partially before its
+    shuffle.
+    """
+    pairs = distinct_user_tiers(bindings, cards, issuers, card_filter)
+    return pairs.groupBy("tier").agg(F.count(F.lit(1)).alias("users"))
+
+
 VALID_CARDS_QUERY = """
 SELECT agentid, dragoncode AS dragon_code_2, createtime, balancetype
 FROM {view}
@@ -313,3 +334,14 @@ SELECT id, user_id, dragoncode FROM tb_bindrecord WHERE user_id IS NOT NULL AND
 VALID_ISSUERS_SQL = """
 SELECT agentid, agentname, guestclassname FROM tblagentinfo WHERE agentid IS NOT NULL AND agentname IS NOT NULL
 """
+
+UNMATCHED_BINDINGS_SQL = """
+SELECT id, user_id, dragoncode FROM tb_bindrecord b
+WHERE user_id IS NOT NULL AND dragoncode IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM tbldragoncard c WHERE c.dragoncode = b.dragoncode)
+"""
+
+TIER_USER_COUNTS_SQL = f"""
+SELECT tier, count(DISTINCT user_id) AS users FROM ({CARD_TIER_ROWS_SQL}) r
+WHERE dragoncardid <> 300000000 GROUP BY tier
+"""

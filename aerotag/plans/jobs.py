@@ -112,6 +112,16 @@ def valid_issuers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cards.valid_issuers(_t(spark, tables_dir).issuers())
 
 
+def unmatched_bindings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return cards.unmatched_bindings(t.bindings(), t.cards())
+
+
+def tier_user_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return cards.tier_user_counts(t.bindings(), t.cards(), t.issuers(), cards.without_band_split_card())
+
+
 # Quarantine -----------------------------------------------------------------
 
 

@@ -38,6 +38,15 @@ def user_profile_patches(
     return upsert.as_patches(card_tags, usage_tags)
 
 
+def upsert_user_tags(stored: DataFrame, *tag_frames: DataFrame) -> DataFrame:
+    """Upsert tag outputs (card tiers, usage tiers, in order) into user profiles by id.
+
+    Non-null fields overwrite, arrays are replaced whole, null fields (such as a
+    null updateTime) leave the stored value, new ids are inserted.
+    """
+    return upsert.upsert_user_profiles(stored, upsert.as_patches(*tag_frames)).select(USER_COLUMNS)
+
+
 def dmp_user_profile_build(
     stored: DataFrame,
     bindings: DataFrame,
@@ -59,13 +68,19 @@ def dmp_user_profile_build(
     return upsert.upsert_user_profiles(stored, day).select(USER_COLUMNS)
 
 
-def _merge_card_lists(stored: DataFrame, tier_lists: DataFrame) -> DataFrame:
+def upsert_card_tier_lists(stored: DataFrame, tier_lists: DataFrame) -> DataFrame:
+    """Upsert tier lists into service documents by id: userId and cardType set, or inserted."""
     patch = tier_lists.select("id", "userId", "cardType")
     merged = upsert.merge_patch(stored, patch, "id", counter.SERVICE_FIELDS)
     return merged.select(SERVICE_COLUMNS)
 
 
-def _merge_spend(stored: DataFrame, averages: DataFrame) -> DataFrame:
+def upsert_average_spend(stored: DataFrame, averages: DataFrame) -> DataFrame:
+    """Upsert average spend rows into service documents by (userId, restaurantCode).
+
+    Matching documents get the row's id and averageOrderAmount; others are
+    inserted, so two groups sharing an id stay two documents.
+    """
     # Documents without a product code never match (a NULL key joins nothing)
     # and pass through the full outer join unchanged. Splitting them off first
     # would make Spark recompute the tier-list merge once per branch.
@@ -86,8 +101,8 @@ def cip_profile_build(
 ) -> DataFrame:
     """The service store after the day's tier lists, average spend and limousine counter."""
     tier_lists = cards.card_tier_list(bindings, card_table, issuers, cards.low_card_ids())
-    step1 = _merge_card_lists(stored, tier_lists)
-    step2 = _merge_spend(step1, spend.average_order_amount(details, orders))
+    step1 = upsert_card_tier_lists(stored, tier_lists)
+    step2 = upsert_average_spend(step1, spend.average_order_amount(details, orders))
     return counter.usage_counter(step2, orders, as_of).select(SERVICE_COLUMNS)
 
 

@@ -35,6 +35,8 @@ CASES = {
     "card_band_union": (jobs.card_band_union, cards.CARD_BAND_UNION_SQL),
     "valid_bindings": (jobs.valid_bindings, cards.VALID_BINDINGS_SQL),
     "valid_issuers": (jobs.valid_issuers, cards.VALID_ISSUERS_SQL),
+    "unmatched_bindings": (jobs.unmatched_bindings, cards.UNMATCHED_BINDINGS_SQL),
+    "tier_user_counts": (jobs.tier_user_counts, cards.TIER_USER_COUNTS_SQL),
     "usage_counter": (jobs.usage_counter, counter.USAGE_COUNTER_SQL.format(**DAILY)),
     "usage_counter_backfill": (jobs.usage_counter_backfill, counter.USAGE_COUNTER_SQL.format(**BACKFILL)),
     "patch_collapse": (jobs.patch_collapse, upsert.PATCH_COLLAPSE_SQL),

@@ -57,3 +57,23 @@ def test_upsert_is_idempotent(spark):
     once = upsert.upsert_user_profiles(stored, patches)
     twice = upsert.upsert_user_profiles(once, patches)
     assert rows(once) == rows(twice)
+
+
+def test_tag_upserts_into_both_stores(spark):
+    from aerotag.plans.profile_builds import upsert_average_spend, upsert_card_tier_lists, upsert_user_tags
+
+    stored = _profiles(spark, [("7*", {"cardType": ["a"], "updateTime": "old"})])
+    tags = spark.createDataFrame([("7*", "7", ["b"], None), ("8*", "8", ["c"], None)], "id string, longTengId string, cardType array<string>, updateTime string")
+    got = {r.id: (r.cardType, r.updateTime) for r in upsert_user_tags(stored, tags).collect()}
+    assert got == {"7*": (["b"], "old"), "8*": (["c"], None)}
+
+    service = spark.createDataFrame(
+        [("111", "1", "11", 5.0, None, None), ("7", "7", None, None, None, ["x"])], schemas.SERVICE_PROFILE
+    )
+    lists = spark.createDataFrame([("7", "7", ["y", "y"])], "id string, userId string, cardType array<string>")
+    spend = spark.createDataFrame([("111", "11", "1", 9.0), ("111", "1", "11", 6.0)], "id string, userId string, restaurantCode string, averageOrderAmount float")
+    after = rows(upsert_average_spend(upsert_card_tier_lists(service, lists), spend))
+    assert after == sorted(
+        [("111", "1", "11", 6.0, None, None), ("111", "11", "1", 9.0, None, None), ("7", "7", None, None, None, ("y", "y"))],
+        key=repr,
+    )
