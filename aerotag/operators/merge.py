@@ -107,3 +107,37 @@ def merge_user_profiles(profiles: DataFrame, identities: DataFrame) -> DataFrame
         )
     )
     return people.unionByName(singles)
+
+
+def merge_service_counters(documents: DataFrame, identities: DataFrame) -> DataFrame:
+    """Service documents with one limousine counter per person.
+
+    Counter documents (id "<user id>*") of all of a person's user ids are folded
+    into one document of the primary id, their counters summed (null if none is
+    set). Tier lists and spend documents are left as they are.
+    """
+    is_counter = F.col("id").endswith(keys.PROFILE_SUFFIX)
+    others = documents.where(~is_counter)
+    counters = (
+        documents.where(is_counter)
+        .withColumn("user_id", F.expr("try_cast(userId AS BIGINT)"))
+        .join(identities, "user_id", "left")
+        .withColumn("person", F.coalesce(F.col("primary_user_id").cast("string"), F.col("userId")))
+    )
+    primary_first = F.struct((F.col("userId") == F.col("person")).alias("p"), F.col("id").alias("i"))
+    folded = counters.groupBy("person").agg(
+        F.sum("limousineUsageNum").alias("limousineUsageNum"),
+        *[
+            F.max_by(F.col(f), F.when(F.col(f).isNotNull(), primary_first)).alias(f)
+            for f in ("restaurantCode", "averageOrderAmount", "cardType")
+        ],
+    )
+    merged = folded.select(
+        F.concat(F.col("person"), F.lit(keys.PROFILE_SUFFIX)).alias("id"),
+        F.col("person").alias("userId"),
+        "restaurantCode",
+        "averageOrderAmount",
+        "limousineUsageNum",
+        "cardType",
+    )
+    return merged.unionByName(others.select(merged.columns))

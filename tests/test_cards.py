@@ -127,3 +127,18 @@ def test_issuer_join_is_broadcast_and_codegen_only(spark):
     plan = plan_text(cards.card_tiers(b, c, i, None))
     assert "BroadcastHashJoin" in plan
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
+
+
+def test_distinct_tiers_per_user_match_array_lengths(spark):
+    import os
+
+    from pyspark.sql import functions as F
+
+    from aerotag.sources.tables import TableFolder
+
+    t = TableFolder(spark, os.path.join(os.environ["TEST_DATA_DIR"], "odd"))
+    per_user = cards.distinct_user_tiers(t.bindings(), t.cards(), t.issuers()).groupBy("user_id").count()
+    lengths = cards.card_tiers(t.bindings(), t.cards(), t.issuers(), None).select(
+        F.col("longTengId").cast("bigint").alias("user_id"), F.size("cardType").alias("count")
+    )
+    assert rows(per_user) == rows(lengths)

@@ -90,3 +90,14 @@ def test_daily_run_resumes_and_is_stable(spark, scratch):
     assert third.written == [] and len(third.skipped) == 5
     assert rows(daily.user_store(tables, scratch).read(day)) == users
     assert rows(daily.service_store(tables, scratch).read(day)) == services
+
+
+def test_counters_of_one_person_are_summed(spark, scratch):
+    bindings = spark.createDataFrame([(1, 1, "A", T(2020, 1, 1)), (2, 2, "A", T(2021, 1, 1))], schemas.BINDINGS)
+    identities = merge.identity_clusters(bindings, scratch)
+    docs = spark.createDataFrame(
+        [("1*", "1", None, None, 3, None), ("2*", "2", None, None, None, None), ("1", "1", None, None, None, ["x"]), ("9*", "9", None, None, 4, None)],
+        schemas.SERVICE_PROFILE,
+    )
+    got = rows(merge.merge_service_counters(docs, identities))
+    assert got == sorted([("2*", "2", None, None, 3, None), ("9*", "9", None, None, 4, None), ("1", "1", None, None, None, ("x",))], key=repr)

@@ -108,3 +108,12 @@ def test_replayed_batch_is_not_written_twice(spark, scratch):
     write(lines, 0)
     write(lines, 0)  # the same micro-batch again after a restart
     assert rows(word_stream.read_per_second_counts(spark, f"{scratch}/sink")) == [(dt.datetime(2025, 3, 20, 8), "a", 2)]
+
+
+def test_per_second_counts_sum_to_the_word_count(spark):
+    from aerotag.plans import jobs
+
+    folder = tables_dir("odd")
+    per_second = jobs.stream_word_count(spark, folder).groupBy("word").agg(F.sum("count").alias("count"))
+    assert rows(per_second) == rows(jobs.word_count(spark, folder))
+    assert rows(jobs.stream_word_count_totals(spark, folder)) == rows(jobs.word_count(spark, folder))
