@@ -240,7 +240,7 @@ def card_band_union_from_files(spark: SparkSession, path: str) -> DataFrame:
     return card_band_union(spark, ParquetSource(path))
 
 
-# Reference SQL (DuckDB) for the card jobs, written out by hand from the rules.
+# The card jobs as DuckDB SQL, written out by hand from the rules.
 CARD_HOLDINGS_SQL = """
 SELECT b.user_id, b.dragoncode, c.dragoncardid, a.agentname, a.guestclassname, c.balancetype
 FROM tb_bindrecord b

@@ -91,7 +91,7 @@ def usage_counter_backfill(stored: DataFrame, orders: DataFrame, start: dates.Da
     return apply_counter(stored, range_usage_delta(orders, start, end))
 
 
-# Reference SQL (DuckDB). {day} is the day before the run date; {first_day}/{last_day} a range of order days.
+# The same results as DuckDB SQL. {first_day}..{last_day} is the range of order days.
 DAILY_LIMOUSINE_ORDERS_SQL = """
 SELECT id, user_id, order_no, cdate FROM tb_order
 WHERE user_id IS NOT NULL AND order_no IS NOT NULL AND order_type IS NOT NULL AND cdate IS NOT NULL

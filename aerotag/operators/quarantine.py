@@ -49,7 +49,7 @@ def write_quarantine(rejected: DataFrame, path: str) -> None:
     rejected.write.parquet(path)
 
 
-# Reference SQL (DuckDB).
+# The same results as DuckDB SQL.
 REJECTED_ORDERS_SQL = """
 SELECT id, list_filter([CASE WHEN user_id IS NULL THEN 'user_id' END, CASE WHEN order_no IS NULL THEN 'order_no' END,
                         CASE WHEN order_type IS NULL THEN 'order_type' END, CASE WHEN cdate IS NULL THEN 'cdate' END],

@@ -41,7 +41,7 @@ def average_order_amount(details: DataFrame, orders: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB).
+# The same results as DuckDB SQL.
 ORDER_DETAIL_AMOUNTS_SQL = """
 SELECT d.order_no, o.user_id, d.pro_code, o.actual_amount
 FROM tb_order_cip d JOIN tb_order o ON d.order_no = o.order_no

@@ -76,7 +76,7 @@ def as_patches(*tag_frames: DataFrame, schema=schemas.USER_PROFILE, seq: str = "
     return stacked
 
 
-# Reference SQL (DuckDB).
+# The same results as DuckDB SQL.
 _FIELDS_SQL = ("longTengId", "limousineUsage", "restaurantUsage", "parkingUsage", "vvipUsage", "cipUsage", "cardType", "updateTime")
 
 PATCH_COLLAPSE_SQL = (

@@ -114,7 +114,7 @@ def date_span_days(orders: DataFrame, as_of: dates.DateLike) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB). {first_day} is as_of minus days, {as_of} the run date.
+# The same results as DuckDB SQL. {first_day} is as_of minus days, {as_of} the run date.
 RECENT_ORDERS_SQL = """
 SELECT id, user_id, order_no, order_type, cdate FROM tb_order
 WHERE user_id IS NOT NULL AND order_no IS NOT NULL AND order_type IS NOT NULL AND cdate IS NOT NULL

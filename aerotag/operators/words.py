@@ -47,7 +47,7 @@ def write_report(report: DataFrame, path: str) -> None:
     report.write.text(path)
 
 
-# Reference SQL (DuckDB). Tokens: split on ' ' after dropping trailing spaces;
+# The same results as DuckDB SQL. Tokens: split on ' ' after dropping trailing spaces;
 # an empty line is one empty token, a line of spaces none.
 _TOKENS_SQL = """
 SELECT line_id, CASE WHEN value = '' THEN [''] WHEN rtrim(value, ' ') = '' THEN []::VARCHAR[]

@@ -116,7 +116,7 @@ def build_snapshot(store: SnapshotStore, initial: DataFrame, as_of: DateLike, bu
     return store.write(as_of, build(base))
 
 
-# Reference SQL (DuckDB) for the two store refreshes, composed from the tag jobs' SQL.
+# The two store refreshes as DuckDB SQL, composed from the tag jobs' statements.
 DMP_USER_PROFILE_BUILD_SQL = f"""
 WITH c AS ({cards.CARD_TIERS_SQL}),
 u AS ({usage.USAGE_TIERS_SQL}),

@@ -183,7 +183,7 @@ def land_snapshot(
     return df
 
 
-# Reference SQL (DuckDB) of a landed table: every source row, declared columns in order.
+# A landed table as DuckDB SQL: every source row, declared columns in order.
 LANDED_TABLE_SQL = "SELECT {columns} FROM {table}"
 
 

@@ -171,7 +171,7 @@ def read_running_totals(spark: SparkSession, sink: str) -> DataFrame:
     return parts.groupBy("word").agg(F.max_by("count", "batch_id").alias("count"))
 
 
-# Reference SQL (DuckDB) for the per-second counts over the whole table.
+# The per-second counts over the whole table as DuckDB SQL.
 STREAM_WORD_COUNT_SQL = """
 SELECT date_trunc('second', received_at) AS batch_start, token AS word, count(*) AS count
 FROM (

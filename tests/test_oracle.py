@@ -1,4 +1,4 @@
-"""Every catalogue job against its hand-written DuckDB SQL, on small and odd tables."""
+"""Every catalogue job against its hand-written DuckDB statement, on small and odd tables."""
 
 from __future__ import annotations
 
@@ -73,7 +73,7 @@ CASES = {
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_job_matches_reference_sql(spark, name, folder):
+def test_job_matches_its_sql(spark, name, folder):
     job, sql = CASES[name]
     path = tables_dir(folder)
     assert_same_rows(job(spark, path), sql, path)
