@@ -70,38 +70,43 @@ def merge_user_profiles(profiles: DataFrame, identities: DataFrame) -> DataFrame
 
     Profiles of users without a usable binding stay as they are. For a person
     with several profiles, each usage field is taken from the most recently
-    updated profile that sets it, card tiers are the union of all, and
-    ``mergedProfiles`` counts the profiles folded in.
+    updated profile that sets it, card tiers are the union of all (distinct,
+    ascending), and ``mergedProfiles`` counts the profiles folded in.
     """
     owner = F.expr("try_cast(substring(id, 1, length(id) - 1) AS BIGINT)")
+    parsed = profiles.withColumn("user_id", F.when(F.col("id").endswith(keys.PROFILE_SUFFIX), owner))
+    singles = parsed.where(F.col("user_id").isNull()).select(
+        *["id", *USER_PROFILE_FIELDS], F.lit(1).cast("bigint").alias("mergedProfiles")
+    )
     tagged = (
-        profiles.withColumn("user_id", F.when(F.col("id").endswith(keys.PROFILE_SUFFIX), owner))
+        parsed.where(F.col("user_id").isNotNull())
         .join(identities, "user_id", "left")
         .withColumn("person", F.coalesce(F.col("primary_user_id"), F.col("user_id")))
     )
     updated = F.coalesce(F.try_to_timestamp(F.col("updateTime")), F.lit("0001-01-01 00:00:00").cast("timestamp"))
     is_primary = F.col("user_id") == F.col("person")
     order = F.struct(updated.alias("u"), is_primary.alias("p"), F.col("id").alias("i"))
-    singles = tagged.where(F.col("person").isNull()).select(
-        *["id", *USER_PROFILE_FIELDS], F.lit(1).cast("bigint").alias("mergedProfiles")
-    )
     fields = [f for f in USER_PROFILE_FIELDS if f not in ("longTengId", "cardType", "updateTime")]
+    # One row per (profile, tier): each person's tier set is collected from
+    # single labels, so its buffer holds each distinct tier once however many
+    # profiles the person has. Position 0 (or no tier) marks one row per profile.
+    exploded = tagged.withColumn("order", order).select(
+        "*", F.posexplode_outer("cardType").alias("pos", "tier")
+    )
     people = (
-        tagged.where(F.col("person").isNotNull())
-        .withColumn("order", order)
-        .groupBy("person")
+        exploded.groupBy("person")
         .agg(
             *[F.max_by(F.col(f), F.when(F.col(f).isNotNull(), F.col("order"))).alias(f) for f in fields],
-            F.array_sort(F.array_distinct(F.flatten(F.collect_set(F.coalesce("cardType", F.array().cast("array<string>")))))).alias("cardType"),
             F.max_by(F.col("updateTime"), F.when(F.col("updateTime").isNotNull(), F.col("order"))).alias("updateTime"),
-            F.count(F.lit(1)).alias("mergedProfiles"),
+            F.count_if(F.coalesce(F.col("pos"), F.lit(0)) == 0).alias("mergedProfiles"),
             F.max(F.col("cardType").isNotNull()).alias("has_cards"),
+            F.sort_array(F.collect_set("tier")).alias("tiers"),
         )
         .select(
             keys.profile_id("person").alias("id"),
             keys.user_text("person").alias("longTengId"),
             *fields,
-            F.when(F.col("has_cards"), F.col("cardType")).alias("cardType"),
+            F.when(F.col("has_cards"), F.col("tiers")).alias("cardType"),
             "updateTime",
             "mergedProfiles",
         )
