@@ -15,6 +15,8 @@ row per tier out of each task.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -212,10 +214,18 @@ WHERE agentid != -1
 """
 
 
-def valid_cards_sql(spark: SparkSession, cards: DataFrame, view: str = "tbldragoncard") -> DataFrame:
-    """Cards with a real issuer and no missing field, listed by SQL over a temporary view."""
+def valid_cards_sql(spark: SparkSession, cards: DataFrame) -> DataFrame:
+    """Cards with a real issuer and no missing field, listed by SQL over a temporary view.
+
+    The view gets a name of its own, so no view of the caller's is replaced; it
+    is dropped once the statement is analysed (the result keeps its plan).
+    """
+    view = f"cards_{uuid.uuid4().hex}"
     cards.createOrReplaceTempView(view)
-    return spark.sql(VALID_CARDS_QUERY.format(view=view))
+    try:
+        return spark.sql(VALID_CARDS_QUERY.format(view=view))
+    finally:
+        spark.catalog.dropTempView(view)
 
 
 def card_band_union(spark: SparkSession, source: TableSource, split: int = BAND_SPLIT_CARD_ID) -> DataFrame:
