@@ -53,14 +53,16 @@ def identity_clusters(bindings: DataFrame, work_dir: str, max_rounds: int = DEFA
             .groupBy("user_id")
             .agg(F.max("label").alias("label"))
         )
-        path = f"{run}/labels_{round_no}"
-        new_labels.write.parquet(path)
-        new_labels = spark.read.parquet(path)
-        changed = new_labels.join(labels.withColumnRenamed("label", "old"), "user_id").where(
-            F.col("label") != F.col("old")
+        # The round's output carries its own change flag, so checking for
+        # convergence reads the written round instead of joining again.
+        flagged = new_labels.join(labels.withColumnRenamed("label", "old"), "user_id").select(
+            "user_id", "label", (F.col("label") != F.col("old")).alias("changed")
         )
-        labels = new_labels
-        if changed.limit(1).count() == 0:
+        path = f"{run}/labels_{round_no}"
+        flagged.write.parquet(path)
+        written = spark.read.parquet(path)
+        labels = written.select("user_id", "label")
+        if written.where(F.col("changed")).limit(1).count() == 0:
             return labels.select("user_id", F.col("label.user_id").alias("primary_user_id"))
     raise RuntimeError(f"identity labels did not settle within {max_rounds} rounds")
 

@@ -101,3 +101,11 @@ def test_counters_of_one_person_are_summed(spark, scratch):
     )
     got = rows(merge.merge_service_counters(docs, identities))
     assert got == sorted([("2*", "2", None, None, 3, None), ("9*", "9", None, None, 4, None), ("1", "1", None, None, None, ("x",))], key=repr)
+
+
+def test_command_line_daily_run(spark, scratch):
+    from aerotag.__main__ import main
+
+    assert main(["daily", "--tables", tables_dir("sf0.001"), "--root", scratch, "--as-of", "2025-03-20", "--stamp", "T"]) == 0
+    tables = TableFolder(spark, tables_dir("sf0.001"))
+    assert daily.user_store(tables, scratch).is_complete(dt.date(2025, 3, 20))

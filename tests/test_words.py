@@ -117,3 +117,17 @@ def test_per_second_counts_sum_to_the_word_count(spark):
     per_second = jobs.stream_word_count(spark, folder).groupBy("word").agg(F.sum("count").alias("count"))
     assert rows(per_second) == rows(jobs.word_count(spark, folder))
     assert rows(jobs.stream_word_count_totals(spark, folder)) == rows(jobs.word_count(spark, folder))
+
+
+def test_stream_runs_until_stopped(spark, scratch):
+    src = f"{scratch}/in"
+    _drop_file(spark, src, "f1", [("x y x", dt.datetime(2025, 3, 20, 10))])
+    lines = word_stream.read_line_stream(spark, f"{src}/*")
+    query = word_stream.start_per_second_counts(lines, f"{scratch}/sink", f"{scratch}/ck", trigger="1 second")
+    try:
+        query.processAllAvailable()
+        assert query.isActive
+    finally:
+        query.stop()
+    got = rows(word_stream.read_per_second_counts(spark, f"{scratch}/sink"))
+    assert got == [(dt.datetime(2025, 3, 20, 10), "x", 2), (dt.datetime(2025, 3, 20, 10), "y", 1)]
