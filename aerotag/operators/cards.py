@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from aerotag.functions import keys, tiers
 from aerotag.session import bounded_broadcast
-from aerotag.sources.ranges import IdBand, ParquetSource, TableSource
+from aerotag.sources.ranges import IdBand, TableSource
 from aerotag.sources import schemas
 
 # The canonical job reads cards as two id bands around this id, so this one card is never read.
@@ -31,6 +31,11 @@ BAND_SPLIT_CARD_ID = 300_000_000
 LOW_CARD_ID_LIMIT = 29_725_601
 # The catch-all "no issuer" id.
 NO_ISSUER = -1
+# Parallel id-range reads of the card table from a database: ranges per band,
+# and the configured upper id bound (ids run up to about three billion; ids past
+# the bound are still read, by the last range).
+BAND_READ_RANGES = 200
+CARD_ID_BOUND = 2_978_724_611
 
 
 def all_cards() -> None:
@@ -236,20 +241,16 @@ def card_band_union(spark: SparkSession, source: TableSource, split: int = BAND_
     """
     low = source.read(
         spark, schemas.CARDS, "tbldragoncard", band=IdBand("dragoncardid", below=split),
-        column="dragoncardid", lower=1, upper=split, num_partitions=200,
+        column="dragoncardid", lower=1, upper=split, num_partitions=BAND_READ_RANGES,
     )
     high = source.read(
         spark, schemas.CARDS, "tbldragoncard", band=IdBand("dragoncardid", above=split),
-        column="dragoncardid", lower=split, upper=2_978_724_611, num_partitions=200,
+        column="dragoncardid", lower=split, upper=CARD_ID_BOUND, num_partitions=BAND_READ_RANGES,
     )
     cols = ["dragoncardid", "agentid", "dragoncode", "balancetype"]
     return valid_cards(low).select(cols).unionByName(valid_cards(high).select(cols))
 
 
-def card_band_union_from_files(spark: SparkSession, path: str) -> DataFrame:
-    return card_band_union(spark, ParquetSource(path))
-
-
 # The card jobs as DuckDB SQL, written out by hand from the rules.
 CARD_HOLDINGS_SQL = """
 SELECT b.user_id, b.dragoncode, c.dragoncardid, a.agentname, a.guestclassname, c.balancetype

@@ -37,6 +37,10 @@ RUN_STAMP = "2025-03-20T06:00:00.000+08:00"
 # Run dates replayed by the counter backfill (a missed week ending on RUN_DATE).
 BACKFILL_START = dt.date(2025, 3, 14)
 BACKFILL_END = RUN_DATE
+# Database reads of the snapshots: configured upper id bound and number of
+# parallel id ranges (the bounds only split the read; no row is filtered).
+BINDING_ID_BOUND, BINDING_READ_RANGES = 13_722_414, 200
+CARD_READ_RANGES = 400
 
 
 def work_dir(spark: SparkSession, tables_dir: str, job: str) -> str:
@@ -154,11 +158,11 @@ def _snapshot(spark: SparkSession, tables_dir: str, table: str, id_column: str |
 
 
 def snapshot_bindings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _snapshot(spark, tables_dir, "tb_bindrecord", "id", 13_722_414, 200)
+    return _snapshot(spark, tables_dir, "tb_bindrecord", "id", BINDING_ID_BOUND, BINDING_READ_RANGES)
 
 
 def snapshot_cards(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _snapshot(spark, tables_dir, "tbldragoncard", "dragoncardid", 2_978_724_611, 400)
+    return _snapshot(spark, tables_dir, "tbldragoncard", "dragoncardid", cards.CARD_ID_BOUND, CARD_READ_RANGES)
 
 
 def snapshot_issuers(spark: SparkSession, tables_dir: str) -> DataFrame:
