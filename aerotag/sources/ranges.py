@@ -116,10 +116,12 @@ class JdbcSource:
             preds = [band.sql()] if band is not None and band.bounded else None
         else:
             preds = range_predicates(column, lower, upper, num_partitions, band)
+        # Database timestamps are wall-clock times, read as TIMESTAMP_NTZ like the declared schemas.
+        props = {"preferTimestampNTZ": "true", **self.properties}
         if preds is None:
-            df = spark.read.jdbc(self.url, self.table, properties=dict(self.properties))
+            df = spark.read.jdbc(self.url, self.table, properties=props)
         else:
-            df = spark.read.jdbc(self.url, self.table, predicates=preds, properties=dict(self.properties))
+            df = spark.read.jdbc(self.url, self.table, predicates=preds, properties=props)
         return conform(df, declared, name)
 
 
