@@ -246,8 +246,7 @@ def usage_counter(spark: SparkSession, tables_dir: str) -> DataFrame:
 def usage_counter_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _t(spark, tables_dir)
     store = SnapshotStore(spark, work_dir(spark, tables_dir, "usage_counter_backfill"), schemas.SERVICE_PROFILE, "cip_user")
-    base = store.base_for(BACKFILL_START, t.service_profiles())
-    store.write(BACKFILL_END, counter.usage_counter_backfill(base, t.orders(), BACKFILL_START, BACKFILL_END))
+    profile_builds.run_counter_range(store, t.service_profiles(), t.orders(), BACKFILL_START, BACKFILL_END)
     return store.read(BACKFILL_END)
 
 

@@ -15,7 +15,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from aerotag.functions.dates import DateLike
+import datetime as dt
+
+from aerotag.functions.dates import DateLike, as_date
 from aerotag.operators import cards, counter, spend, upsert, usage
 from aerotag.sources import schemas
 from aerotag.sources.snapshots import SnapshotStore
@@ -116,6 +118,36 @@ def build_snapshot(store: SnapshotStore, initial: DataFrame, as_of: DateLike, bu
     return store.write(as_of, build(base))
 
 
+def run_counter_days(store: SnapshotStore, initial: DataFrame, orders: DataFrame, start: DateLike, end: DateLike) -> list[dt.date]:
+    """Apply the limousine counter for run dates ``start``..``end``, one snapshot per day.
+
+    Days whose snapshot is already committed are skipped, so a restart resumes
+    after the last completed day; every other day is built from the snapshot of
+    the day before it, so no day is counted twice. Returns the days written.
+    """
+    first, last = as_date(start), as_date(end)
+    if last < first:
+        raise ValueError("end must not be before start")
+    written = []
+    day = first
+    while day <= last:
+        if not store.is_complete(day):
+            run_day = day
+            build_snapshot(store, initial, run_day, lambda base: counter.usage_counter(base, orders, run_day))
+            written.append(day)
+        day += dt.timedelta(days=1)
+    return written
+
+
+def run_counter_range(store: SnapshotStore, initial: DataFrame, orders: DataFrame, start: DateLike, end: DateLike) -> str:
+    """Apply run dates ``start``..``end`` in one pass, written as the snapshot of ``end``.
+
+    The base is the store before ``start``; a rerun rebuilds the same snapshot.
+    """
+    base = store.base_for(start, initial)
+    return store.write(end, counter.usage_counter_backfill(base, orders, start, end))
+
+
 # The two store refreshes as DuckDB SQL, composed from the tag jobs' statements.
 DMP_USER_PROFILE_BUILD_SQL = f"""
 WITH c AS ({cards.CARD_TIERS_SQL}),

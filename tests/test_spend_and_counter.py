@@ -95,3 +95,20 @@ def test_rerunning_a_day_never_counts_twice(spark, scratch):
     build_snapshot(store, initial, AS_OF + dt.timedelta(days=1), lambda base: counter.usage_counter(base, orders, AS_OF))
     assert rows(store.read(AS_OF + dt.timedelta(days=1))) == [("1*", "1", None, None, 9, None)]
     assert store.completed() == [AS_OF, AS_OF + dt.timedelta(days=1)]
+
+
+def test_day_by_day_backfill_resumes_and_matches_one_pass(spark, scratch):
+    from aerotag.plans.profile_builds import run_counter_days, run_counter_range
+
+    days = [T(2024, 1, d, 12) for d in range(18, 26)]
+    orders = _orders(spark, [(u, f"o{u}{i}", "3", ts, 1.0) for i, ts in enumerate(days) for u in (1, 2) if (i + u) % 3])
+    initial = _store(spark, [("1*", "1", None, None, 4, None)])
+    start, end = dt.date(2024, 1, 20), dt.date(2024, 1, 24)
+    daily_store = SnapshotStore(spark, f"{scratch}/daily", schemas.SERVICE_PROFILE)
+    # A first run stops after two days; the restart does the remaining three.
+    assert run_counter_days(daily_store, initial, orders, start, start + dt.timedelta(days=1)) == [start, start + dt.timedelta(days=1)]
+    assert len(run_counter_days(daily_store, initial, orders, start, end)) == 3
+    assert run_counter_days(daily_store, initial, orders, start, end) == []
+    range_store = SnapshotStore(spark, f"{scratch}/range", schemas.SERVICE_PROFILE)
+    run_counter_range(range_store, initial, orders, start, end)
+    assert rows(daily_store.read(end)) == rows(range_store.read(end))
