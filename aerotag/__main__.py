@@ -1,8 +1,14 @@
-"""Command line: ``python -m aerotag daily --tables DIR --root DIR --as-of DATE``.
+"""Command line.
 
-Runs the scheduled daily job (quarantine tables, user profile store, service
-store) for one run date, resuming after a failed run. Submit it with
-``spark-submit -m aerotag`` or run it where a Spark session can be created.
+``python -m aerotag daily --tables DIR --root DIR --as-of DATE`` runs the
+scheduled daily job (quarantine tables, user profile store, service store) for
+one run date, resuming after a failed run.
+
+``python -m aerotag job NAME --tables DIR --out DIR`` runs one job of the
+catalogue (``aerotag.plans.jobs``) and writes its result as Parquet to a new
+folder ``DIR``.
+
+Run it where a Spark session can be created (for example under spark-submit).
 """
 
 from __future__ import annotations
@@ -12,10 +18,19 @@ import datetime as dt
 
 from pyspark.sql import SparkSession
 
-from aerotag.plans import daily
+from aerotag.plans import daily, jobs
 from aerotag.sources.tables import TableFolder
 
 
+def catalogue_jobs() -> dict:
+    """Catalogue functions of (spark, tables_dir), by name."""
+    return {
+        name: fn
+        for name, fn in vars(jobs).items()
+        if callable(fn) and not name.startswith("_") and getattr(fn, "__module__", "") == jobs.__name__ and name != "work_dir"
+    }
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="aerotag")
     sub = parser.add_subparsers(dest="command", required=True)
@@ -24,8 +39,18 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--root", required=True, help="shared folder of the stores and quarantine tables")
     run.add_argument("--as-of", required=True, type=dt.date.fromisoformat, help="run date, YYYY-MM-DD")
     run.add_argument("--stamp", help="update time written into profiles (ISO-8601); default: now, UTC")
+    one = sub.add_parser("job", help="run one catalogue job and write its result as Parquet")
+    one.add_argument("name", choices=sorted(catalogue_jobs()))
+    one.add_argument("--tables", required=True, help="folder with one <table>.parquet per source table")
+    one.add_argument("--out", required=True, help="new folder for the result")
     args = parser.parse_args(argv)
 
+    if args.command == "job":
+        spark = SparkSession.builder.appName(f"aerotag-{args.name}").getOrCreate()
+        catalogue_jobs()[args.name](spark, args.tables).write.parquet(args.out)
+        print(f"written {args.out}")
+        return 0
+
     spark = SparkSession.builder.appName("aerotag-daily").getOrCreate()
     stamp = args.stamp or dt.datetime.now(dt.timezone.utc).isoformat(timespec="milliseconds")
     report = daily.daily_profile_run(TableFolder(spark, args.tables), args.root, args.as_of, stamp)

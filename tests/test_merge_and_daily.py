@@ -109,3 +109,12 @@ def test_command_line_daily_run(spark, scratch):
     assert main(["daily", "--tables", tables_dir("sf0.001"), "--root", scratch, "--as-of", "2025-03-20", "--stamp", "T"]) == 0
     tables = TableFolder(spark, tables_dir("sf0.001"))
     assert daily.user_store(tables, scratch).is_complete(dt.date(2025, 3, 20))
+
+
+def test_command_line_single_job(spark, scratch):
+    from aerotag.__main__ import catalogue_jobs, main
+
+    assert {"card_tiers", "usage_tiers", "word_count", "daily_profile_run"} <= set(catalogue_jobs())
+    out = os.path.join(scratch, "tiers")
+    assert main(["job", "usage_tiers", "--tables", tables_dir("sf0.001"), "--out", out]) == 0
+    assert spark.read.parquet(out).columns[:2] == ["id", "longTengId"]
