@@ -16,6 +16,7 @@ DateLike = dt.date | str
 
 
 def as_date(value: DateLike) -> dt.date:
+    """A date from a date, a datetime or an ISO-8601 string."""
     if isinstance(value, dt.datetime):
         return value.date()
     if isinstance(value, dt.date):

@@ -37,10 +37,12 @@ class RunReport:
 
 
 def user_store(tables: TableFolder, root: str) -> SnapshotStore:
+    """The user profile store kept under ``root``."""
     return SnapshotStore(tables.spark, f"{root}/dmp_user", schemas.USER_PROFILE, "dmp_user")
 
 
 def service_store(tables: TableFolder, root: str) -> SnapshotStore:
+    """The service document store kept under ``root``."""
     return SnapshotStore(tables.spark, f"{root}/cip_user", schemas.SERVICE_PROFILE, "cip_user")
 
 

@@ -61,67 +61,81 @@ def _t(spark: SparkSession, tables_dir: str) -> TableFolder:
 
 
 def card_holdings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid bindings matched to valid cards and issuers, one row per matching triple."""
     t = _t(spark, tables_dir)
     return cards.card_holdings(t.bindings(), t.cards(), t.issuers())
 
 
 def card_tier_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every card holding classified into one membership tier."""
     t = _t(spark, tables_dir)
     return cards.card_tier_rows(t.bindings(), t.cards(), t.issuers())
 
 
 def card_tiers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The daily card tier tag: each user's distinct tiers over all cards but id 300,000,000."""
     t = _t(spark, tables_dir)
     return cards.card_tiers(t.bindings(), t.cards(), t.issuers(), RUN_STAMP, cards.without_band_split_card())
 
 
 def card_tiers_all_cards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The card tier tag over every card, in one wide card scan."""
     t = _t(spark, tables_dir)
     return cards.card_tiers(t.bindings(), t.cards(), t.issuers(), RUN_STAMP, cards.all_cards())
 
 
 def card_tiers_low_card_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The card tier tag over cards with ids below 29,725,601, without an update time."""
     t = _t(spark, tables_dir)
     return cards.card_tiers(t.bindings(), t.cards(), t.issuers(), None, cards.low_card_ids())
 
 
 def card_tier_list(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The older service-store tier list: tiers with repeats plus one fallback per bound card."""
     t = _t(spark, tables_dir)
     return cards.card_tier_list(t.bindings(), t.cards(), t.issuers(), cards.low_card_ids())
 
 
 def card_fallback_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fallback label rows the older tier list adds, one per bound card."""
     t = _t(spark, tables_dir)
     return cards.card_fallback_labels(t.bindings(), t.cards(), cards.low_card_ids())
 
 
 def distinct_user_tiers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct (user, tier) pairs over all cards."""
     t = _t(spark, tables_dir)
     return cards.distinct_user_tiers(t.bindings(), t.cards(), t.issuers())
 
 
 def valid_cards_sql(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cards with a real issuer and no missing field, listed by SQL over a temporary view."""
     return cards.valid_cards_sql(spark, _t(spark, tables_dir).cards())
 
 
 def card_band_union(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid cards read as two id bands split at 300,000,000 and appended."""
     return cards.card_band_union(spark, ParquetSource(_t(spark, tables_dir).path("tbldragoncard")))
 
 
 def valid_bindings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bindings with a user and a card code."""
     return cards.valid_bindings(_t(spark, tables_dir).bindings())
 
 
 def valid_issuers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Issuers with an id and a name."""
     return cards.valid_issuers(_t(spark, tables_dir).issuers())
 
 
 def unmatched_bindings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Usable bindings whose card code matches no card."""
     t = _t(spark, tables_dir)
     return cards.unmatched_bindings(t.bindings(), t.cards())
 
 
 def tier_user_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number of users holding each tier in the daily card tier tag."""
     t = _t(spark, tables_dir)
     return cards.tier_user_counts(t.bindings(), t.cards(), t.issuers(), cards.without_band_split_card())
 
@@ -136,14 +150,17 @@ def _quarantined(spark: SparkSession, tables_dir: str, name: str, rejected: Data
 
 
 def rejected_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders missing a field the usage tags need, written as a quarantine table."""
     return _quarantined(spark, tables_dir, "orders", quarantine.rejected_orders(_t(spark, tables_dir).orders()))
 
 
 def rejected_cards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cards the card tier jobs drop, written as a quarantine table."""
     return _quarantined(spark, tables_dir, "cards", quarantine.rejected_cards(_t(spark, tables_dir).cards()))
 
 
 def rejected_bindings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bindings missing the user or the card code, written as a quarantine table."""
     return _quarantined(spark, tables_dir, "bindings", quarantine.rejected_bindings(_t(spark, tables_dir).bindings()))
 
 
@@ -158,22 +175,27 @@ def _snapshot(spark: SparkSession, tables_dir: str, table: str, id_column: str |
 
 
 def snapshot_bindings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The binding table landed as a snapshot with its declared schema."""
     return _snapshot(spark, tables_dir, "tb_bindrecord", "id", BINDING_ID_BOUND, BINDING_READ_RANGES)
 
 
 def snapshot_cards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The card table landed as a snapshot with its declared schema."""
     return _snapshot(spark, tables_dir, "tbldragoncard", "dragoncardid", cards.CARD_ID_BOUND, CARD_READ_RANGES)
 
 
 def snapshot_issuers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The issuer table landed as a snapshot with its declared schema."""
     return _snapshot(spark, tables_dir, "tblagentinfo")
 
 
 def snapshot_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The order table landed as a snapshot with its declared schema."""
     return _snapshot(spark, tables_dir, "tb_order")
 
 
 def snapshot_order_details(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The order product-line table landed as a snapshot with its declared schema."""
     return _snapshot(spark, tables_dir, "tb_order_cip")
 
 
@@ -181,34 +203,42 @@ def snapshot_order_details(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def recent_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Complete orders at most 180 days old on the run date, future dates included."""
     return usage.recent_orders(_t(spark, tables_dir).orders(), RUN_DATE)
 
 
 def usage_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Recent order rows per user and order type."""
     return usage.usage_counts(_t(spark, tables_dir).orders(), RUN_DATE)
 
 
 def usage_count_pivot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Recent counts of the five tagged products side by side, per active user."""
     return usage.usage_count_pivot(_t(spark, tables_dir).orders(), RUN_DATE)
 
 
 def usage_tier_patches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sparse usage-tag patches, one per user and order type."""
     return usage.usage_tier_patches(_t(spark, tables_dir).orders(), RUN_DATE, RUN_STAMP)
 
 
 def usage_tiers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The usage tag: high or normal recent use of five products per user."""
     return usage.usage_tiers(_t(spark, tables_dir).orders(), RUN_DATE, RUN_STAMP)
 
 
 def usage_tiers_fill_never(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The usage tag with the 'never uses' label for unused products."""
     return usage.usage_tiers(_t(spark, tables_dir).orders(), RUN_DATE, RUN_STAMP, fill_never=True)
 
 
 def order_age_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Age of every dated order in calendar days on the run date."""
     return usage.order_age_days(_t(spark, tables_dir).orders(), RUN_DATE)
 
 
 def date_span_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Signed day span from each order's date to the run date, both as yyyyMMdd text."""
     return usage.date_span_days(_t(spark, tables_dir).orders(), RUN_DATE)
 
 
@@ -216,11 +246,13 @@ def date_span_days(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def order_detail_amounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Order product lines with their order's buyer and whole amount."""
     t = _t(spark, tables_dir)
     return spend.order_detail_amounts(t.order_details(), t.orders())
 
 
 def average_order_amount(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The average spend tag: mean order amount per user and product."""
     t = _t(spark, tables_dir)
     return spend.average_order_amount(t.order_details(), t.orders())
 
@@ -229,14 +261,17 @@ def average_order_amount(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def daily_limousine_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Complete limousine orders of the day before the run date."""
     return counter.daily_limousine_orders(_t(spark, tables_dir).orders(), RUN_DATE)
 
 
 def daily_usage_delta(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per user, the limousine order rows of the day before the run date."""
     return counter.daily_usage_delta(_t(spark, tables_dir).orders(), RUN_DATE)
 
 
 def usage_counter(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The service store after the run date's limousine counter, written as its snapshot."""
     t = _t(spark, tables_dir)
     store = SnapshotStore(spark, work_dir(spark, tables_dir, "usage_counter"), schemas.SERVICE_PROFILE, "cip_user")
     profile_builds.build_snapshot(store, t.service_profiles(), RUN_DATE, lambda base: counter.usage_counter(base, t.orders(), RUN_DATE))
@@ -244,6 +279,7 @@ def usage_counter(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def usage_counter_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The service store after a week of counter run dates applied in one pass."""
     t = _t(spark, tables_dir)
     store = SnapshotStore(spark, work_dir(spark, tables_dir, "usage_counter_backfill"), schemas.SERVICE_PROFILE, "cip_user")
     profile_builds.run_counter_range(store, t.service_profiles(), t.orders(), BACKFILL_START, BACKFILL_END)
@@ -254,10 +290,12 @@ def usage_counter_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def patch_collapse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pending profile patches folded into one patch per id."""
     return upsert.collapse_patches(_t(spark, tables_dir).user_profile_patches(), "id", "patch_seq", upsert.USER_PROFILE_FIELDS)
 
 
 def profile_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pending patches upserted into the stored user profiles, written as a snapshot."""
     t = _t(spark, tables_dir)
     store = SnapshotStore(spark, work_dir(spark, tables_dir, "profile_upsert"), schemas.USER_PROFILE, "dmp_user")
     profile_builds.build_snapshot(
@@ -267,6 +305,7 @@ def profile_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dmp_user_profile_build(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The user profile store after the day's card and usage tags, written as a snapshot."""
     t = _t(spark, tables_dir)
     store = SnapshotStore(spark, work_dir(spark, tables_dir, "dmp_user_profile_build"), schemas.USER_PROFILE, "dmp_user")
     profile_builds.build_snapshot(
@@ -281,6 +320,7 @@ def dmp_user_profile_build(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def cip_profile_build(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The service store after the day's tier lists, average spend and counter, as a snapshot."""
     t = _t(spark, tables_dir)
     store = SnapshotStore(spark, work_dir(spark, tables_dir, "cip_profile_build"), schemas.SERVICE_PROFILE, "cip_user")
     profile_builds.build_snapshot(
@@ -303,6 +343,7 @@ def daily_profile_run(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def user_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """User profiles of one person held under several user ids merged into one."""
     t = _t(spark, tables_dir)
     identities = merge.identity_clusters(t.bindings(), work_dir(spark, tables_dir, "user_merge"))
     return merge.merge_user_profiles(t.user_profiles(), identities)
@@ -312,14 +353,17 @@ def user_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def line_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every text line split into tokens on single spaces."""
     return words.line_tokens(_t(spark, tables_dir).text_lines())
 
 
 def word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often each token occurs across all text lines."""
     return words.word_count(_t(spark, tables_dir).text_lines())
 
 
 def word_count_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The word count written and read back as 'word : n' text lines."""
     target = Attempts(spark, work_dir(spark, tables_dir, "word_count_lines")).new()
     words.write_report(words.word_count_lines(_t(spark, tables_dir).text_lines()), target)
     return words.read_text_lines(spark, target)

@@ -87,6 +87,7 @@ class ParquetSource:
     path: str
 
     def read(self, spark: SparkSession, declared: T.StructType, name: str, band: IdBand | None = None, **_ignored) -> DataFrame:
+        """The table conformed to ``declared``, limited to ``band``; range arguments are not needed."""
         df = conform(spark.read.parquet(self.path), declared, name)
         if band is not None and band.bounded:
             df = df.where(band.column_predicate())
@@ -112,6 +113,7 @@ class JdbcSource:
         upper: int = 0,
         num_partitions: int = 1,
     ) -> DataFrame:
+        """The table conformed to ``declared``, read in id ranges of ``column`` when given."""
         if column is None:
             preds = [band.sql()] if band is not None and band.bounded else None
         else:
