@@ -1,7 +1,9 @@
 """Merging profiles of one person held under several user ids.
 
-Identity: two user ids that bound the same card code belong to the same person
-(for example a legacy member id and its current id). Persons are the connected
+Identity: a card belongs to one person, so two user ids that bound the same
+card belong to the same person (for example a legacy member id and its current
+id). Only a code that names exactly one card is evidence: short legacy codes and
+codes shared by several cards are ambiguous and link nobody. Persons are the connected
 components of the user–card-code binding graph, computed by label propagation
 with joins and grouped maxima: every user starts with its own label, each round
 gives every code the best label among its users and every user the best label
@@ -28,8 +30,19 @@ from aerotag.sources.snapshots import Attempts
 DEFAULT_MAX_ROUNDS = 64
 
 
-def identity_clusters(bindings: DataFrame, work_dir: str, max_rounds: int = DEFAULT_MAX_ROUNDS) -> DataFrame:
-    """user_id -> primary_user_id for every user with a usable binding.
+def identifying_codes(cards: DataFrame) -> DataFrame:
+    """Card codes held by exactly one card."""
+    return (
+        cards.where(F.col("dragoncode").isNotNull())
+        .groupBy("dragoncode")
+        .agg(F.count(F.lit(1)).alias("cards"))
+        .where(F.col("cards") == 1)
+        .select("dragoncode")
+    )
+
+
+def identity_clusters(bindings: DataFrame, cards: DataFrame, work_dir: str, max_rounds: int = DEFAULT_MAX_ROUNDS) -> DataFrame:
+    """user_id -> primary_user_id for every user bound to an identifying card code.
 
     Raises if the labels do not settle within ``max_rounds`` rounds (a component
     wider than that), rather than returning a partial answer.
@@ -39,6 +52,7 @@ def identity_clusters(bindings: DataFrame, work_dir: str, max_rounds: int = DEFA
     edges_path = f"{run}/edges"
     (
         bindings.where(F.col("user_id").isNotNull() & F.col("dragoncode").isNotNull())
+        .join(identifying_codes(cards), "dragoncode", "left_semi")
         .groupBy("user_id", "dragoncode")
         .agg(F.max("createtime").alias("bound_at"))
         .write.parquet(edges_path)

@@ -345,7 +345,7 @@ def daily_profile_run(spark: SparkSession, tables_dir: str) -> DataFrame:
 def user_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """User profiles of one person held under several user ids merged into one."""
     t = _t(spark, tables_dir)
-    identities = merge.identity_clusters(t.bindings(), work_dir(spark, tables_dir, "user_merge"))
+    identities = merge.identity_clusters(t.bindings(), t.cards(), work_dir(spark, tables_dir, "user_merge"))
     return merge.merge_user_profiles(t.user_profiles(), identities)
 
 

@@ -32,8 +32,13 @@ def _union_find(edges):
     return [frozenset(g) for g in groups.values()]
 
 
+def _cards_for(spark, codes):
+    return spark.createDataFrame([(100 + i, 5, c, 1, None) for i, c in enumerate(codes)], schemas.CARDS)
+
+
 def test_identity_clusters_match_brute_force(spark, scratch):
-    # A chain 1-A-2-B-3, a pair 4-C-5, a loner 6, a user with a null code.
+    # A chain 1-A-2-B-3, a pair 4-C-5, a loner 6, a user with a null code;
+    # code E is held by two cards and code F by none, so neither links anyone.
     bindings = [
         (1, 1, "A", T(2020, 1, 1)),
         (2, 2, "A", T(2021, 1, 1)),
@@ -44,21 +49,28 @@ def test_identity_clusters_match_brute_force(spark, scratch):
         (7, 6, "D", T(2023, 1, 1)),
         (8, 7, None, T(2023, 1, 1)),
         (9, None, "A", T(2024, 1, 1)),
+        (10, 8, "E", T(2024, 1, 1)),
+        (11, 9, "E", T(2024, 1, 1)),
+        (12, 10, "F", T(2024, 1, 1)),
+        (13, 11, "F", T(2024, 1, 1)),
     ]
     df = spark.createDataFrame(bindings, schemas.BINDINGS)
-    got = {r.user_id: r.primary_user_id for r in merge.identity_clusters(df, scratch).collect()}
-    expected = _union_find([(u, c) for _, u, c, _ in bindings if u is not None and c is not None])
+    card_table = _cards_for(spark, ["A", "B", "C", "D", "E", "E"])
+    got = {r.user_id: r.primary_user_id for r in merge.identity_clusters(df, card_table, scratch).collect()}
+    identifying = {"A", "B", "C", "D"}
+    expected = _union_find([(u, c) for _, u, c, _ in bindings if u is not None and c in identifying])
     clusters = {}
     for user, primary in got.items():
         clusters.setdefault(primary, set()).add(user)
     assert sorted(map(sorted, clusters.values())) == sorted(map(sorted, expected))
     # The primary id is the one that bound a card most recently (ties: larger id).
     assert got[1] == 2 and got[4] == 5 and got[6] == 6
+    assert not {8, 9, 10, 11} & set(got)
 
 
 def test_merged_profiles(spark, scratch):
     bindings = spark.createDataFrame([(1, 1, "A", T(2020, 1, 1)), (2, 2, "A", T(2021, 1, 1))], schemas.BINDINGS)
-    identities = merge.identity_clusters(bindings, scratch)
+    identities = merge.identity_clusters(bindings, _cards_for(spark, ["A"]), scratch)
     profiles = spark.createDataFrame(
         [
             ("1*", "1", "l1", None, None, None, "c1", ["大白金"], "2025-03-19T00:00:00.000+08:00"),
@@ -94,7 +106,7 @@ def test_daily_run_resumes_and_is_stable(spark, scratch):
 
 def test_counters_of_one_person_are_summed(spark, scratch):
     bindings = spark.createDataFrame([(1, 1, "A", T(2020, 1, 1)), (2, 2, "A", T(2021, 1, 1))], schemas.BINDINGS)
-    identities = merge.identity_clusters(bindings, scratch)
+    identities = merge.identity_clusters(bindings, _cards_for(spark, ["A"]), scratch)
     docs = spark.createDataFrame(
         [("1*", "1", None, None, 3, None), ("2*", "2", None, None, None, None), ("1", "1", None, None, None, ["x"]), ("9*", "9", None, None, 4, None)],
         schemas.SERVICE_PROFILE,
