@@ -138,10 +138,6 @@ def card_fallback_labels(bindings: DataFrame, cards: DataFrame, card_filter: Col
     )
 
 
-def _equals(label: str):
-    return lambda x: x == F.lit(label)
-
-
 def card_tier_list(
     bindings: DataFrame,
     cards: DataFrame,
@@ -151,10 +147,13 @@ def card_tier_list(
     """The older service-store tier list: every label with repeats, ascending.
 
     Each (binding, card) pair gives one fallback label plus the tier of each
-    matching issuer row. Labels are first counted per card on the card side (the
-    issuers of one id are gathered into a tiny broadcast list), the counts are
-    joined to bindings and summed per user with fixed-width partial aggregation,
-    and only the final projection expands counts back into the sorted array.
+    matching issuer row. Labels are counted per card code on the card side
+    (issuer rows of one id are gathered into a tiny broadcast list and exploded
+    next to each card), giving one row of fixed-width counts per code, already
+    partitioned by code for the join to bindings. The counts are then summed per
+    user with partial aggregation, and only the final projection expands them
+    into the sorted array, so a user with very many cards moves a handful of
+    numbers per task.
     """
     if card_filter is None:
         card_filter = low_card_ids()
@@ -164,22 +163,25 @@ def card_tier_list(
         .groupBy("agentid")
         .agg(F.collect_list(F.struct("agentname", "guestclassname")).alias("issuer_rows"))
     )
-    card = valid_cards(cards, card_filter).join(bounded_broadcast(issuer_lists), "agentid", "left")
-    card_labels = F.concat(
-        F.array(F.lit(tiers.FALLBACK)),
-        F.coalesce(
-            F.transform(
-                "issuer_rows",
-                lambda r: tiers.card_tier(r["agentname"], r["guestclassname"], F.col("dragoncode"), F.col("balancetype")),
-            ),
-            F.array().cast("array<string>"),
-        ),
+    # One row per (card, issuer row); a card without issuer rows keeps one row
+    # with no issuer. Position 0 (or no issuer) carries the card's fallback label.
+    card_issuers = (
+        valid_cards(cards, card_filter)
+        .join(bounded_broadcast(issuer_lists), "agentid", "left")
+        .select("dragoncode", "balancetype", F.posexplode_outer("issuer_rows").alias("pos", "issuer"))
+    )
+    tier = F.when(
+        F.col("issuer").isNotNull(),
+        tiers.card_tier(F.col("issuer.agentname"), F.col("issuer.guestclassname"), F.col("dragoncode"), F.col("balancetype")),
     )
-    per_card = card.select("dragoncode", card_labels.alias("labels")).select(
-        "dragoncode",
-        *[F.size(F.filter("labels", _equals(lab))).alias(f"n{i}") for i, lab in enumerate(labels)],
+    fallback = F.coalesce(F.col("pos"), F.lit(0)) == 0
+    per_code = card_issuers.groupBy("dragoncode").agg(
+        *[
+            (F.count_if(tier == F.lit(lab)) + (F.count_if(fallback) if lab == tiers.FALLBACK else F.lit(0))).alias(f"n{i}")
+            for i, lab in enumerate(labels)
+        ]
     )
-    pairs = valid_bindings(bindings).join(per_card, "dragoncode")
+    pairs = valid_bindings(bindings).join(per_code, "dragoncode")
     counts = pairs.groupBy("user_id").agg(*[F.sum(f"n{i}").alias(f"n{i}") for i in range(len(labels))])
     card_type = F.flatten(F.array(*[F.array_repeat(F.lit(lab), F.col(f"n{i}").cast("int")) for i, lab in enumerate(labels)]))
     return counts.select(
