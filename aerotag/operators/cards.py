@@ -8,9 +8,9 @@ with the card's code prefix and balance type, decide the tier (see
 Plan shape: the issuer table is a small dimension, so it is broadcast (after a
 size check) and joined to the cards map-side; the tier is computed on the card
 side before the one large join, bindings to cards on the card code, which
-shuffles both sides by code. The per-user collection then aggregates partially
-before its shuffle, so a user holding very many cards never moves more than one
-row per tier out of each task.
+shuffles both sides by code. Per-user results are fixed-width flags or counts
+per tier label that aggregate partially before their shuffle, so a user holding
+very many cards never moves more than one row of ten values out of each task.
 """
 
 from __future__ import annotations
@@ -116,17 +116,29 @@ def card_tiers(
 ) -> DataFrame:
     """The card tier tag: each user's distinct tiers, ascending, as a profile patch.
 
-    ``collect_set`` aggregates partially before the shuffle and its buffer holds
-    at most one entry per tier label, however many cards a user holds.
+    Tiers are reduced to one flag per tier label, first per card code (which
+    leaves the card side partitioned by code for the join to bindings) and then
+    per user; both are fixed-width partial aggregations, so a user holding very
+    many cards moves ten flags per task. The array is built from the flags in
+    code point order.
     """
-    rows = card_tier_rows(bindings, cards, issuers, card_filter)
-    per_user = rows.groupBy("user_id").agg(F.sort_array(F.collect_set("tier")).alias("cardType"))
-    stamp = F.lit(updated_at).cast("string")
+    labels = sorted(tiers.TIER_LABELS)  # code point order
+    tiered = _cards_with_issuers(cards, issuers, card_filter).select("dragoncode", tiers.card_tier().alias("tier"))
+    per_code = tiered.groupBy("dragoncode").agg(
+        *[F.bool_or(F.col("tier") == F.lit(lab)).alias(f"t{i}") for i, lab in enumerate(labels)]
+    )
+    per_user = (
+        valid_bindings(bindings)
+        .join(per_code, "dragoncode")
+        .groupBy("user_id")
+        .agg(*[F.bool_or(f"t{i}").alias(f"t{i}") for i in range(len(labels))])
+    )
+    card_type = F.array_compact(F.array(*[F.when(F.col(f"t{i}"), F.lit(lab)) for i, lab in enumerate(labels)]))
     return per_user.select(
         keys.profile_id("user_id").alias("id"),
         keys.user_text("user_id").alias("longTengId"),
-        "cardType",
-        stamp.alias("updateTime"),
+        card_type.alias("cardType"),
+        F.lit(updated_at).cast("string").alias("updateTime"),
     )
 
 
