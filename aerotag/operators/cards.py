@@ -116,20 +116,21 @@ def card_tiers(
 ) -> DataFrame:
     """The card tier tag: each user's distinct tiers, ascending, as a profile patch.
 
-    Tiers are reduced to one flag per tier label, first per card code (which
-    leaves the card side partitioned by code for the join to bindings) and then
-    per user; both are fixed-width partial aggregations, so a user holding very
-    many cards moves ten flags per task. The array is built from the flags in
-    code point order.
+    Each classified card carries one flag per tier label; the flags are OR-ed
+    per user in a fixed-width partial aggregation, so a user holding very many
+    cards moves ten flags per task. The array is built from the flags in code
+    point order.
     """
     labels = sorted(tiers.TIER_LABELS)  # code point order
-    tiered = _cards_with_issuers(cards, issuers, card_filter).select("dragoncode", tiers.card_tier().alias("tier"))
-    per_code = tiered.groupBy("dragoncode").agg(
-        *[F.bool_or(F.col("tier") == F.lit(lab)).alias(f"t{i}") for i, lab in enumerate(labels)]
+    # The tier is projected once; the ten flags then only compare it.
+    per_card = (
+        _cards_with_issuers(cards, issuers, card_filter)
+        .select("dragoncode", tiers.card_tier().alias("tier"))
+        .select("dragoncode", *[(F.col("tier") == F.lit(lab)).alias(f"t{i}") for i, lab in enumerate(labels)])
     )
     per_user = (
         valid_bindings(bindings)
-        .join(per_code, "dragoncode")
+        .join(per_card, "dragoncode")
         .groupBy("user_id")
         .agg(*[F.bool_or(f"t{i}").alias(f"t{i}") for i in range(len(labels))])
     )
@@ -159,13 +160,12 @@ def card_tier_list(
     """The older service-store tier list: every label with repeats, ascending.
 
     Each (binding, card) pair gives one fallback label plus the tier of each
-    matching issuer row. Labels are counted per card code on the card side
-    (issuer rows of one id are gathered into a tiny broadcast list and exploded
-    next to each card), giving one row of fixed-width counts per code, already
-    partitioned by code for the join to bindings. The counts are then summed per
-    user with partial aggregation, and only the final projection expands them
-    into the sorted array, so a user with very many cards moves a handful of
-    numbers per task.
+    matching issuer row. Issuer rows of one id are gathered into a tiny
+    broadcast list and exploded next to each card; every (card, issuer row)
+    carries one count per label (its tier, plus the card's fallback on its first
+    row). The counts are summed per user with fixed-width partial aggregation,
+    and only the final projection expands them into the sorted array, so a user
+    with very many cards moves ten numbers per task.
     """
     if card_filter is None:
         card_filter = low_card_ids()
@@ -186,14 +186,19 @@ def card_tier_list(
         F.col("issuer").isNotNull(),
         tiers.card_tier(F.col("issuer.agentname"), F.col("issuer.guestclassname"), F.col("dragoncode"), F.col("balancetype")),
     )
-    fallback = F.coalesce(F.col("pos"), F.lit(0)) == 0
-    per_code = card_issuers.groupBy("dragoncode").agg(
+    fallback = (F.coalesce(F.col("pos"), F.lit(0)) == 0).cast("int")
+    # The tier is projected once; the ten counts then only compare it.
+    per_row = card_issuers.select("dragoncode", tier.alias("tier"), fallback.alias("fallback")).select(
+        "dragoncode",
         *[
-            (F.count_if(tier == F.lit(lab)) + (F.count_if(fallback) if lab == tiers.FALLBACK else F.lit(0))).alias(f"n{i}")
+            (
+                F.coalesce((F.col("tier") == F.lit(lab)).cast("int"), F.lit(0))
+                + (F.col("fallback") if lab == tiers.FALLBACK else F.lit(0))
+            ).alias(f"n{i}")
             for i, lab in enumerate(labels)
-        ]
+        ],
     )
-    pairs = valid_bindings(bindings).join(per_code, "dragoncode")
+    pairs = valid_bindings(bindings).join(per_row, "dragoncode")
     counts = pairs.groupBy("user_id").agg(*[F.sum(f"n{i}").alias(f"n{i}") for i in range(len(labels))])
     card_type = F.flatten(F.array(*[F.array_repeat(F.lit(lab), F.col(f"n{i}").cast("int")) for i, lab in enumerate(labels)]))
     return counts.select(
