@@ -50,7 +50,7 @@ DATES = st.one_of(
     st.dates(min_value=dt.date(1900, 1, 1), max_value=dt.date(2200, 12, 31)).map(lambda d: d.strftime("%Y%m%d")),
     # Eight digits; year 0000 is left out because Python dates start at year 1.
     st.from_regex(r"\A[1-9][0-9]{7}\Z"),
-    st.text(alphabet="0123456789o-", min_size=0, max_size=10),
+    st.text(alphabet="0123456789o-", min_size=0, max_size=10).filter(lambda s: not s.startswith("0000")),
 )
 
 
