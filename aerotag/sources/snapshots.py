@@ -59,7 +59,8 @@ def glob_matches(spark: SparkSession, pattern: str) -> bool:
     return found is not None and len(found) > 0
 
 
-def _subfolders(spark: SparkSession, path: str) -> list[str]:
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders directly under ``path`` (none if it does not exist)."""
     fs, p = _fs(spark, path)
     if not fs.exists(p):
         return []
@@ -81,7 +82,7 @@ class Attempts:
 
     def committed(self) -> list[str]:
         """Paths of committed attempts, oldest first."""
-        names = sorted(n for n in _subfolders(self.spark, self.folder) if _ATTEMPT.match(n))
+        names = sorted(n for n in subfolders(self.spark, self.folder) if _ATTEMPT.match(n))
         paths = [f"{self.folder}/{n}" for n in names]
         return [p for p in paths if path_exists(self.spark, f"{p}/{SUCCESS_MARKER}")]
 
@@ -130,7 +131,7 @@ class SnapshotStore:
     def completed(self) -> list[dt.date]:
         """Run dates with a committed snapshot, ascending."""
         days = []
-        for name in _subfolders(self.spark, self.root):
+        for name in subfolders(self.spark, self.root):
             m = _DIR.match(name)
             if m and self.is_complete(m.group(1)):
                 days.append(dt.date.fromisoformat(m.group(1)))

@@ -15,13 +15,21 @@ add a second partial row; ``read_per_second_counts`` sums partial rows per
 
 Running totals (``start_running_totals``): a stateful streaming aggregation
 keeps per-word totals in the checkpointed state store; in update mode each
-micro-batch emits only the words it changed, written to ``<sink>/batch_id=<n>``
-the same way.
+micro-batch emits only the words it changed, written to the sink the same way.
 ``read_running_totals`` takes, per word, the total from the latest micro-batch.
+
+Sink layout: micro-batches are grouped in buckets of ``BATCHES_PER_BUCKET``
+(``<sink>/bucket=<b>/batch_id=<n>/attempt=<id>``). A long-running stream with a
+one-second trigger writes 86,400 micro-batches a day, so ``compact_*`` folds
+every completed bucket into one table (``<sink>/compacted/upto=<b>``, again as a
+new attempt; nothing is deleted), and readers take the latest compaction plus
+only the buckets after it, listing bucket folders rather than every batch.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -29,10 +37,19 @@ from pyspark.sql.streaming import StreamingQuery
 
 from aerotag.functions.tokens import split_tokens
 from aerotag.sources import schemas
-from aerotag.sources.snapshots import Attempts, glob_matches, path_is_file
+from aerotag.sources.snapshots import Attempts, glob_matches, path_is_file, subfolders
+
+# Micro-batches per sink bucket.
+BATCHES_PER_BUCKET = 1000
 
-# Sink layout columns: micro-batch id and write attempt, both from folder names.
-_SINK_KEYS = [T.StructField("batch_id", T.LongType(), True), T.StructField("attempt", T.StringType(), True)]
+# Sink layout columns, all from folder names: bucket, micro-batch id, write attempt.
+_SINK_KEYS = [
+    T.StructField("bucket", T.LongType(), True),
+    T.StructField("batch_id", T.LongType(), True),
+    T.StructField("attempt", T.StringType(), True),
+]
+_BUCKET = re.compile(r"^bucket=(\d+)$")
+_UPTO = re.compile(r"^upto=(\d+)$")
 
 PER_SECOND_SCHEMA = T.StructType(
     [
@@ -93,34 +110,92 @@ def per_second_counts(lines: DataFrame) -> DataFrame:
     )
 
 
-def _sink_writer(sink: str, shape):
+def _sink_writer(sink: str, shape, batches_per_bucket: int = BATCHES_PER_BUCKET):
     def write(batch: DataFrame, batch_id: int) -> None:
-        attempts = Attempts(batch.sparkSession, f"{sink}/batch_id={batch_id}")
+        folder = f"{sink}/bucket={batch_id // batches_per_bucket}/batch_id={batch_id}"
+        attempts = Attempts(batch.sparkSession, folder)
         if attempts.latest() is None:
             attempts.write_parquet(shape(batch))
 
     return write
 
 
-def _read_sink(spark: SparkSession, sink: str, schema: T.StructType) -> DataFrame:
-    """Rows of the latest committed attempt of every micro-batch."""
-    pattern = f"{sink}/batch_id=*/attempt=*"
-    if not glob_matches(spark, pattern):
-        return spark.createDataFrame([], schema)
-    parts = spark.read.schema(schema).option("basePath", sink).parquet(pattern)
+def _buckets(spark: SparkSession, sink: str) -> list[int]:
+    return sorted(int(m.group(1)) for m in map(_BUCKET.match, subfolders(spark, sink)) if m)
+
+
+def _latest_compaction(spark: SparkSession, sink: str) -> tuple[int, str] | None:
+    """(last bucket folded, path) of the newest committed compaction, if any."""
+    best = None
+    for name in subfolders(spark, f"{sink}/compacted"):
+        m = _UPTO.match(name)
+        path = Attempts(spark, f"{sink}/compacted/{name}").latest() if m else None
+        if path is not None and (best is None or int(m.group(1)) > best[0]):
+            best = (int(m.group(1)), path)
+    return best
+
+
+def _batches(spark: SparkSession, sink: str, schema: T.StructType, buckets: list[int]) -> DataFrame | None:
+    """Rows of the latest committed attempt of every micro-batch in ``buckets``."""
+    patterns = [f"{sink}/bucket={b}/batch_id=*/attempt=*" for b in buckets]
+    patterns = [p for p in patterns if glob_matches(spark, p)]
+    if not patterns:
+        return None
+    parts = spark.read.schema(schema).option("basePath", sink).parquet(*patterns)
     chosen = parts.groupBy("batch_id").agg(F.max("attempt").alias("attempt"))
     return parts.join(chosen, ["batch_id", "attempt"], "left_semi")
 
 
+def _combined(spark: SparkSession, sink: str, schema: T.StructType, columns: list[str], fold, upto: int | None = None) -> DataFrame:
+    """The latest compaction plus the micro-batches after it (up to bucket ``upto``), folded."""
+    compaction = _latest_compaction(spark, sink)
+    after = compaction[0] if compaction is not None else -1
+    buckets = [b for b in _buckets(spark, sink) if b > after and (upto is None or b <= upto)]
+    pieces = []
+    if compaction is not None:
+        pieces.append(spark.read.parquet(compaction[1]).select(columns))
+    fresh = _batches(spark, sink, schema, buckets)
+    if fresh is not None:
+        pieces.append(fresh.select(columns))
+    if not pieces:
+        empty = spark.createDataFrame([], schema).select(columns)
+        return fold(empty)
+    rows = pieces[0]
+    for piece in pieces[1:]:
+        rows = rows.unionByName(piece)
+    return fold(rows)
+
+
+def _compact(spark: SparkSession, sink: str, schema: T.StructType, columns: list[str], fold) -> str | None:
+    """Fold every completed bucket (all but the newest) into a new compaction."""
+    buckets = _buckets(spark, sink)
+    if len(buckets) < 2:
+        return None
+    upto = buckets[-2]
+    previous = _latest_compaction(spark, sink)
+    if previous is not None and previous[0] >= upto:
+        return previous[1]
+    return Attempts(spark, f"{sink}/compacted/upto={upto}").write_parquet(
+        _combined(spark, sink, schema, columns, fold, upto=upto)
+    )
+
+
 def _trigger(writer, trigger: str | None):
     if trigger is None:
         return writer.trigger(availableNow=True)
     return writer.trigger(processingTime=trigger)
 
 
-def start_per_second_counts(lines: DataFrame, sink: str, checkpoint: str, trigger: str | None = "1 second") -> StreamingQuery:
+def start_per_second_counts(
+    lines: DataFrame,
+    sink: str,
+    checkpoint: str,
+    trigger: str | None = "1 second",
+    batches_per_bucket: int = BATCHES_PER_BUCKET,
+) -> StreamingQuery:
     """Start the per-second word count; ``trigger=None`` processes what is there and stops."""
-    writer = lines.writeStream.foreachBatch(_sink_writer(sink, per_second_counts)).option("checkpointLocation", checkpoint)
+    write = _sink_writer(sink, per_second_counts, batches_per_bucket)
+    writer = lines.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return _trigger(writer, trigger).start()
 
 
@@ -133,10 +208,21 @@ def start_console_counts(lines: DataFrame, rows: int = 10, trigger: str | None =
     return _trigger(lines.writeStream.foreachBatch(show), trigger).start()
 
 
+_PER_SECOND_COLUMNS = ["batch_start", "word", "count"]
+
+
+def _fold_per_second(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("batch_start", "word").agg(F.sum("count").cast("bigint").alias("count"))
+
+
 def read_per_second_counts(spark: SparkSession, sink: str) -> DataFrame:
     """The per-second counts written so far: batch_start, word, count."""
-    parts = _read_sink(spark, sink, PER_SECOND_SCHEMA)
-    return parts.groupBy("batch_start", "word").agg(F.sum("count").cast("bigint").alias("count"))
+    return _combined(spark, sink, PER_SECOND_SCHEMA, _PER_SECOND_COLUMNS, _fold_per_second)
+
+
+def compact_per_second_counts(spark: SparkSession, sink: str) -> str | None:
+    """Fold the completed buckets of a per-second sink into one table; returns its path."""
+    return _compact(spark, sink, PER_SECOND_SCHEMA, _PER_SECOND_COLUMNS, _fold_per_second)
 
 
 def running_totals(lines: DataFrame) -> DataFrame:
@@ -146,7 +232,13 @@ def running_totals(lines: DataFrame) -> DataFrame:
     )
 
 
-def start_running_totals(lines: DataFrame, sink: str, checkpoint: str, trigger: str | None = "1 second") -> StreamingQuery:
+def start_running_totals(
+    lines: DataFrame,
+    sink: str,
+    checkpoint: str,
+    trigger: str | None = "1 second",
+    batches_per_bucket: int = BATCHES_PER_BUCKET,
+) -> StreamingQuery:
     """Start the running-total word count; state lives in the checkpoint.
 
     The RocksDB state store is chosen when the session names none, so state can
@@ -159,16 +251,27 @@ def start_running_totals(lines: DataFrame, sink: str, checkpoint: str, trigger:
     writer = (
         running_totals(lines)
         .writeStream.outputMode("update")
-        .foreachBatch(_sink_writer(sink, lambda batch: batch))
+        .foreachBatch(_sink_writer(sink, lambda batch: batch, batches_per_bucket))
         .option("checkpointLocation", checkpoint)
     )
     return _trigger(writer, trigger).start()
 
 
+_TOTALS_COLUMNS = ["word", "count", "batch_id"]
+
+
+def _fold_totals(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("word").agg(F.max_by("count", "batch_id").alias("count"), F.max("batch_id").alias("batch_id"))
+
+
 def read_running_totals(spark: SparkSession, sink: str) -> DataFrame:
     """Latest total per word: word, count."""
-    parts = _read_sink(spark, sink, TOTALS_SCHEMA)
-    return parts.groupBy("word").agg(F.max_by("count", "batch_id").alias("count"))
+    return _combined(spark, sink, TOTALS_SCHEMA, _TOTALS_COLUMNS, _fold_totals).select("word", "count")
+
+
+def compact_running_totals(spark: SparkSession, sink: str) -> str | None:
+    """Fold the completed buckets of a running-total sink into one table; returns its path."""
+    return _compact(spark, sink, TOTALS_SCHEMA, _TOTALS_COLUMNS, _fold_totals)
 
 
 # The per-second counts over the whole table as DuckDB SQL.

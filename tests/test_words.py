@@ -131,3 +131,36 @@ def test_stream_runs_until_stopped(spark, scratch):
         query.stop()
     got = rows(word_stream.read_per_second_counts(spark, f"{scratch}/sink"))
     assert got == [(dt.datetime(2025, 3, 20, 10), "x", 2), (dt.datetime(2025, 3, 20, 10), "y", 1)]
+
+
+def test_compaction_keeps_per_second_counts(spark, scratch):
+    sink = f"{scratch}/sink"
+    write = word_stream._sink_writer(sink, word_stream.per_second_counts, batches_per_bucket=2)
+    sec = dt.datetime(2025, 3, 20, 8)
+    batches = [[("a b", sec)], [("a", sec)], [("c", sec + dt.timedelta(seconds=1))], [("a", sec)], [("b b", sec)], [("d", sec)], [("a", sec)]]
+    for n, specs in enumerate(batches):
+        write(_lines(spark, specs), n)
+    before = rows(word_stream.read_per_second_counts(spark, sink))
+    assert before == sorted([(sec, "a", 4), (sec, "b", 3), (sec, "d", 1), (sec + dt.timedelta(seconds=1), "c", 1)], key=repr)
+    first = word_stream.compact_per_second_counts(spark, sink)
+    assert first.startswith(f"{sink}/compacted/upto=2/")
+    assert rows(word_stream.read_per_second_counts(spark, sink)) == before
+    # More batches after the compaction are read on top of it.
+    write(_lines(spark, [("a", sec)]), 7)
+    write(_lines(spark, [("e", sec)]), 8)
+    after = rows(word_stream.read_per_second_counts(spark, sink))
+    assert (sec, "a", 5) in after and (sec, "e", 1) in after
+    assert word_stream.compact_per_second_counts(spark, sink).startswith(f"{sink}/compacted/upto=3/")
+    assert rows(word_stream.read_per_second_counts(spark, sink)) == after
+
+
+def test_compaction_keeps_running_totals(spark, scratch):
+    sink = f"{scratch}/sink"
+    write = word_stream._sink_writer(sink, lambda b: b, batches_per_bucket=2)
+    totals = [[("a", 1), ("b", 1)], [("a", 2)], [("c", 1)], [("a", 3), ("c", 2)], [("b", 2)]]
+    for n, pairs in enumerate(totals):
+        write(spark.createDataFrame(pairs, "word string, count bigint"), n)
+    before = rows(word_stream.read_running_totals(spark, sink))
+    assert before == [("a", 3), ("b", 2), ("c", 2)]
+    assert word_stream.compact_running_totals(spark, sink) is not None
+    assert rows(word_stream.read_running_totals(spark, sink)) == before
