@@ -8,6 +8,14 @@ one run date, resuming after a failed run.
 catalogue (``aerotag.plans.jobs``) and writes its result as Parquet to a new
 folder ``DIR``.
 
+``python -m aerotag stream-words --source DIR --sink DIR --checkpoint DIR
+[--totals]`` runs the per-second (or running-total) word count over text-line
+files arriving under ``--source`` until it is stopped; ``--once`` processes
+what is there and stops.
+
+``python -m aerotag compact-words --sink DIR [--totals]`` folds the completed
+micro-batch buckets of a word-count sink into one table.
+
 Run it where a Spark session can be created (for example under spark-submit).
 """
 
@@ -19,6 +27,7 @@ import datetime as dt
 from pyspark.sql import SparkSession
 
 from aerotag.plans import daily, jobs
+from aerotag.streaming import word_stream
 from aerotag.sources.tables import TableFolder
 
 
@@ -43,8 +52,32 @@ def main(argv: list[str] | None = None) -> int:
     one.add_argument("name", choices=sorted(catalogue_jobs()))
     one.add_argument("--tables", required=True, help="folder with one <table>.parquet per source table")
     one.add_argument("--out", required=True, help="new folder for the result")
+    stream = sub.add_parser("stream-words", help="run a streaming word count until stopped")
+    stream.add_argument("--source", required=True, help="folder where Parquet text-line files arrive")
+    stream.add_argument("--sink", required=True, help="folder of the counts")
+    stream.add_argument("--checkpoint", required=True, help="shared folder of the stream's checkpoint")
+    stream.add_argument("--totals", action="store_true", help="running totals instead of per-second counts")
+    stream.add_argument("--once", action="store_true", help="process the files present, then stop")
+    compact = sub.add_parser("compact-words", help="fold completed micro-batch buckets of a word-count sink")
+    compact.add_argument("--sink", required=True)
+    compact.add_argument("--totals", action="store_true", help="the sink holds running totals")
     args = parser.parse_args(argv)
 
+    if args.command == "stream-words":
+        spark = SparkSession.builder.appName("aerotag-stream-words").getOrCreate()
+        lines = word_stream.read_line_stream(spark, args.source)
+        start = word_stream.start_running_totals if args.totals else word_stream.start_per_second_counts
+        query = start(lines, args.sink, args.checkpoint, trigger=None if args.once else "1 second")
+        query.awaitTermination()
+        return 0
+
+    if args.command == "compact-words":
+        spark = SparkSession.builder.appName("aerotag-compact-words").getOrCreate()
+        compact_fn = word_stream.compact_running_totals if args.totals else word_stream.compact_per_second_counts
+        path = compact_fn(spark, args.sink)
+        print(f"compacted {path}" if path else "nothing to compact")
+        return 0
+
     if args.command == "job":
         spark = SparkSession.builder.appName(f"aerotag-{args.name}").getOrCreate()
         catalogue_jobs()[args.name](spark, args.tables).write.parquet(args.out)

@@ -164,3 +164,17 @@ def test_compaction_keeps_running_totals(spark, scratch):
     assert before == [("a", 3), ("b", 2), ("c", 2)]
     assert word_stream.compact_running_totals(spark, sink) is not None
     assert rows(word_stream.read_running_totals(spark, sink)) == before
+
+
+def test_command_line_stream_and_compaction(spark, scratch):
+    from aerotag.__main__ import main
+
+    src = f"{scratch}/in"
+    _drop_file(spark, src, "f1", [("p q p", dt.datetime(2025, 3, 20, 11))])
+    args = ["--source", f"{src}/*", "--sink", f"{scratch}/sink", "--checkpoint", f"{scratch}/ck"]
+    assert main(["stream-words", *args, "--once"]) == 0
+    assert rows(word_stream.read_per_second_counts(spark, f"{scratch}/sink")) == [
+        (dt.datetime(2025, 3, 20, 11), "p", 2),
+        (dt.datetime(2025, 3, 20, 11), "q", 1),
+    ]
+    assert main(["compact-words", "--sink", f"{scratch}/sink"]) == 0
