@@ -170,16 +170,15 @@ def card_tier_list(
     if card_filter is None:
         card_filter = low_card_ids()
     labels = sorted(tiers.TIER_LABELS)  # code point order
-    issuer_lists = (
-        valid_issuers(issuers)
-        .groupBy("agentid")
-        .agg(F.collect_list(F.struct("agentname", "guestclassname")).alias("issuer_rows"))
+    usable = valid_issuers(issuers)
+    issuer_lists = usable.groupBy("agentid").agg(
+        F.collect_list(F.struct("agentname", "guestclassname")).alias("issuer_rows")
     )
     # One row per (card, issuer row); a card without issuer rows keeps one row
     # with no issuer. Position 0 (or no issuer) carries the card's fallback label.
     card_issuers = (
         valid_cards(cards, card_filter)
-        .join(bounded_broadcast(issuer_lists), "agentid", "left")
+        .join(bounded_broadcast(issuer_lists, proof=usable), "agentid", "left")
         .select("dragoncode", "balancetype", F.posexplode_outer("issuer_rows").alias("pos", "issuer"))
     )
     tier = F.when(
