@@ -63,15 +63,22 @@ def upsert_user_profiles(stored: DataFrame, patches: DataFrame, seq: str = "patc
     return merge_patch(stored, collapsed, "id", USER_PROFILE_FIELDS)
 
 
-def as_patches(*tag_frames: DataFrame, schema=schemas.USER_PROFILE, seq: str = "patch_seq") -> DataFrame:
-    """Stack tag outputs, in order, as one patch table: missing fields null, later frames later."""
+def as_patches(*frames: DataFrame, schema=schemas.USER_PROFILE, seq: str = "patch_seq") -> DataFrame:
+    """Stack patch frames, in order, as one patch table: missing fields null, later frames win.
+
+    The order column is (frame position, the frame's own ``seq`` if it has one),
+    so pending patches keep their arrival order and the day's tags come after
+    them, all folded in one pass.
+    """
     stacked = None
-    for i, frame in enumerate(tag_frames):
+    for i, frame in enumerate(frames):
         cols = [
             (F.col(f.name) if f.name in frame.columns else F.lit(None)).cast(f.dataType).alias(f.name)
             for f in schema.fields
         ]
-        part = frame.select(F.lit(i).cast("bigint").alias(seq), *cols)
+        inner = F.col(seq).cast("bigint") if seq in frame.columns else F.lit(0).cast("bigint")
+        order = F.struct(F.lit(i).cast("int").alias("stage"), inner.alias("seq"))
+        part = frame.select(order.alias(seq), *cols)
         stacked = part if stacked is None else stacked.unionByName(part)
     return stacked
 

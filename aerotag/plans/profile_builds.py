@@ -33,11 +33,13 @@ def user_profile_patches(
     orders: DataFrame,
     as_of: DateLike,
     updated_at: str,
+    pending: DataFrame | None = None,
 ) -> DataFrame:
-    """The day's user profile patches: card tiers first, usage tiers later."""
+    """The day's user profile patches: pending patches (if any), then card tiers, then usage tiers."""
     card_tags = cards.card_tiers(bindings, card_table, issuers, updated_at, cards.without_band_split_card())
     usage_tags = usage.usage_tiers(orders, as_of, updated_at)
-    return upsert.as_patches(card_tags, usage_tags)
+    frames = ([pending] if pending is not None else []) + [card_tags, usage_tags]
+    return upsert.as_patches(*frames)
 
 
 def upsert_user_tags(stored: DataFrame, *tag_frames: DataFrame) -> DataFrame:
@@ -61,13 +63,11 @@ def dmp_user_profile_build(
 ) -> DataFrame:
     """The user profile store after the day's card and usage tags.
 
-    ``pending`` patches (with their own ``patch_seq``), if given, are applied
-    before the day's tags.
+    ``pending`` patches (with their own ``patch_seq``), if given, come before
+    the day's tags; all are folded in one pass and merged with one join.
     """
-    day = user_profile_patches(bindings, card_table, issuers, orders, as_of, updated_at)
-    if pending is not None:
-        stored = upsert.upsert_user_profiles(stored, pending)
-    return upsert.upsert_user_profiles(stored, day).select(USER_COLUMNS)
+    patches = user_profile_patches(bindings, card_table, issuers, orders, as_of, updated_at, pending)
+    return upsert.upsert_user_profiles(stored, patches).select(USER_COLUMNS)
 
 
 def upsert_card_tier_lists(stored: DataFrame, tier_lists: DataFrame) -> DataFrame:

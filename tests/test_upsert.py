@@ -77,3 +77,22 @@ def test_tag_upserts_into_both_stores(spark):
         [("111", "1", "11", 6.0, None, None), ("111", "11", "1", 9.0, None, None), ("7", "7", None, None, None, ("y", "y"))],
         key=repr,
     )
+
+
+def test_pending_and_day_patches_in_one_pass_equal_two_upserts(spark):
+    import os
+
+    from aerotag.operators import cards, usage
+    from aerotag.plans import jobs
+    from aerotag.plans.profile_builds import dmp_user_profile_build
+    from aerotag.sources.tables import TableFolder
+
+    t = TableFolder(spark, os.path.join(os.environ["TEST_DATA_DIR"], "odd"))
+    b, c, i, o = t.bindings(), t.cards(), t.issuers(), t.orders()
+    one_pass = dmp_user_profile_build(t.user_profiles(), b, c, i, o, jobs.RUN_DATE, "T", pending=t.user_profile_patches())
+    first = upsert.upsert_user_profiles(t.user_profiles(), t.user_profile_patches())
+    day = upsert.as_patches(
+        cards.card_tiers(b, c, i, "T", cards.without_band_split_card()), usage.usage_tiers(o, jobs.RUN_DATE, "T")
+    )
+    two_steps = upsert.upsert_user_profiles(first, day)
+    assert rows(one_pass) == rows(two_steps)
