@@ -1,6 +1,7 @@
 """The scheduled daily run: every tag job for one run date, both stores refreshed.
 
-Steps, each writing its own output folder under ``root``:
+Steps, each writing its own output folder under ``root`` and independent of
+the others:
 
 1. quarantine tables of the order, card and binding rows the tags cannot use;
 2. the user profile store snapshot: stored profiles, then the day's card tiers
@@ -17,6 +18,7 @@ store's latest earlier snapshot, so no day is ever applied twice.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor, wait
 from dataclasses import dataclass, field
 
 from aerotag.functions.dates import DateLike, as_date
@@ -46,68 +48,71 @@ def service_store(tables: TableFolder, root: str) -> SnapshotStore:
     return SnapshotStore(tables.spark, f"{root}/cip_user", schemas.SERVICE_PROFILE, "cip_user")
 
 
-def daily_profile_run(tables: TableFolder, root: str, as_of: DateLike, updated_at: str) -> RunReport:
-    """Run every tag job for ``as_of`` and refresh both stores under ``root``."""
-    spark = tables.spark
-    day = as_date(as_of).isoformat()
-    report = RunReport(as_of=day)
+def _quarantine_step(spark, folder: str, build) -> tuple[str, bool]:
+    attempts = Attempts(spark, folder)
+    done = attempts.latest()
+    if done is not None:
+        return done, False
+    target = attempts.new()
+    quarantine.write_quarantine(build(), target)
+    return target, True
 
-    q_root = f"{root}/quarantine/as_of={day}"
-    for name, build in (
-        ("orders", lambda: quarantine.rejected_orders(tables.orders())),
-        ("cards", lambda: quarantine.rejected_cards(tables.cards())),
-        ("bindings", lambda: quarantine.rejected_bindings(tables.bindings())),
-    ):
-        attempts = Attempts(spark, f"{q_root}/{name}")
-        done = attempts.latest()
-        if done is not None:
-            report.skipped.append(done)
-        else:
-            target = attempts.new()
-            quarantine.write_quarantine(build(), target)
-            report.written.append(target)
 
+def _user_store_step(tables: TableFolder, root: str, day: str, updated_at: str) -> tuple[str, bool]:
     users = user_store(tables, root)
     if users.is_complete(day):
-        report.user_store = users.snapshot_path(day)
-        report.skipped.append(report.user_store)
-    else:
-        pending = tables.user_profile_patches() if users.latest_before(day) is None else None
-        report.user_store = profile_builds.build_snapshot(
-            users,
-            tables.user_profiles(),
-            day,
-            lambda base: profile_builds.dmp_user_profile_build(
-                base,
-                tables.bindings(),
-                tables.cards(),
-                tables.issuers(),
-                tables.orders(),
-                day,
-                updated_at,
-                pending=pending,
-            ),
-        )
-        report.written.append(report.user_store)
-
+        return users.snapshot_path(day), False
+    pending = tables.user_profile_patches() if users.latest_before(day) is None else None
+    path = profile_builds.build_snapshot(
+        users,
+        tables.user_profiles(),
+        day,
+        lambda base: profile_builds.dmp_user_profile_build(
+            base, tables.bindings(), tables.cards(), tables.issuers(), tables.orders(), day, updated_at, pending=pending
+        ),
+    )
+    return path, True
+
+
+def _service_store_step(tables: TableFolder, root: str, day: str) -> tuple[str, bool]:
     services = service_store(tables, root)
     if services.is_complete(day):
-        report.service_store = services.snapshot_path(day)
-        report.skipped.append(report.service_store)
-    else:
-        report.service_store = profile_builds.build_snapshot(
-            services,
-            tables.service_profiles(),
-            day,
-            lambda base: profile_builds.cip_profile_build(
-                base,
-                tables.bindings(),
-                tables.cards(),
-                tables.issuers(),
-                tables.order_details(),
-                tables.orders(),
-                day,
-            ),
-        )
-        report.written.append(report.service_store)
+        return services.snapshot_path(day), False
+    path = profile_builds.build_snapshot(
+        services,
+        tables.service_profiles(),
+        day,
+        lambda base: profile_builds.cip_profile_build(
+            base, tables.bindings(), tables.cards(), tables.issuers(), tables.order_details(), tables.orders(), day
+        ),
+    )
+    return path, True
+
+
+def daily_profile_run(tables: TableFolder, root: str, as_of: DateLike, updated_at: str, parallel_steps: int = 3) -> RunReport:
+    """Run every tag job for ``as_of`` and refresh both stores under ``root``.
+
+    The five steps are independent, so up to ``parallel_steps`` of them are
+    submitted at once from driver threads; Spark schedules their stages side by
+    side, filling the executors that one step's small or finishing stages
+    leave idle. A failed step fails the run after the others have finished;
+    rerunning redoes only the unfinished steps.
+    """
+    spark = tables.spark
+    day = as_date(as_of).isoformat()
+    q_root = f"{root}/quarantine/as_of={day}"
+    steps = [
+        lambda: _user_store_step(tables, root, day, updated_at),
+        lambda: _service_store_step(tables, root, day),
+        lambda: _quarantine_step(spark, f"{q_root}/orders", lambda: quarantine.rejected_orders(tables.orders())),
+        lambda: _quarantine_step(spark, f"{q_root}/cards", lambda: quarantine.rejected_cards(tables.cards())),
+        lambda: _quarantine_step(spark, f"{q_root}/bindings", lambda: quarantine.rejected_bindings(tables.bindings())),
+    ]
+    with ThreadPoolExecutor(max_workers=max(1, parallel_steps)) as pool:
+        futures = [pool.submit(step) for step in steps]
+        wait(futures)
+    results = [f.result() for f in futures]
+    report = RunReport(as_of=day, user_store=results[0][0], service_store=results[1][0])
+    for path, written in results:
+        (report.written if written else report.skipped).append(path)
     return report
