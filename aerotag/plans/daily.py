@@ -22,7 +22,7 @@ from concurrent.futures import ThreadPoolExecutor, wait
 from dataclasses import dataclass, field
 
 from aerotag.functions.dates import DateLike, as_date
-from aerotag.operators import quarantine
+from aerotag.operators import quarantine, upsert
 from aerotag.plans import profile_builds
 from aerotag.sources import schemas
 from aerotag.sources.snapshots import Attempts, SnapshotStore
@@ -116,3 +116,10 @@ def daily_profile_run(tables: TableFolder, root: str, as_of: DateLike, updated_a
     for path, written in results:
         (report.written if written else report.skipped).append(path)
     return report
+
+
+# The first run's user store as DuckDB SQL: the stored profiles with the pending
+# patches folded in, then the day's card and usage tags.
+FIRST_RUN_USER_STORE_SQL = profile_builds.DMP_USER_PROFILE_BUILD_SQL.replace(
+    "FROM dmp_user s FULL OUTER JOIN p", f"FROM ({upsert.PROFILE_UPSERT_SQL}) s FULL OUTER JOIN p"
+)

@@ -133,7 +133,6 @@ def test_command_line_single_job(spark, scratch):
 
 
 def test_daily_run_matches_the_composed_sql(spark, scratch):
-    from aerotag.operators import upsert
     from aerotag.plans import jobs, profile_builds
     from conftest import assert_same_rows
 
@@ -143,9 +142,7 @@ def test_daily_run_matches_the_composed_sql(spark, scratch):
     recent = dict(first_day=(jobs.RUN_DATE - dt.timedelta(days=180)).isoformat(), updated_at=jobs.RUN_STAMP)
     yesterday = (jobs.RUN_DATE - dt.timedelta(days=1)).isoformat()
     # The first run folds the pending patches into the stored profiles before the day's tags.
-    users_sql = profile_builds.DMP_USER_PROFILE_BUILD_SQL.format(**recent).replace(
-        "FROM dmp_user s FULL OUTER JOIN p", f"FROM ({upsert.PROFILE_UPSERT_SQL}) s FULL OUTER JOIN p"
-    )
+    users_sql = daily.FIRST_RUN_USER_STORE_SQL.format(**recent)
     assert "dmp_user_patch" in users_sql
     assert_same_rows(spark.read.parquet(report.user_store), users_sql, folder)
     services_sql = profile_builds.CIP_PROFILE_BUILD_SQL.format(first_day=yesterday, last_day=yesterday)
