@@ -44,6 +44,30 @@ def rejected_bindings(bindings: DataFrame) -> DataFrame:
     return bindings.where(nu | nd).select("id", nu.alias("null_user_id"), nd.alias("null_dragoncode"))
 
 
+def rejected_order_details(details: DataFrame, orders: DataFrame) -> DataFrame:
+    """Order product lines the average spend tag cannot use, with a flag per reason.
+
+    A line is rejected when it has no order number or product code, or when no
+    order row with that number has both a buyer and an amount (``no_order``;
+    false when the number itself is missing). The usable order numbers are
+    deduplicated with a partial aggregation before the one join.
+    """
+    usable = (
+        orders.where(F.col("order_no").isNotNull() & F.col("user_id").isNotNull() & F.col("actual_amount").isNotNull())
+        .select("order_no")
+        .distinct()
+        .withColumn("has_order", F.lit(True))
+    )
+    lines = details.select("id", "order_no", "pro_code").join(usable, "order_no", "left")
+    flags = {
+        "null_order_no": F.col("order_no").isNull(),
+        "null_pro_code": F.col("pro_code").isNull(),
+        "no_order": F.col("order_no").isNotNull() & F.col("has_order").isNull(),
+    }
+    any_flag = flags["null_order_no"] | flags["null_pro_code"] | flags["no_order"]
+    return lines.where(any_flag).select("id", *[v.alias(k) for k, v in flags.items()])
+
+
 def write_quarantine(rejected: DataFrame, path: str) -> None:
     """Write rejected rows as a Parquet quarantine table at ``path`` (a new folder)."""
     rejected.write.parquet(path)
@@ -64,6 +88,17 @@ FROM tbldragoncard
 WHERE agentid IS NULL OR dragoncode IS NULL OR balancetype IS NULL OR agentid = -1
 """
 
+REJECTED_ORDER_DETAILS_SQL = """
+SELECT d.id, d.order_no IS NULL AS null_order_no, d.pro_code IS NULL AS null_pro_code,
+       d.order_no IS NOT NULL AND NOT EXISTS (
+         SELECT 1 FROM tb_order o
+         WHERE o.order_no = d.order_no AND o.user_id IS NOT NULL AND o.actual_amount IS NOT NULL) AS no_order
+FROM tb_order_cip d
+WHERE d.order_no IS NULL OR d.pro_code IS NULL
+   OR NOT EXISTS (SELECT 1 FROM tb_order o
+                  WHERE o.order_no = d.order_no AND o.user_id IS NOT NULL AND o.actual_amount IS NOT NULL)
+"""
+
 REJECTED_BINDINGS_SQL = """
 SELECT id, user_id IS NULL AS null_user_id, dragoncode IS NULL AS null_dragoncode
 FROM tb_bindrecord WHERE user_id IS NULL OR dragoncode IS NULL

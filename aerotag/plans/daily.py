@@ -3,7 +3,8 @@
 Steps, each writing its own output folder under ``root`` and independent of
 the others:
 
-1. quarantine tables of the order, card and binding rows the tags cannot use;
+1. quarantine tables of the order, order line, card and binding rows the tags
+   cannot use;
 2. the user profile store snapshot: stored profiles, then the day's card tiers
    and usage tiers; the pending patch table is folded in once, by the first run
    (the one that starts from the initial store rather than an earlier snapshot);
@@ -92,7 +93,7 @@ def _service_store_step(tables: TableFolder, root: str, day: str) -> tuple[str,
 def daily_profile_run(tables: TableFolder, root: str, as_of: DateLike, updated_at: str, parallel_steps: int = 3) -> RunReport:
     """Run every tag job for ``as_of`` and refresh both stores under ``root``.
 
-    The five steps are independent, so up to ``parallel_steps`` of them are
+    The six steps are independent, so up to ``parallel_steps`` of them are
     submitted at once from driver threads; Spark schedules their stages side by
     side, filling the executors that one step's small or finishing stages
     leave idle. A failed step fails the run after the others have finished;
@@ -107,6 +108,11 @@ def daily_profile_run(tables: TableFolder, root: str, as_of: DateLike, updated_a
         lambda: _quarantine_step(spark, f"{q_root}/orders", lambda: quarantine.rejected_orders(tables.orders())),
         lambda: _quarantine_step(spark, f"{q_root}/cards", lambda: quarantine.rejected_cards(tables.cards())),
         lambda: _quarantine_step(spark, f"{q_root}/bindings", lambda: quarantine.rejected_bindings(tables.bindings())),
+        lambda: _quarantine_step(
+            spark,
+            f"{q_root}/order_details",
+            lambda: quarantine.rejected_order_details(tables.order_details(), tables.orders()),
+        ),
     ]
     with ThreadPoolExecutor(max_workers=max(1, parallel_steps)) as pool:
         futures = [pool.submit(step) for step in steps]

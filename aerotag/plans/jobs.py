@@ -164,6 +164,12 @@ def rejected_bindings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _quarantined(spark, tables_dir, "bindings", quarantine.rejected_bindings(_t(spark, tables_dir).bindings()))
 
 
+def rejected_order_details(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Order lines the average spend tag cannot use, written as a quarantine table."""
+    t = _t(spark, tables_dir)
+    return _quarantined(spark, tables_dir, "order_details", quarantine.rejected_order_details(t.order_details(), t.orders()))
+
+
 # Snapshots ------------------------------------------------------------------
 
 

@@ -90,16 +90,16 @@ def test_daily_run_resumes_and_is_stable(spark, scratch):
     tables = TableFolder(spark, tables_dir("sf0.001"))
     day = dt.date(2025, 3, 20)
     first = daily.daily_profile_run(tables, scratch, day, "T")
-    assert len(first.written) == 5 and not first.skipped
+    assert len(first.written) == 6 and not first.skipped
     users = rows(daily.user_store(tables, scratch).read(day))
     services = rows(daily.service_store(tables, scratch).read(day))
     # Simulate a failure of the last step: its attempt loses the commit marker.
     os.remove(os.path.join(first.service_store, "_SUCCESS"))
     second = daily.daily_profile_run(tables, scratch, day, "T")
-    assert len(second.written) == 1 and len(second.skipped) == 4
+    assert len(second.written) == 1 and len(second.skipped) == 5
     assert second.written[0] == second.service_store != first.service_store
     third = daily.daily_profile_run(tables, scratch, day, "T")
-    assert third.written == [] and len(third.skipped) == 5
+    assert third.written == [] and len(third.skipped) == 6
     assert rows(daily.user_store(tables, scratch).read(day)) == users
     assert rows(daily.service_store(tables, scratch).read(day)) == services
 

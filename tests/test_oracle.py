@@ -47,6 +47,7 @@ CASES = {
     "rejected_orders": (jobs.rejected_orders, quarantine.REJECTED_ORDERS_SQL),
     "rejected_cards": (jobs.rejected_cards, quarantine.REJECTED_CARDS_SQL),
     "rejected_bindings": (jobs.rejected_bindings, quarantine.REJECTED_BINDINGS_SQL),
+    "rejected_order_details": (jobs.rejected_order_details, quarantine.REJECTED_ORDER_DETAILS_SQL),
     "snapshot_bindings": (jobs.snapshot_bindings, landed_table_sql("tb_bindrecord", schemas.BINDINGS)),
     "snapshot_cards": (jobs.snapshot_cards, landed_table_sql("tbldragoncard", schemas.CARDS)),
     "snapshot_issuers": (jobs.snapshot_issuers, landed_table_sql("tblagentinfo", schemas.ISSUERS)),
