@@ -40,14 +40,36 @@ def conform(df: DataFrame, declared: T.StructType, table: str = "table") -> Data
     return df.select([F.col(f.name) for f in declared.fields])
 
 
+# Schema checks already passed in this process: (path, declared schema, listing) keys.
+_CHECKED: set[tuple] = set()
+
+
+def _listing(spark: SparkSession, path: str) -> tuple:
+    """(name, length, modification time, is folder) of a file, or of a folder's entries."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return tuple(
+        sorted((st.getPath().getName(), st.getLen(), st.getModificationTime(), st.isDirectory()) for st in fs.listStatus(p))
+    )
+
+
 def read_table(spark: SparkSession, path: str, declared: T.StructType, table: str | None = None) -> DataFrame:
     """Read one Parquet table and conform it to its declared schema.
 
-    Only the Parquet footer is consulted for the check; the projection keeps the
-    scan's ReadSchema to the declared columns, and later projections prune further.
+    The check reads the Parquet footer (a small Spark job). It is remembered for
+    the same path and listing (the file, or the folder's entries, with their
+    lengths and modification times), so later reads of an unchanged table use
+    the declared schema directly; any visible change to the files checks again.
+    The projection keeps the scan's ReadSchema to the declared columns, and later
+    projections prune further.
     """
-    df = spark.read.parquet(path)
-    return conform(df, declared, table or os.path.basename(path))
+    key = (path, declared.json(), _listing(spark, path))
+    if key in _CHECKED:
+        return spark.read.schema(declared).parquet(path)
+    df = conform(spark.read.parquet(path), declared, table or os.path.basename(path))
+    _CHECKED.add(key)
+    return df
 
 
 class TableFolder:
