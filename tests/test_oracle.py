@@ -79,3 +79,15 @@ def test_job_matches_its_sql(spark, name, folder):
     job, sql = CASES[name]
     path = tables_dir(folder)
     assert_same_rows(job(spark, path), sql, path)
+
+
+PYTHON_NODES = ("PythonUDF", "BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonMapInArrow")
+
+
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_job_plans_stay_in_the_jvm(spark, name):
+    from conftest import plan_text
+
+    job, _ = CASES[name]
+    plan = plan_text(job(spark, tables_dir("sf0.001")))
+    assert not [node for node in PYTHON_NODES if node in plan]
