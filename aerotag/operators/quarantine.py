@@ -2,8 +2,9 @@
 
 Each job drops rows with a missing field; these views name those rows and why,
 so data owners can fix them. Together with the rows the jobs keep, every source
-row is accounted for exactly once. They are narrow filters over one scan (no
-shuffle) and are written as tables with ``write_quarantine``.
+row is accounted for exactly once. They are narrow filters over one scan and
+are written as tables with ``write_quarantine``, which rebalances the few
+rejected rows into reasonably sized files.
 """
 
 from __future__ import annotations
@@ -69,8 +70,14 @@ def rejected_order_details(details: DataFrame, orders: DataFrame) -> DataFrame:
 
 
 def write_quarantine(rejected: DataFrame, path: str) -> None:
-    """Write rejected rows as a Parquet quarantine table at ``path`` (a new folder)."""
-    rejected.write.parquet(path)
+    """Write rejected rows as a Parquet quarantine table at ``path`` (a new folder).
+
+    Rejected rows are a thin filter over a large scan; without rebalancing, every
+    input split would write its own tiny file. The rebalance hint shuffles only
+    the rejected rows and lets adaptive execution pack them into files of the
+    advisory size, while the scan keeps its full parallelism.
+    """
+    rejected.hint("rebalance").write.parquet(path)
 
 
 # The same results as DuckDB SQL.
