@@ -9,9 +9,11 @@ with joins and grouped maxima: every user starts with its own label, each round
 gives every code the best label among its users and every user the best label
 among its codes, until nothing changes. The label is (latest binding time,
 user id), so each person's primary id is the id it bound a card with most
-recently. Each round writes its labels into a new run folder under the work
-folder, which cuts the lineage so an executor loss only recomputes the current
-round.
+recently. Only codes bound by two or more users can link anyone, so the rounds
+run over the edges of those codes alone (usually a small slice of all
+bindings); every other user is their own person. Each round writes its labels
+into a new run folder under the work folder, which cuts the lineage so an
+executor loss only recomputes the current round.
 
 Aggregations are grouped maxima with partial aggregation before each shuffle,
 so a code shared by very many users, or a user with very many codes, costs one
@@ -58,11 +60,18 @@ def identity_clusters(bindings: DataFrame, cards: DataFrame, work_dir: str, max_
         .write.parquet(edges_path)
     )
     edges = spark.read.parquet(edges_path)
-    labels = edges.groupBy("user_id").agg(F.max(F.struct("bound_at", "user_id")).alias("label"))
+    # Every user's own label; only codes bound by two or more users can link
+    # anyone, so the rounds run over the edges of those codes alone.
+    own = edges.groupBy("user_id").agg(F.max(F.struct("bound_at", "user_id")).alias("label"))
+    linking = edges.groupBy("dragoncode").agg(F.count(F.lit(1)).alias("users")).where(F.col("users") >= 2)
+    links_path = f"{run}/links"
+    edges.join(linking.select("dragoncode"), "dragoncode", "left_semi").write.parquet(links_path)
+    links = spark.read.parquet(links_path)
+    labels = own.join(links.select("user_id").distinct(), "user_id", "left_semi")
     for round_no in range(max_rounds):
-        code_labels = edges.join(labels, "user_id").groupBy("dragoncode").agg(F.max("label").alias("label"))
+        code_labels = links.join(labels, "user_id").groupBy("dragoncode").agg(F.max("label").alias("label"))
         new_labels = (
-            edges.select("user_id", "dragoncode")
+            links.select("user_id", "dragoncode")
             .join(code_labels, "dragoncode")
             .groupBy("user_id")
             .agg(F.max("label").alias("label"))
@@ -77,7 +86,8 @@ def identity_clusters(bindings: DataFrame, cards: DataFrame, work_dir: str, max_
         written = spark.read.parquet(path)
         labels = written.select("user_id", "label")
         if written.where(F.col("changed")).limit(1).count() == 0:
-            return labels.select("user_id", F.col("label.user_id").alias("primary_user_id"))
+            settled = own.join(labels.withColumnRenamed("label", "linked"), "user_id", "left")
+            return settled.select("user_id", F.coalesce(F.col("linked"), F.col("label")).getField("user_id").alias("primary_user_id"))
     raise RuntimeError(f"identity labels did not settle within {max_rounds} rounds")
 
 
