@@ -31,10 +31,14 @@ def word_count(lines: DataFrame) -> DataFrame:
     return tokens(lines).groupBy("word").agg(F.count(F.lit(1)).alias("count"))
 
 
+def report_lines(counts: DataFrame) -> DataFrame:
+    """Word counts (word, count) as report lines 'word : n'."""
+    return counts.select(F.concat(F.col("word"), F.lit(REPORT_SEPARATOR), F.col("count").cast("string")).alias("value"))
+
+
 def word_count_lines(lines: DataFrame) -> DataFrame:
     """The word count as report lines 'word : n'."""
-    counts = word_count(lines)
-    return counts.select(F.concat(F.col("word"), F.lit(REPORT_SEPARATOR), F.col("count").cast("string")).alias("value"))
+    return report_lines(word_count(lines))
 
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
