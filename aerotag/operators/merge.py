@@ -172,3 +172,58 @@ def merge_service_counters(documents: DataFrame, identities: DataFrame) -> DataF
         "cardType",
     )
     return merged.unionByName(others.select(merged.columns))
+
+
+# The merged user profiles as DuckDB SQL. The recursive step lists every pair of
+# users reachable through shared identifying codes, which is fine for checking
+# small tables but is not how the Spark job works.
+USER_MERGE_SQL = """WITH RECURSIVE
+codes AS (SELECT dragoncode FROM tbldragoncard WHERE dragoncode IS NOT NULL GROUP BY dragoncode HAVING count(*) = 1),
+edges AS (
+  SELECT b.user_id, b.dragoncode, max(b.createtime) AS bound_at
+  FROM tb_bindrecord b JOIN codes c ON b.dragoncode = c.dragoncode
+  WHERE b.user_id IS NOT NULL GROUP BY b.user_id, b.dragoncode
+),
+own AS (SELECT user_id, max(bound_at) AS bound_at FROM edges GROUP BY user_id),
+reach(a, b) AS (
+  SELECT user_id, user_id FROM own
+  UNION
+  SELECT r.a, e2.user_id FROM reach r JOIN edges e1 ON e1.user_id = r.b JOIN edges e2 ON e2.dragoncode = e1.dragoncode
+),
+ident AS (
+  SELECT r.a AS user_id, arg_max(o.user_id, {'t': o.bound_at, 'u': o.user_id}) AS primary_user_id
+  FROM reach r JOIN own o ON o.user_id = r.b GROUP BY r.a
+),
+parsed AS (
+  SELECT *, CASE WHEN ends_with(id, '*') THEN try_cast(left(id, length(id) - 1) AS BIGINT) END AS user_id FROM dmp_user
+),
+tagged AS (
+  SELECT p.*, coalesce(i.primary_user_id, p.user_id) AS person,
+         {'u': coalesce(try_cast(p.updateTime AS TIMESTAMPTZ), TIMESTAMPTZ '0001-01-01 00:00:00+00'),
+          'p': p.user_id = coalesce(i.primary_user_id, p.user_id), 'i': p.id} AS ord
+  FROM parsed p LEFT JOIN ident i ON p.user_id = i.user_id
+  WHERE p.user_id IS NOT NULL
+),
+tiers AS (
+  SELECT person, list_sort(list(DISTINCT t)) AS tiers FROM (SELECT person, unnest(cardType) AS t FROM tagged) GROUP BY person
+),
+people AS (
+  SELECT person,
+    arg_max(limousineUsage, ord) FILTER (WHERE limousineUsage IS NOT NULL) AS limousineUsage,
+    arg_max(restaurantUsage, ord) FILTER (WHERE restaurantUsage IS NOT NULL) AS restaurantUsage,
+    arg_max(parkingUsage, ord) FILTER (WHERE parkingUsage IS NOT NULL) AS parkingUsage,
+    arg_max(vvipUsage, ord) FILTER (WHERE vvipUsage IS NOT NULL) AS vvipUsage,
+    arg_max(cipUsage, ord) FILTER (WHERE cipUsage IS NOT NULL) AS cipUsage,
+    arg_max(updateTime, ord) FILTER (WHERE updateTime IS NOT NULL) AS updateTime,
+    count(*) AS mergedProfiles,
+    bool_or(cardType IS NOT NULL) AS has_cards
+  FROM tagged GROUP BY person
+)
+SELECT CAST(p.person AS VARCHAR) || '*' AS id, CAST(p.person AS VARCHAR) AS longTengId,
+       limousineUsage, restaurantUsage, parkingUsage, vvipUsage, cipUsage,
+       CASE WHEN has_cards THEN coalesce(t.tiers, []::VARCHAR[]) END AS cardType, updateTime, mergedProfiles
+FROM people p LEFT JOIN tiers t ON p.person = t.person
+UNION ALL
+SELECT id, longTengId, limousineUsage, restaurantUsage, parkingUsage, vvipUsage, cipUsage, cardType, updateTime, 1
+FROM parsed WHERE user_id IS NULL
+"""

@@ -147,3 +147,15 @@ def test_daily_run_matches_the_composed_sql(spark, scratch):
     assert_same_rows(spark.read.parquet(report.user_store), users_sql, folder)
     services_sql = profile_builds.CIP_PROFILE_BUILD_SQL.format(first_day=yesterday, last_day=yesterday)
     assert_same_rows(spark.read.parquet(report.service_store), services_sql, folder)
+
+
+def test_user_merge_matches_its_sql_where_profiles_merge(spark):
+    from aerotag.operators import merge
+    from aerotag.plans import jobs
+    from conftest import assert_same_rows
+
+    # At sf0.1 two users bound the same card and both hold a profile.
+    folder = tables_dir("sf0.1")
+    merged = jobs.user_merge(spark, folder)
+    assert merged.where("mergedProfiles > 1").count() >= 1
+    assert_same_rows(merged, merge.USER_MERGE_SQL, folder)

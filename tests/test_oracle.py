@@ -6,7 +6,7 @@ import datetime as dt
 
 import pytest
 
-from aerotag.operators import cards, counter, quarantine, spend, upsert, usage, words
+from aerotag.operators import cards, counter, merge, quarantine, spend, upsert, usage, words
 from aerotag.plans import daily, jobs, profile_builds
 from aerotag.sources import schemas
 from aerotag.sources.snapshots import landed_table_sql
@@ -43,6 +43,7 @@ CASES = {
     "profile_upsert": (jobs.profile_upsert, upsert.PROFILE_UPSERT_SQL),
     "dmp_user_profile_build": (jobs.dmp_user_profile_build, profile_builds.DMP_USER_PROFILE_BUILD_SQL.format(**RECENT)),
     "cip_profile_build": (jobs.cip_profile_build, profile_builds.CIP_PROFILE_BUILD_SQL.format(**DAILY)),
+    "user_merge": (jobs.user_merge, merge.USER_MERGE_SQL),
     "daily_profile_run": (jobs.daily_profile_run, daily.FIRST_RUN_USER_STORE_SQL.format(**RECENT)),
     "rejected_orders": (jobs.rejected_orders, quarantine.REJECTED_ORDERS_SQL),
     "rejected_cards": (jobs.rejected_cards, quarantine.REJECTED_CARDS_SQL),
