@@ -27,7 +27,7 @@ from aerotag.operators import quarantine, upsert
 from aerotag.plans import profile_builds
 from aerotag.sources import schemas
 from aerotag.sources.snapshots import Attempts, SnapshotStore
-from aerotag.sources.tables import TableFolder
+from aerotag.sources.tables import SourceTables
 
 
 @dataclass
@@ -39,12 +39,12 @@ class RunReport:
     service_store: str = ""
 
 
-def user_store(tables: TableFolder, root: str) -> SnapshotStore:
+def user_store(tables: SourceTables, root: str) -> SnapshotStore:
     """The user profile store kept under ``root``."""
     return SnapshotStore(tables.spark, f"{root}/dmp_user", schemas.USER_PROFILE, "dmp_user")
 
 
-def service_store(tables: TableFolder, root: str) -> SnapshotStore:
+def service_store(tables: SourceTables, root: str) -> SnapshotStore:
     """The service document store kept under ``root``."""
     return SnapshotStore(tables.spark, f"{root}/cip_user", schemas.SERVICE_PROFILE, "cip_user")
 
@@ -59,7 +59,7 @@ def _quarantine_step(spark, folder: str, build) -> tuple[str, bool]:
     return target, True
 
 
-def _user_store_step(tables: TableFolder, root: str, day: str, updated_at: str) -> tuple[str, bool]:
+def _user_store_step(tables: SourceTables, root: str, day: str, updated_at: str) -> tuple[str, bool]:
     users = user_store(tables, root)
     if users.is_complete(day):
         return users.snapshot_path(day), False
@@ -75,7 +75,7 @@ def _user_store_step(tables: TableFolder, root: str, day: str, updated_at: str)
     return path, True
 
 
-def _service_store_step(tables: TableFolder, root: str, day: str) -> tuple[str, bool]:
+def _service_store_step(tables: SourceTables, root: str, day: str) -> tuple[str, bool]:
     services = service_store(tables, root)
     if services.is_complete(day):
         return services.snapshot_path(day), False
@@ -90,7 +90,7 @@ def _service_store_step(tables: TableFolder, root: str, day: str) -> tuple[str,
     return path, True
 
 
-def daily_profile_run(tables: TableFolder, root: str, as_of: DateLike, updated_at: str, parallel_steps: int = 3) -> RunReport:
+def daily_profile_run(tables: SourceTables, root: str, as_of: DateLike, updated_at: str, parallel_steps: int = 3) -> RunReport:
     """Run every tag job for ``as_of`` and refresh both stores under ``root``.
 
     The six steps are independent, so up to ``parallel_steps`` of them are

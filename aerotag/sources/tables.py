@@ -72,18 +72,13 @@ def read_table(spark: SparkSession, path: str, declared: T.StructType, table: st
     return df
 
 
-class TableFolder:
-    """A folder holding one ``<name>.parquet`` per source table."""
+class SourceTables:
+    """Readers of the source tables, each conformed to its declared schema."""
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-
-    def path(self, name: str) -> str:
-        return f"{self.root}/{name}.parquet"
+    spark: SparkSession
 
     def read(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.path(name), schemas.TABLES[name], name)
+        raise NotImplementedError
 
     def issuers(self) -> DataFrame:
         return self.read("tblagentinfo")
@@ -111,3 +106,29 @@ class TableFolder:
 
     def user_profile_patches(self) -> DataFrame:
         return self.read("dmp_user_patch")
+
+
+class TableFolder(SourceTables):
+    """A folder holding one ``<name>.parquet`` (file or folder) per source table."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def path(self, name: str) -> str:
+        return f"{self.root}/{name}.parquet"
+
+    def read(self, name: str) -> DataFrame:
+        return read_table(self.spark, self.path(name), schemas.TABLES[name], name)
+
+
+class CatalogTables(SourceTables):
+    """Source tables registered in the session catalog (optionally in one database)."""
+
+    def __init__(self, spark: SparkSession, database: str | None = None):
+        self.spark = spark
+        self.database = database
+
+    def read(self, name: str) -> DataFrame:
+        qualified = f"{self.database}.{name}" if self.database else name
+        return conform(self.spark.table(qualified), schemas.TABLES[name], name)
