@@ -52,11 +52,11 @@ def path_is_file(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isFile())
 
 
-def glob_matches(spark: SparkSession, pattern: str) -> bool:
-    """Whether any path matches the glob ``pattern``."""
+def glob_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths matching the glob ``pattern`` (one listing call)."""
     fs, p = _fs(spark, pattern)
     found = fs.globStatus(p)
-    return found is not None and len(found) > 0
+    return [] if found is None else [st.getPath().toString() for st in found]
 
 
 def subfolders(spark: SparkSession, path: str) -> list[str]:

@@ -4,9 +4,9 @@ Per-second counts (``start_per_second_counts``): lines are grouped by the whole
 second of their arrival time (``received_at``), so a batch is the set of lines
 that arrived in [s, s+1). The stream itself is stateless: every micro-batch
 counts (second, word) pairs with a partially aggregated ``groupBy`` and writes
-them to ``<sink>/batch_id=<n>/attempt=<id>``. A replayed micro-batch whose
-output is already committed is skipped, and readers take one committed attempt
-per micro-batch, so a replay never doubles a count. The query checkpoint
+them to a new attempt folder of its micro-batch. A replayed micro-batch whose
+output is already committed is skipped, and readers take exactly one committed
+attempt per micro-batch, so a replay never doubles a count. The query checkpoint
 records which input was committed, so a restart neither loses nor repeats a
 micro-batch. Lines that
 arrive late (in a later micro-batch than other lines of their second) simply
@@ -37,7 +37,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from aerotag.functions.tokens import split_tokens
 from aerotag.sources import schemas
-from aerotag.sources.snapshots import Attempts, glob_matches, path_is_file, subfolders
+from aerotag.sources.snapshots import SUCCESS_MARKER, Attempts, glob_paths, path_is_file, subfolders
 
 # Micro-batches per sink bucket.
 BATCHES_PER_BUCKET = 1000
@@ -136,14 +136,22 @@ def _latest_compaction(spark: SparkSession, sink: str) -> tuple[int, str] | None
 
 
 def _batches(spark: SparkSession, sink: str, schema: T.StructType, buckets: list[int]) -> DataFrame | None:
-    """Rows of the latest committed attempt of every micro-batch in ``buckets``."""
-    patterns = [f"{sink}/bucket={b}/batch_id=*/attempt=*" for b in buckets]
-    patterns = [p for p in patterns if glob_matches(spark, p)]
-    if not patterns:
+    """Rows of the latest committed attempt of every micro-batch in ``buckets``.
+
+    One glob per bucket finds the commit markers; exactly one attempt folder per
+    micro-batch is then read, so uncommitted attempts are never read and no
+    deduplication is needed.
+    """
+    chosen: dict[str, str] = {}
+    for b in buckets:
+        for marker in glob_paths(spark, f"{sink}/bucket={b}/batch_id=*/attempt=*/{SUCCESS_MARKER}"):
+            attempt = marker.rsplit("/", 1)[0]
+            batch = attempt.rsplit("/", 1)[0]
+            chosen[batch] = max(chosen.get(batch, ""), attempt)
+    if not chosen:
         return None
-    parts = spark.read.schema(schema).option("basePath", sink).parquet(*patterns)
-    chosen = parts.groupBy("batch_id").agg(F.max("attempt").alias("attempt"))
-    return parts.join(chosen, ["batch_id", "attempt"], "left_semi")
+    sink_uri = next(iter(chosen.values())).split("/bucket=")[0]
+    return spark.read.schema(schema).option("basePath", sink_uri).parquet(*sorted(chosen.values()))
 
 
 def _combined(spark: SparkSession, sink: str, schema: T.StructType, columns: list[str], fold, upto: int | None = None) -> DataFrame:

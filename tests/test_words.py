@@ -178,3 +178,14 @@ def test_command_line_stream_and_compaction(spark, scratch):
         (dt.datetime(2025, 3, 20, 11), "q", 1),
     ]
     assert main(["compact-words", "--sink", f"{scratch}/sink"]) == 0
+
+
+def test_uncommitted_attempts_are_never_read(spark, scratch):
+    sink = f"{scratch}/sink"
+    sec = dt.datetime(2025, 3, 20, 8)
+    word_stream._sink_writer(sink, word_stream.per_second_counts)(_lines(spark, [("a", sec)]), 0)
+    # A later attempt of the same micro-batch that crashed before its commit marker.
+    crashed = f"{sink}/bucket=0/batch_id=0/attempt=99991231T000000000000-crashed0"
+    word_stream.per_second_counts(_lines(spark, [("zzz zzz", sec)])).write.parquet(crashed)
+    os.remove(f"{crashed}/_SUCCESS")
+    assert rows(word_stream.read_per_second_counts(spark, sink)) == [(sec, "a", 1)]
