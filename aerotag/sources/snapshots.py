@@ -81,10 +81,10 @@ class Attempts:
         self.folder = folder.rstrip("/")
 
     def committed(self) -> list[str]:
-        """Paths of committed attempts, oldest first."""
-        names = sorted(n for n in subfolders(self.spark, self.folder) if _ATTEMPT.match(n))
-        paths = [f"{self.folder}/{n}" for n in names]
-        return [p for p in paths if path_exists(self.spark, f"{p}/{SUCCESS_MARKER}")]
+        """Paths of committed attempts, oldest first (one glob for their commit markers)."""
+        markers = glob_paths(self.spark, f"{self.folder}/attempt=*/{SUCCESS_MARKER}")
+        names = sorted(m.rsplit("/", 2)[-2] for m in markers)
+        return [f"{self.folder}/{n}" for n in names if _ATTEMPT.match(n)]
 
     def latest(self) -> str | None:
         done = self.committed()
