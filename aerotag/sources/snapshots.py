@@ -129,12 +129,12 @@ class SnapshotStore:
         return self.snapshot_path(day) is not None
 
     def completed(self) -> list[dt.date]:
-        """Run dates with a committed snapshot, ascending."""
-        days = []
-        for name in subfolders(self.spark, self.root):
-            m = _DIR.match(name)
-            if m and self.is_complete(m.group(1)):
-                days.append(dt.date.fromisoformat(m.group(1)))
+        """Run dates with a committed snapshot, ascending (one glob for all commit markers)."""
+        days = set()
+        for marker in glob_paths(self.spark, f"{self.root}/as_of=*/attempt=*/{SUCCESS_MARKER}"):
+            m = _DIR.match(marker.rsplit("/", 3)[-3])
+            if m:
+                days.add(dt.date.fromisoformat(m.group(1)))
         return sorted(days)
 
     def latest_before(self, day: DateLike) -> dt.date | None:
