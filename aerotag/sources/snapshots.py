@@ -52,6 +52,12 @@ def path_is_file(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isFile())
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with its file system's scheme and authority, as listings return paths."""
+    fs, p = _fs(spark, path)
+    return fs.makeQualified(p).toString()
+
+
 def glob_paths(spark: SparkSession, pattern: str) -> list[str]:
     """Paths matching the glob ``pattern`` (one listing call)."""
     fs, p = _fs(spark, pattern)

@@ -37,7 +37,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from aerotag.functions.tokens import split_tokens
 from aerotag.sources import schemas
-from aerotag.sources.snapshots import SUCCESS_MARKER, Attempts, glob_paths, path_is_file, subfolders
+from aerotag.sources.snapshots import SUCCESS_MARKER, Attempts, glob_paths, path_is_file, qualified, subfolders
 
 # Micro-batches per sink bucket.
 BATCHES_PER_BUCKET = 1000
@@ -150,8 +150,7 @@ def _batches(spark: SparkSession, sink: str, schema: T.StructType, buckets: list
             chosen[batch] = max(chosen.get(batch, ""), attempt)
     if not chosen:
         return None
-    sink_uri = next(iter(chosen.values())).split("/bucket=")[0]
-    return spark.read.schema(schema).option("basePath", sink_uri).parquet(*sorted(chosen.values()))
+    return spark.read.schema(schema).option("basePath", qualified(spark, sink)).parquet(*sorted(chosen.values()))
 
 
 def _combined(spark: SparkSession, sink: str, schema: T.StructType, columns: list[str], fold, upto: int | None = None) -> DataFrame:
