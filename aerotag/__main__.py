@@ -16,6 +16,11 @@ what is there and stops.
 ``python -m aerotag compact-words --sink DIR [--totals]`` folds the completed
 micro-batch buckets of a word-count sink into one table.
 
+``python -m aerotag backfill --tables DIR --root DIR --start DATE --end DATE``
+applies the limousine counter for every run date from start to end to the
+service store under ``--root``, one snapshot per day, skipping days already
+done, so it resumes after a stop without counting a day twice.
+
 Run it where a Spark session can be created (for example under spark-submit).
 """
 
@@ -26,7 +31,7 @@ import datetime as dt
 
 from pyspark.sql import SparkSession
 
-from aerotag.plans import daily, jobs
+from aerotag.plans import daily, jobs, profile_builds
 from aerotag.streaming import word_stream
 from aerotag.sources.tables import TableFolder
 
@@ -61,8 +66,22 @@ def main(argv: list[str] | None = None) -> int:
     compact = sub.add_parser("compact-words", help="fold completed micro-batch buckets of a word-count sink")
     compact.add_argument("--sink", required=True)
     compact.add_argument("--totals", action="store_true", help="the sink holds running totals")
+    fill = sub.add_parser("backfill", help="apply the limousine counter for a range of run dates")
+    fill.add_argument("--tables", required=True, help="folder with one <table>.parquet per source table")
+    fill.add_argument("--root", required=True, help="shared folder of the stores")
+    fill.add_argument("--start", required=True, type=dt.date.fromisoformat)
+    fill.add_argument("--end", required=True, type=dt.date.fromisoformat)
     args = parser.parse_args(argv)
 
+    if args.command == "backfill":
+        spark = SparkSession.builder.appName("aerotag-backfill").getOrCreate()
+        tables = TableFolder(spark, args.tables)
+        store = daily.service_store(tables, args.root)
+        done = profile_builds.run_counter_days(store, tables.service_profiles(), tables.orders(), args.start, args.end)
+        for day in done:
+            print(f"written {store.snapshot_path(day)}")
+        return 0
+
     if args.command == "stream-words":
         spark = SparkSession.builder.appName("aerotag-stream-words").getOrCreate()
         lines = word_stream.read_line_stream(spark, args.source)

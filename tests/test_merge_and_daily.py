@@ -159,3 +159,15 @@ def test_user_merge_matches_its_sql_where_profiles_merge(spark):
     merged = jobs.user_merge(spark, folder)
     assert merged.where("mergedProfiles > 1").count() >= 1
     assert_same_rows(merged, merge.USER_MERGE_SQL, folder)
+
+
+def test_command_line_backfill_resumes(spark, scratch, capsys):
+    from aerotag.__main__ import main
+
+    args = ["backfill", "--tables", tables_dir("sf0.001"), "--root", scratch]
+    assert main([*args, "--start", "2025-03-14", "--end", "2025-03-16"]) == 0
+    assert main([*args, "--start", "2025-03-14", "--end", "2025-03-18"]) == 0
+    written = [line for line in capsys.readouterr().out.splitlines() if line.startswith("written")]
+    assert len(written) == 5
+    store = daily.service_store(TableFolder(spark, tables_dir("sf0.001")), scratch)
+    assert store.completed() == [dt.date(2025, 3, d) for d in range(14, 19)]
