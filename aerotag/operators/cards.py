@@ -107,6 +107,24 @@ def distinct_user_tiers(bindings: DataFrame, cards: DataFrame, issuers: DataFram
     return card_tier_rows(bindings, cards, issuers, card_filter).select("user_id", "tier").distinct()
 
 
+def _tier_flags_per_user(bindings: DataFrame, cards: DataFrame, issuers: DataFrame, card_filter: Column | None) -> tuple[DataFrame, list[str]]:
+    """(user_id, t0..t9): whether the user holds each tier label, labels in code point order."""
+    labels = sorted(tiers.TIER_LABELS)  # code point order
+    # The tier is projected once; the ten flags then only compare it.
+    per_card = (
+        _cards_with_issuers(cards, issuers, card_filter)
+        .select("dragoncode", tiers.card_tier().alias("tier"))
+        .select("dragoncode", *[(F.col("tier") == F.lit(lab)).alias(f"t{i}") for i, lab in enumerate(labels)])
+    )
+    per_user = (
+        valid_bindings(bindings)
+        .join(per_card, "dragoncode")
+        .groupBy("user_id")
+        .agg(*[F.bool_or(f"t{i}").alias(f"t{i}") for i in range(len(labels))])
+    )
+    return per_user, labels
+
+
 def card_tiers(
     bindings: DataFrame,
     cards: DataFrame,
@@ -121,19 +139,7 @@ def card_tiers(
     cards moves ten flags per task. The array is built from the flags in code
     point order.
     """
-    labels = sorted(tiers.TIER_LABELS)  # code point order
-    # The tier is projected once; the ten flags then only compare it.
-    per_card = (
-        _cards_with_issuers(cards, issuers, card_filter)
-        .select("dragoncode", tiers.card_tier().alias("tier"))
-        .select("dragoncode", *[(F.col("tier") == F.lit(lab)).alias(f"t{i}") for i, lab in enumerate(labels)])
-    )
-    per_user = (
-        valid_bindings(bindings)
-        .join(per_card, "dragoncode")
-        .groupBy("user_id")
-        .agg(*[F.bool_or(f"t{i}").alias(f"t{i}") for i in range(len(labels))])
-    )
+    per_user, labels = _tier_flags_per_user(bindings, cards, issuers, card_filter)
     card_type = F.array_compact(F.array(*[F.when(F.col(f"t{i}"), F.lit(lab)) for i, lab in enumerate(labels)]))
     return per_user.select(
         keys.profile_id("user_id").alias("id"),
@@ -218,14 +224,16 @@ def unmatched_bindings(bindings: DataFrame, cards: DataFrame) -> DataFrame:
 
 
 def tier_user_counts(bindings: DataFrame, cards: DataFrame, issuers: DataFrame, card_filter: Column | None = None) -> DataFrame:
-    """Number of users holding each tier: tier, users.
+    """Number of users holding each tier: tier, users (tiers nobody holds are left out).
 
-    Counted from the distinct (user, tier) pairs, so a user with many cards of
-    one tier counts once; the distinct step aggregates partially before its
-    shuffle.
+    The per-user tier flags of the card tier tag are summed over all users: the
+    partial sums combine into one row of ten counts, which is unpivoted, so the
+    only full shuffle is the per-user one.
     """
-    pairs = distinct_user_tiers(bindings, cards, issuers, card_filter)
-    return pairs.groupBy("tier").agg(F.count(F.lit(1)).alias("users"))
+    per_user, labels = _tier_flags_per_user(bindings, cards, issuers, card_filter)
+    totals = per_user.agg(*[F.sum(F.col(f"t{i}").cast("long")).alias(f"n{i}") for i in range(len(labels))])
+    pairs = F.array(*[F.struct(F.lit(lab).alias("tier"), F.col(f"n{i}").alias("users")) for i, lab in enumerate(labels)])
+    return totals.select(F.inline(pairs)).where(F.col("users") > 0)
 
 
 VALID_CARDS_QUERY = """
