@@ -36,11 +36,10 @@ def daily_limousine_orders(orders: DataFrame, as_of: dates.DateLike) -> DataFram
 
 
 def _delta(limousine: DataFrame) -> DataFrame:
-    return limousine.groupBy("user_id").agg(F.count(F.lit(1)).alias("limousineUsageNum")).select(
-        keys.profile_id("user_id").alias("id"),
-        keys.user_text("user_id").alias("userId"),
-        "limousineUsageNum",
-    )
+    # Grouped by the document id itself (one per user), so the join to the store
+    # on id reuses this shuffle instead of making another.
+    keyed = limousine.select(keys.profile_id("user_id").alias("id"), keys.user_text("user_id").alias("userId"))
+    return keyed.groupBy("id").agg(F.max("userId").alias("userId"), F.count(F.lit(1)).alias("limousineUsageNum"))
 
 
 def daily_usage_delta(orders: DataFrame, as_of: dates.DateLike) -> DataFrame:

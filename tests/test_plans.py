@@ -52,3 +52,10 @@ def test_word_count_shuffles_once(at_scale):
 def test_upsert_shuffles_store_and_patches_once_each(at_scale):
     t = at_scale
     assert _shuffles(plan_text(upsert.upsert_user_profiles(t.user_profiles(), t.user_profile_patches()))) == 2
+
+
+def test_counter_joins_the_store_on_the_delta_shuffle(at_scale):
+    from aerotag.operators import counter
+
+    plan = plan_text(counter.usage_counter(at_scale.service_profiles(), at_scale.orders(), jobs.RUN_DATE))
+    assert _shuffles(plan) == 2
