@@ -204,13 +204,13 @@ def card_tier_list(
         ],
     )
     pairs = valid_bindings(bindings).join(per_row, "dragoncode")
-    counts = pairs.groupBy("user_id").agg(*[F.sum(f"n{i}").alias(f"n{i}") for i in range(len(labels))])
-    card_type = F.flatten(F.array(*[F.array_repeat(F.lit(lab), F.col(f"n{i}").cast("int")) for i, lab in enumerate(labels)]))
-    return counts.select(
-        keys.user_text("user_id").alias("id"),
-        keys.user_text("user_id").alias("userId"),
-        card_type.alias("cardType"),
+    # Summed per document id (the user id as text), so merging into the service
+    # store on id reuses this shuffle.
+    counts = pairs.groupBy(keys.user_text("user_id").alias("id")).agg(
+        *[F.sum(f"n{i}").alias(f"n{i}") for i in range(len(labels))]
     )
+    card_type = F.flatten(F.array(*[F.array_repeat(F.lit(lab), F.col(f"n{i}").cast("int")) for i, lab in enumerate(labels)]))
+    return counts.select("id", F.col("id").alias("userId"), card_type.alias("cardType"))
 
 
 def unmatched_bindings(bindings: DataFrame, cards: DataFrame) -> DataFrame:
