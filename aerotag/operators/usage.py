@@ -73,11 +73,16 @@ def usage_tiers(
     A product without recent orders is null (left alone by the upsert), or its
     "never uses" label with ``fill_never``.
     """
-    counts = _product_counts(orders, as_of, days)
+    # Counted per profile document id (one per user), so folding these rows into
+    # the user profile store on id reuses this shuffle.
+    counts = recent_orders(orders, as_of, days).groupBy(keys.profile_id("user_id").alias("id")).agg(
+        F.max(keys.user_text("user_id")).alias("longTengId"),
+        *[F.count_if(F.col("order_type") == F.lit(p.order_type)).alias(p.short) for p in PRODUCTS],
+    )
     fields = {p.field: usage_label(p, F.col(p.short), fill_never).alias(p.field) for p in PRODUCTS}
     return counts.select(
-        keys.profile_id("user_id").alias("id"),
-        keys.user_text("user_id").alias("longTengId"),
+        "id",
+        "longTengId",
         *[fields[f] for f in USAGE_FIELDS],
         F.lit(updated_at).cast("string").alias("updateTime"),
     )

@@ -59,3 +59,13 @@ def test_counter_joins_the_store_on_the_delta_shuffle(at_scale):
 
     plan = plan_text(counter.usage_counter(at_scale.service_profiles(), at_scale.orders(), jobs.RUN_DATE))
     assert _shuffles(plan) == 2
+
+
+def test_user_store_refresh_reuses_the_tag_shuffles(at_scale):
+    from aerotag.plans import profile_builds
+
+    t = at_scale
+    build = profile_builds.dmp_user_profile_build(
+        t.user_profiles(), t.bindings(), t.cards(), t.issuers(), t.orders(), jobs.RUN_DATE, "T"
+    )
+    assert _shuffles(plan_text(build)) == 5
