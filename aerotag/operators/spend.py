@@ -30,13 +30,15 @@ def average_order_amount(details: DataFrame, orders: DataFrame) -> DataFrame:
     share it; both rows are returned and the store keys them by (userId,
     restaurantCode).
     """
-    groups = order_detail_amounts(details, orders).groupBy("user_id", "pro_code").agg(
-        F.avg("actual_amount").alias("avg_amount")
-    )
+    # Grouped by the store's own key (userId text, restaurantCode), so merging
+    # into the service store reuses this shuffle.
+    groups = order_detail_amounts(details, orders).groupBy(
+        keys.user_text("user_id").alias("userId"), F.col("pro_code").alias("restaurantCode")
+    ).agg(F.avg("actual_amount").alias("avg_amount"))
     return groups.select(
-        keys.spend_id("user_id", "pro_code").alias("id"),
-        keys.user_text("user_id").alias("userId"),
-        F.col("pro_code").alias("restaurantCode"),
+        F.concat("userId", "restaurantCode").alias("id"),
+        "userId",
+        "restaurantCode",
         F.col("avg_amount").cast("float").alias("averageOrderAmount"),
     )
 

@@ -69,3 +69,13 @@ def test_user_store_refresh_reuses_the_tag_shuffles(at_scale):
         t.user_profiles(), t.bindings(), t.cards(), t.issuers(), t.orders(), jobs.RUN_DATE, "T"
     )
     assert _shuffles(plan_text(build)) == 5
+
+
+def test_service_store_refresh_reuses_the_patch_shuffles(at_scale):
+    from aerotag.plans import profile_builds
+
+    t = at_scale
+    build = profile_builds.cip_profile_build(
+        t.service_profiles(), t.bindings(), t.cards(), t.issuers(), t.order_details(), t.orders(), jobs.RUN_DATE
+    )
+    assert _shuffles(plan_text(build)) == 11
