@@ -1,8 +1,8 @@
 """Command line.
 
-``python -m aerotag daily --tables DIR --root DIR --as-of DATE`` runs the
+``python -m aerotag daily --tables DIR --root DIR [--as-of DATE]`` runs the
 scheduled daily job (quarantine tables, user profile store, service store) for
-one run date, resuming after a failed run.
+one run date (default: today, UTC), resuming after a failed run.
 
 ``python -m aerotag job NAME --tables DIR --out DIR`` runs one job of the
 catalogue (``aerotag.plans.jobs``) and writes its result as Parquet to a new
@@ -51,7 +51,12 @@ def main(argv: list[str] | None = None) -> int:
     run = sub.add_parser("daily", help="run every tag job for one date and refresh both stores")
     run.add_argument("--tables", required=True, help="folder with one <table>.parquet per source table")
     run.add_argument("--root", required=True, help="shared folder of the stores and quarantine tables")
-    run.add_argument("--as-of", required=True, type=dt.date.fromisoformat, help="run date, YYYY-MM-DD")
+    run.add_argument(
+        "--as-of",
+        type=dt.date.fromisoformat,
+        default=None,
+        help="run date, YYYY-MM-DD; default: today (UTC)",
+    )
     run.add_argument("--stamp", help="update time written into profiles (ISO-8601); default: now, UTC")
     one = sub.add_parser("job", help="run one catalogue job and write its result as Parquet")
     one.add_argument("name", choices=sorted(catalogue_jobs()))
@@ -104,8 +109,10 @@ def main(argv: list[str] | None = None) -> int:
         return 0
 
     spark = SparkSession.builder.appName("aerotag-daily").getOrCreate()
-    stamp = args.stamp or dt.datetime.now(dt.timezone.utc).isoformat(timespec="milliseconds")
-    report = daily.daily_profile_run(TableFolder(spark, args.tables), args.root, args.as_of, stamp)
+    now = dt.datetime.now(dt.timezone.utc)
+    stamp = args.stamp or now.isoformat(timespec="milliseconds")
+    as_of = args.as_of or now.date()
+    report = daily.daily_profile_run(TableFolder(spark, args.tables), args.root, as_of, stamp)
     for path in report.written:
         print(f"written {path}")
     for path in report.skipped:

@@ -171,3 +171,11 @@ def test_command_line_backfill_resumes(spark, scratch, capsys):
     assert len(written) == 5
     store = daily.service_store(TableFolder(spark, tables_dir("sf0.001")), scratch)
     assert store.completed() == [dt.date(2025, 3, d) for d in range(14, 19)]
+
+
+def test_command_line_daily_run_defaults_to_today(spark, scratch):
+    from aerotag.__main__ import main
+
+    assert main(["daily", "--tables", tables_dir("sf0.001"), "--root", scratch]) == 0
+    today = dt.datetime.now(dt.timezone.utc).date()
+    assert daily.user_store(TableFolder(spark, tables_dir("sf0.001")), scratch).is_complete(today)
