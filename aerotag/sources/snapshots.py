@@ -105,11 +105,6 @@ class Attempts:
         df.write.parquet(path)
         return path
 
-    def write_text(self, df: DataFrame) -> str:
-        path = self.new()
-        df.write.text(path)
-        return path
-
 
 class SnapshotStore:
     """Dated snapshots of one keyed store under ``root``."""

@@ -189,3 +189,12 @@ def test_uncommitted_attempts_are_never_read(spark, scratch):
     word_stream.per_second_counts(_lines(spark, [("zzz zzz", sec)])).write.parquet(crashed)
     os.remove(f"{crashed}/_SUCCESS")
     assert rows(word_stream.read_per_second_counts(spark, sink)) == [(sec, "a", 1)]
+
+
+def test_console_counts_print_each_batch(spark, scratch, capfd):
+    src = f"{scratch}/in"
+    _drop_file(spark, src, "f1", [("hello hello", dt.datetime(2025, 3, 20, 12))])
+    lines = word_stream.read_line_stream(spark, f"{src}/*")
+    word_stream.start_console_counts(lines, rows=10, trigger=None).awaitTermination()
+    out = capfd.readouterr().out
+    assert "hello" in out and "|2    |" in out
