@@ -79,3 +79,13 @@ def test_service_store_refresh_reuses_the_patch_shuffles(at_scale):
         t.service_profiles(), t.bindings(), t.cards(), t.issuers(), t.order_details(), t.orders(), jobs.RUN_DATE
     )
     assert _shuffles(plan_text(build)) == 11
+
+
+def test_users_per_tier_needs_no_shuffle_beyond_the_tier_flags(at_scale):
+    t = at_scale
+    assert _shuffles(plan_text(cards.tier_user_counts(t.bindings(), t.cards(), t.issuers()))) == 3
+
+
+def test_tier_list_shuffles_bindings_cards_users_and_the_tiny_issuer_lists(at_scale):
+    t = at_scale
+    assert _shuffles(plan_text(cards.card_tier_list(t.bindings(), t.cards(), t.issuers()))) == 4
