@@ -89,3 +89,15 @@ def test_users_per_tier_needs_no_shuffle_beyond_the_tier_flags(at_scale):
 def test_tier_list_shuffles_bindings_cards_users_and_the_tiny_issuer_lists(at_scale):
     t = at_scale
     assert _shuffles(plan_text(cards.card_tier_list(t.bindings(), t.cards(), t.issuers()))) == 4
+
+
+def test_hot_keys_are_combined_before_their_shuffle(at_scale):
+    t = at_scale
+    for df in (
+        words.word_count(t.text_lines()),
+        usage.usage_tiers(t.orders(), jobs.RUN_DATE, "T"),
+        cards.card_tiers(t.bindings(), t.cards(), t.issuers(), "T"),
+        spend.average_order_amount(t.order_details(), t.orders()),
+    ):
+        plan = plan_text(df)
+        assert "partial_" in plan
