@@ -3,7 +3,7 @@
 ``tables_dir`` is a folder holding one ``<table>.parquet`` per source table
 (see ``aerotag.sources.schemas.TABLES``). Each function reads the whole tables
 it needs with their declared schemas and returns the job's result as a
-DataFrame. Jobs whose contract includes writing (snapshots, quarantine tables,
+DataFrame. Jobs whose work includes writing (snapshots, quarantine tables,
 reports, profile stores, streams) write under the session's shared work folder
 (``spark.checkpoint.dir``), in a sub-folder per source folder and job (each
 run in a new attempt folder; nothing is deleted), and return what they wrote,
