@@ -214,7 +214,7 @@ def near_duplicate_components(docs: DataFrame, words: int = 5, percent: int = 80
     every = F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)
     dealt = coarse.join(blocks, "component").withColumn("block", block).select("doc_id", "component", "block", F.explode(every).alias("other"))
     dealt = dealt.select("doc_id", "component", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
-    links = _in_groups(texts.join(dealt, "doc_id"), ["component", "low", "high"], _confirmed(words, percent), PAIRS, PAIRS_DDL)
+    links = _in_groups(texts.join(dealt.hint("merge"), "doc_id"), ["component", "low", "high"], _confirmed(words, percent), PAIRS, PAIRS_DDL)
     classes = connected_components(links).withColumnRenamed("id", "first")
     of_set = first.join(classes, "first", "left").select("same", F.coalesce("component", "first").alias("component"))
     out = sketches.select("doc_id", "n_shingles", "same").join(of_set, "same", "left")
