@@ -60,7 +60,6 @@ def fingerprint(text: Column, band: Column) -> Column:
         name = lambda k, some: F.when(F.size(some) > 0, F.concat(F.chr(n + 97), F.lpad(k.cast("string"), 2, "0"), F.substring(F.lower(F.hex(F.xxhash64(some))), 1, 8)))
         return F.array_compact(F.flatten(F.transform(F.array(drawn), lambda terms: F.transform(number, lambda k: name(k, own(terms, k))))))
 
-    # One-element arrays bind a value once for all the places that use it.
     both = F.transform(F.array(hashed), lambda every: F.struct(every.alias("all"), F.filter(every, in_band).alias("known")))
     chosen = F.transform(both, lambda s: F.when(F.size(s["known"]) > 0, s["known"]).otherwise(s["all"]))
     sized = F.transform(chosen, lambda t: F.struct(t.alias("terms"), F.round(F.log2(F.greatest(F.size(t), F.lit(1)))).cast("int").alias("n")))
@@ -73,12 +72,13 @@ def likeness(a: Column, b: Column) -> Column:
 
     Only levels that both fingerprints have count; equal fingerprints are alike by 1.
     """
-    one, other = F.split(a, " "), F.split(b, " ")
-    levels = F.array_intersect(F.transform(one, lambda x: F.substring(x, 1, 1)), F.transform(other, lambda x: F.substring(x, 1, 1)))
-    of_level = lambda prints: F.filter(prints, lambda x: F.array_contains(levels, F.substring(x, 1, 1)))
-    subsets = lambda prints: F.transform(of_level(prints), lambda x: F.substring(x, 1, 3))
-    either = F.size(F.array_union(subsets(one), subsets(other)))
-    return F.when(a == b, 1.0).when(either > 0, F.size(F.array_intersect(of_level(one), of_level(other))) / either).otherwise(0.0)
+    first = lambda prints, n: F.transform(prints, lambda x: F.substring(x, 1, n))
+    # One-element arrays bind a value once for all the places that use it.
+    sides = F.array(F.struct(F.split(a, " ").alias("a"), F.split(b, " ").alias("b")))
+    known = F.transform(sides, lambda s: F.struct(s["a"].alias("a"), s["b"].alias("b"), F.array_intersect(first(s["a"], 1), first(s["b"], 1)).alias("levels")))
+    of_level = lambda s, side: F.filter(s[side], lambda x: F.array_contains(s["levels"], F.substring(x, 1, 1))).alias(side)
+    alike = F.transform(F.transform(known, lambda s: F.struct(of_level(s, "a"), of_level(s, "b"))), lambda s: F.size(F.array_intersect(s["a"], s["b"])) / F.greatest(F.size(F.array_union(first(s["a"], 3), first(s["b"], 3))), F.lit(1)))
+    return F.when(a == b, 1.0).otherwise(F.element_at(alike, 1))
 
 
 def with_next(texts: DataFrame, *names: str) -> DataFrame:
