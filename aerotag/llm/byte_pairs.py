@@ -28,7 +28,7 @@ LOOSE_SPACE = regex.compile(r" \s")
 # Stands in the list of symbols for one that its left neighbour has taken in.
 MERGED = 0xFFFFFFFF
 # Encoded strings that a task remembers of late; twice as many are held at most.
-REMEMBERED = 250_000
+REMEMBERED = 350_000
 
 
 def byte_characters() -> dict[str, int]:
@@ -72,7 +72,7 @@ class BytePairs:
         self.special = {t: pack("<I", i) for t, i in special.items()}
         self.at_special = regex.compile("(" + "|".join(map(regex.escape, sorted(special, key=len, reverse=True))) + ")") if special else None
         self.words = Remembered(self.encode_word)
-        self.after_space = Remembered(lambda piece: self.encode_words(" " + piece))
+        self.after_space = Remembered(lambda piece: (self.encode_word if piece.isalpha() else self.encode_words)(" " + piece))
 
     def encode_word(self, word: str) -> bytes:
         """The ids of one word after every merge, lowest rank first and leftmost among equals."""
