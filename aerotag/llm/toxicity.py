@@ -21,7 +21,7 @@ from xxhash import xxh3_64_intdigest
 from aerotag.llm.tables import whole_text
 
 # Labelled texts that the model is fitted on, at most, drawn by hash.
-FITTED_TEXTS = 8000
+FITTED_TEXTS = 4000
 BUCKETS = 1 << 20
 BEGINNING = 5
 # Features that the model keeps: in this many toxic texts at least, so many standard
@@ -64,8 +64,9 @@ def fit_weights(texts: Sequence[Sequence[int]], toxic: np.ndarray, identity_term
     if not 0 < positives < n:
         return (8.0 if positives else -8.0), {}
     owner = np.repeat(np.arange(n), [len(t) for t in texts])
-    feature = np.concatenate([np.asarray(t, np.int64) for t in texts])
+    feature = np.concatenate([np.asarray(t, np.int32) for t in texts])
     once = np.unique(owner * BUCKETS + feature)
+    del owner, feature
     found, at = once % BUCKETS, once // BUCKETS
     total = np.bincount(found, minlength=BUCKETS)
     bad = np.bincount(found, toxic[at], minlength=BUCKETS)
