@@ -30,10 +30,13 @@ import argparse
 import datetime as dt
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from aerotag.plans import daily, jobs, profile_builds
-from aerotag.streaming import word_stream
+from aerotag.sources import schemas
+from aerotag.sources.snapshots import SnapshotStore
 from aerotag.sources.tables import TableFolder
+from aerotag.streaming import word_stream
 
 
 def catalogue_jobs() -> dict:
@@ -45,6 +48,11 @@ def catalogue_jobs() -> dict:
     }
 
 
+def run_date(spark: SparkSession, now: dt.datetime) -> dt.date:
+    """The date of ``now`` in the session's time zone, in which orders are dated."""
+    return spark.range(1).select(F.lit(now).cast("date")).first()[0]
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="aerotag")
     sub = parser.add_subparsers(dest="command", required=True)
@@ -71,7 +79,7 @@ def main(argv: list[str] | None = None) -> int:
     compact = sub.add_parser("compact-words", help="fold completed micro-batch buckets of a word-count sink")
     compact.add_argument("--sink", required=True)
     compact.add_argument("--totals", action="store_true", help="the sink holds running totals")
-    fill = sub.add_parser("backfill", help="apply the limousine counter for a range of run dates")
+    fill = sub.add_parser("backfill", help="build a store of limousine counters alone for a range of run dates")
     fill.add_argument("--tables", required=True, help="folder with one <table>.parquet per source table")
     fill.add_argument("--root", required=True, help="shared folder of the stores")
     fill.add_argument("--start", required=True, type=dt.date.fromisoformat)
@@ -81,7 +89,7 @@ def main(argv: list[str] | None = None) -> int:
     if args.command == "backfill":
         spark = SparkSession.builder.appName("aerotag-backfill").getOrCreate()
         tables = TableFolder(spark, args.tables)
-        store = daily.service_store(tables, args.root)
+        store = SnapshotStore(spark, f"{args.root}/cip_user_counters", schemas.SERVICE_PROFILE, "cip_user_counters")
         done = profile_builds.run_counter_days(store, tables.service_profiles(), tables.orders(), args.start, args.end)
         for day in done:
             print(f"written {store.snapshot_path(day)}")
@@ -111,7 +119,7 @@ def main(argv: list[str] | None = None) -> int:
     spark = SparkSession.builder.appName("aerotag-daily").getOrCreate()
     now = dt.datetime.now(dt.timezone.utc)
     stamp = args.stamp or now.isoformat(timespec="milliseconds")
-    as_of = args.as_of or now.date()
+    as_of = args.as_of or run_date(spark, now)
     report = daily.daily_profile_run(TableFolder(spark, args.tables), args.root, as_of, stamp)
     for path in report.written:
         print(f"written {path}")

@@ -4,20 +4,12 @@ Identity: a card belongs to one person, so two user ids that bound the same
 card belong to the same person (for example a legacy member id and its current
 id). Only a code that names exactly one card is evidence: short legacy codes and
 codes shared by several cards are ambiguous and link nobody. Persons are the connected
-components of the user–card-code binding graph, computed by label propagation
-with joins and grouped maxima: every user starts with its own label, each round
-gives every code the best label among its users and every user the best label
-among its codes, until nothing changes. The label is (latest binding time,
-user id), so each person's primary id is the id it bound a card with most
-recently. Only codes bound by two or more users can link anyone, so the rounds
-run over the edges of those codes alone (usually a small slice of all
-bindings); every other user is their own person. Each round writes its labels
-into a new run folder under the work folder, which cuts the lineage so an
-executor loss only recomputes the current round.
-
-Aggregations are grouped maxima with partial aggregation before each shuffle,
-so a code shared by very many users, or a user with very many codes, costs one
-row per task; no pairs of users are ever formed.
+components of the graph that joins every user of a code to one of them. A
+person's primary id is the id it bound a card with most recently. Rounds grow
+with the logarithm of the longest chain of users, not with its length.
+
+A code shared by very many users, or a user with very many codes, costs one row
+per task; no pairs of users are ever formed.
 """
 
 from __future__ import annotations
@@ -26,12 +18,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aerotag.functions import keys
+from aerotag.operators.components import connected_components
 from aerotag.operators.upsert import USER_PROFILE_FIELDS
 from aerotag.sources.snapshots import Attempts
 
-DEFAULT_MAX_ROUNDS = 64
-
-
 def identifying_codes(cards: DataFrame) -> DataFrame:
     """Card codes held by exactly one card."""
     return (
@@ -43,52 +33,21 @@ def identifying_codes(cards: DataFrame) -> DataFrame:
     )
 
 
-def identity_clusters(bindings: DataFrame, cards: DataFrame, work_dir: str, max_rounds: int = DEFAULT_MAX_ROUNDS) -> DataFrame:
-    """user_id -> primary_user_id for every user bound to an identifying card code.
-
-    Raises if the labels do not settle within ``max_rounds`` rounds (a component
-    wider than that), rather than returning a partial answer.
-    """
-    spark = bindings.sparkSession
-    run = Attempts(spark, work_dir).new()
-    edges_path = f"{run}/edges"
-    (
+def identity_clusters(bindings: DataFrame, cards: DataFrame, work_dir: str) -> DataFrame:
+    """user_id -> primary_user_id for every user bound to an identifying card code."""
+    edges = (
         bindings.where(F.col("user_id").isNotNull() & F.col("dragoncode").isNotNull())
         .join(identifying_codes(cards), "dragoncode", "left_semi")
         .groupBy("user_id", "dragoncode")
         .agg(F.max("createtime").alias("bound_at"))
-        .write.parquet(edges_path)
     )
-    edges = spark.read.parquet(edges_path)
-    # Every user's own label; only codes bound by two or more users can link
-    # anyone, so the rounds run over the edges of those codes alone.
+    edges = bindings.sparkSession.read.parquet(Attempts(bindings.sparkSession, work_dir).write_parquet(edges))
+    first = edges.groupBy("dragoncode").agg(F.min("user_id").alias("first"))
+    people = connected_components(edges.join(first, "dragoncode"), "user_id", "first").withColumnRenamed("id", "user_id")
     own = edges.groupBy("user_id").agg(F.max(F.struct("bound_at", "user_id")).alias("label"))
-    linking = edges.groupBy("dragoncode").agg(F.count(F.lit(1)).alias("users")).where(F.col("users") >= 2)
-    links_path = f"{run}/links"
-    edges.join(linking.select("dragoncode"), "dragoncode", "left_semi").write.parquet(links_path)
-    links = spark.read.parquet(links_path)
-    labels = own.join(links.select("user_id").distinct(), "user_id", "left_semi")
-    for round_no in range(max_rounds):
-        code_labels = links.join(labels, "user_id").groupBy("dragoncode").agg(F.max("label").alias("label"))
-        new_labels = (
-            links.select("user_id", "dragoncode")
-            .join(code_labels, "dragoncode")
-            .groupBy("user_id")
-            .agg(F.max("label").alias("label"))
-        )
-        # The round's output carries its own change flag, so checking for
-        # convergence reads the written round instead of joining again.
-        flagged = new_labels.join(labels.withColumnRenamed("label", "old"), "user_id").select(
-            "user_id", "label", (F.col("label") != F.col("old")).alias("changed")
-        )
-        path = f"{run}/labels_{round_no}"
-        flagged.write.parquet(path)
-        written = spark.read.parquet(path)
-        labels = written.select("user_id", "label")
-        if written.where(F.col("changed")).limit(1).count() == 0:
-            settled = own.join(labels.withColumnRenamed("label", "linked"), "user_id", "left")
-            return settled.select("user_id", F.coalesce(F.col("linked"), F.col("label")).getField("user_id").alias("primary_user_id"))
-    raise RuntimeError(f"identity labels did not settle within {max_rounds} rounds")
+    person = own.join(people, "user_id", "left").select("user_id", "label", F.coalesce("component", "user_id").alias("component"))
+    latest = person.groupBy("component").agg(F.max("label").getField("user_id").alias("primary_user_id"))
+    return person.join(latest, "component").select("user_id", "primary_user_id")
 
 
 def merge_user_profiles(profiles: DataFrame, identities: DataFrame) -> DataFrame:

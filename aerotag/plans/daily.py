@@ -6,9 +6,12 @@ the others:
 1. quarantine tables of the order, order line, card and binding rows the tags
    cannot use;
 2. the user profile store snapshot: stored profiles, then the day's card tiers
-   and usage tiers; the pending patch table is folded in once, by the first run
-   (the one that starts from the initial store rather than an earlier snapshot);
-3. the service store snapshot: tier lists, average spend, limousine counter.
+   and usage tiers. Each pending patch is folded in once: every run notes the last
+   patch_seq it takes, and the next one goes on from there;
+3. the service store snapshot: tier lists, average spend, limousine counter. The
+   counter takes in every day since the latest earlier snapshot, so a missed run
+   is made up for by the next one. Running the missed date afterwards adds its own
+   snapshot and leaves the later ones, which already count its orders, alone.
 
 A step whose output is already committed (an attempt folder with Spark's
 ``_SUCCESS`` marker) is skipped, so rerunning after a failure resumes with the
@@ -19,9 +22,13 @@ store's latest earlier snapshot, so no day is ever applied twice.
 
 from __future__ import annotations
 
+import datetime as dt
 from concurrent.futures import ThreadPoolExecutor, wait
 from dataclasses import dataclass, field
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
 from aerotag.functions.dates import DateLike, as_date
 from aerotag.operators import quarantine, upsert
 from aerotag.plans import profile_builds
@@ -59,11 +66,27 @@ def _quarantine_step(spark, folder: str, build) -> tuple[str, bool]:
     return target, True
 
 
+def _new_patches(tables: SourceTables, root: str, day: str, before: dt.date | None) -> DataFrame:
+    """Pending patches that the snapshot of ``before`` has not taken in, up to the last one there is now.
+
+    The last patch_seq is noted for ``day`` before its snapshot is written; a rerun notes it anew.
+    """
+    noted = lambda d: Attempts(tables.spark, f"{root}/dmp_user_patches/as_of={as_date(d).isoformat()}")
+    patches = tables.user_profile_patches()
+    path = noted(before).latest() if before is not None else None
+    taken = tables.spark.read.parquet(path).first()["last_seq"] if path else None
+    last = patches.agg(F.max("patch_seq")).first()[0]
+    last = taken if last is None else last
+    noted(day).write_parquet(tables.spark.createDataFrame([(last,)], "last_seq long"))
+    fresh = patches.where(F.col("patch_seq") <= F.lit(last).cast("long"))
+    return fresh if taken is None else fresh.where(F.col("patch_seq") > taken)
+
+
 def _user_store_step(tables: SourceTables, root: str, day: str, updated_at: str) -> tuple[str, bool]:
     users = user_store(tables, root)
     if users.is_complete(day):
         return users.snapshot_path(day), False
-    pending = tables.user_profile_patches() if users.latest_before(day) is None else None
+    pending = _new_patches(tables, root, day, users.latest_before(day))
     path = profile_builds.build_snapshot(
         users,
         tables.user_profiles(),
@@ -79,12 +102,14 @@ def _service_store_step(tables: SourceTables, root: str, day: str) -> tuple[str,
     services = service_store(tables, root)
     if services.is_complete(day):
         return services.snapshot_path(day), False
+    before = services.latest_before(day)
+    since = before + dt.timedelta(days=1) if before is not None else None
     path = profile_builds.build_snapshot(
         services,
         tables.service_profiles(),
         day,
         lambda base: profile_builds.cip_profile_build(
-            base, tables.bindings(), tables.cards(), tables.issuers(), tables.order_details(), tables.orders(), day
+            base, tables.bindings(), tables.cards(), tables.issuers(), tables.order_details(), tables.orders(), day, since
         ),
     )
     return path, True

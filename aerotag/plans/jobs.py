@@ -28,7 +28,7 @@ from aerotag.session import shared_work_dir
 from aerotag.sources import schemas
 from aerotag.sources.ranges import ParquetSource
 from aerotag.sources.snapshots import Attempts, SnapshotStore, land_snapshot
-from aerotag.sources.tables import TableFolder
+from aerotag.sources.tables import TableFolder, file_versions
 from aerotag.streaming import word_stream
 
 # Pinned run date of the catalogue and the update stamp written into profiles.
@@ -43,13 +43,18 @@ BINDING_ID_BOUND, BINDING_READ_RANGES = 13_722_414, 200
 CARD_READ_RANGES = 400
 
 
-def work_dir(spark: SparkSession, tables_dir: str, job: str) -> str:
+def work_dir(spark: SparkSession, tables_dir: str, job: str, *tables: str) -> str:
     """Output folder of ``job`` for the tables in ``tables_dir``, under the shared work folder.
 
+    With ``tables``, a job that resumes its earlier output gets a new folder once
+    the files of one of them change.
+
     The folder names the package version, so outputs (and stream checkpoints)
     of another version are never resumed.
     """
-    tag = hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:12]
+    root = tables_dir.rstrip("/")
+    versions = [file_versions(spark, f"{root}/{name}.parquet") for name in tables]
+    tag = hashlib.sha1(f"{root}{versions or ''}".encode()).hexdigest()[:12]
     return f"{shared_work_dir(spark)}/aerotag/{__version__}/{tag}/{job}"
 
 
@@ -343,15 +348,20 @@ def cip_profile_build(spark: SparkSession, tables_dir: str) -> DataFrame:
 def daily_profile_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the daily job for RUN_DATE (resuming if it ran before) and return the user store."""
     t = _t(spark, tables_dir)
-    root = work_dir(spark, tables_dir, "daily_profile_run")
+    root = work_dir(spark, tables_dir, "daily_profile_run", *schemas.TABLES)
     report = daily.daily_profile_run(t, root, RUN_DATE, RUN_STAMP)
     return daily.user_store(t, root).read(report.as_of)
 
 
 def user_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """User profiles of one person held under several user ids merged into one."""
+    """User profiles of one person held under several user ids merged into one.
+
+    The person's service documents are merged as well and written beside.
+    """
     t = _t(spark, tables_dir)
-    identities = merge.identity_clusters(t.bindings(), t.cards(), work_dir(spark, tables_dir, "user_merge"))
+    folder = work_dir(spark, tables_dir, "user_merge")
+    identities = merge.identity_clusters(t.bindings(), t.cards(), folder)
+    Attempts(spark, f"{folder}/service_documents").write_parquet(merge.merge_service_counters(t.service_profiles(), identities))
     return merge.merge_user_profiles(t.user_profiles(), identities)
 
 
@@ -363,21 +373,27 @@ def line_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     return words.line_tokens(_t(spark, tables_dir).text_lines())
 
 
+def _counted_words(spark: SparkSession, tables_dir: str, job: str) -> DataFrame:
+    """The word count, from one pass over the lines: written as a table, and as a text report from that."""
+    folder = work_dir(spark, tables_dir, job)
+    counts = spark.read.parquet(Attempts(spark, f"{folder}/counts").write_parquet(words.word_count(_t(spark, tables_dir).text_lines())))
+    words.write_report(words.report_lines(counts), Attempts(spark, f"{folder}/report").new())
+    return counts
+
+
 def word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """How often each token occurs across all text lines."""
-    return words.word_count(_t(spark, tables_dir).text_lines())
+    """How often each token occurs across all text lines; the counts are kept with a text report."""
+    return _counted_words(spark, tables_dir, "word_count")
 
 
 def word_count_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The word count written and read back as 'word : n' text lines."""
-    target = Attempts(spark, work_dir(spark, tables_dir, "word_count_lines")).new()
-    words.write_report(words.word_count_lines(_t(spark, tables_dir).text_lines()), target)
-    return words.read_text_lines(spark, target)
+    """The word count as 'word : n' lines, one for each word, also written as text."""
+    return words.report_lines(_counted_words(spark, tables_dir, "word_count_lines"))
 
 
 def stream_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the text line table through the per-second word count until it is drained."""
-    root = work_dir(spark, tables_dir, "stream_word_count")
+    root = work_dir(spark, tables_dir, "stream_word_count", "text_lines")
     lines = word_stream.read_line_stream(spark, _t(spark, tables_dir).path("text_lines"), max_files_per_trigger=1)
     query = word_stream.start_per_second_counts(lines, f"{root}/sink", f"{root}/checkpoint", trigger=None)
     query.awaitTermination()
@@ -386,7 +402,7 @@ def stream_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_word_count_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the text line table through the running-total word count until it is drained."""
-    root = work_dir(spark, tables_dir, "stream_word_count_totals")
+    root = work_dir(spark, tables_dir, "stream_word_count_totals", "text_lines")
     lines = word_stream.read_line_stream(spark, _t(spark, tables_dir).path("text_lines"), max_files_per_trigger=1)
     query = word_stream.start_running_totals(lines, f"{root}/sink", f"{root}/checkpoint", trigger=None)
     query.awaitTermination()

@@ -100,12 +100,16 @@ def cip_profile_build(
     details: DataFrame,
     orders: DataFrame,
     as_of: DateLike,
+    since: DateLike | None = None,
 ) -> DataFrame:
-    """The service store after the day's tier lists, average spend and limousine counter."""
+    """The service store after the day's tier lists, average spend and limousine counter.
+
+    ``since``: the first run date whose orders the stored counters lack (default ``as_of``).
+    """
     tier_lists = cards.card_tier_list(bindings, card_table, issuers, cards.low_card_ids())
     step1 = upsert_card_tier_lists(stored, tier_lists)
     step2 = upsert_average_spend(step1, spend.average_order_amount(details, orders))
-    return counter.usage_counter(step2, orders, as_of).select(SERVICE_COLUMNS)
+    return counter.usage_counter_backfill(step2, orders, since or as_of, as_of).select(SERVICE_COLUMNS)
 
 
 def build_snapshot(store: SnapshotStore, initial: DataFrame, as_of: DateLike, build) -> str:

@@ -44,7 +44,7 @@ def conform(df: DataFrame, declared: T.StructType, table: str = "table") -> Data
 _CHECKED: set[tuple] = set()
 
 
-def _listing(spark: SparkSession, path: str) -> tuple:
+def file_versions(spark: SparkSession, path: str) -> tuple:
     """(name, length, modification time, is folder) of a file, or of a folder's entries."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -64,7 +64,7 @@ def read_table(spark: SparkSession, path: str, declared: T.StructType, table: st
     The projection keeps the scan's ReadSchema to the declared columns, and later
     projections prune further.
     """
-    key = (path, declared.json(), _listing(spark, path))
+    key = (path, declared.json(), file_versions(spark, path))
     if key in _CHECKED:
         return spark.read.schema(declared).parquet(path)
     df = conform(spark.read.parquet(path), declared, table or os.path.basename(path))

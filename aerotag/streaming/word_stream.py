@@ -113,9 +113,8 @@ def per_second_counts(lines: DataFrame) -> DataFrame:
 def _sink_writer(sink: str, shape, batches_per_bucket: int = BATCHES_PER_BUCKET):
     def write(batch: DataFrame, batch_id: int) -> None:
         folder = f"{sink}/bucket={batch_id // batches_per_bucket}/batch_id={batch_id}"
-        attempts = Attempts(batch.sparkSession, folder)
-        if attempts.latest() is None:
-            attempts.write_parquet(shape(batch))
+        # A replayed batch is written again: Spark needs its state computed, and readers take the latest attempt.
+        Attempts(batch.sparkSession, folder).write_parquet(shape(batch))
 
     return write
 

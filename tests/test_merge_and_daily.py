@@ -5,7 +5,11 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+from pyspark.sql import functions as F
+
 from aerotag.operators import merge
+from aerotag.sources import schemas
+from aerotag.sources.snapshots import SnapshotStore
 from aerotag.plans import daily
 from aerotag.sources import schemas
 from aerotag.sources.tables import TableFolder
@@ -169,13 +173,64 @@ def test_command_line_backfill_resumes(spark, scratch, capsys):
     assert main([*args, "--start", "2025-03-14", "--end", "2025-03-18"]) == 0
     written = [line for line in capsys.readouterr().out.splitlines() if line.startswith("written")]
     assert len(written) == 5
-    store = daily.service_store(TableFolder(spark, tables_dir("sf0.001")), scratch)
+    store = SnapshotStore(spark, f"{scratch}/cip_user_counters", schemas.SERVICE_PROFILE)
+    assert daily.service_store(TableFolder(spark, tables_dir("sf0.001")), scratch).completed() == []
     assert store.completed() == [dt.date(2025, 3, d) for d in range(14, 19)]
 
 
 def test_command_line_daily_run_defaults_to_today(spark, scratch):
-    from aerotag.__main__ import main
+    from aerotag.__main__ import main, run_date
 
+    today = run_date(spark, dt.datetime.now(dt.timezone.utc))
     assert main(["daily", "--tables", tables_dir("sf0.001"), "--root", scratch]) == 0
-    today = dt.datetime.now(dt.timezone.utc).date()
     assert daily.user_store(TableFolder(spark, tables_dir("sf0.001")), scratch).is_complete(today)
+
+
+def test_run_date_is_local(spark):
+    from aerotag.__main__ import run_date
+
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "+08:00")
+        assert run_date(spark, dt.datetime(2025, 3, 19, 22, tzinfo=dt.timezone.utc)) == dt.date(2025, 3, 20)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_missed_and_late_dates_count_once(spark, scratch):
+    tables = TableFolder(spark, tables_dir("sf0.01"))
+
+    def counted(root, *days):
+        for day in days:
+            daily._service_store_step(tables, f"{scratch}/{root}", f"2025-03-{day}")
+        return daily.service_store(tables, f"{scratch}/{root}").read("2025-03-20").agg(F.sum("limousineUsageNum")).first()[0]
+
+    assert counted("all", 18, 19, 20) == counted("missed", 18, 20) == counted("late", 18, 20, 19)
+
+
+def test_patches_that_arrive_later_are_applied_once(spark, scratch):
+    class Tables(TableFolder):
+        # Patches made up for the test.
+        patches = [(1, "1*", "1", "first"), (2, "2*", "2", "first")]
+
+        def user_profile_patches(self):
+            rows = spark.createDataFrame(self.patches, "patch_seq long, id string, longTengId string, parkingUsage string")
+            return rows.select("patch_seq", *(F.col(f.name) if f.name in rows.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in schemas.USER_PROFILE))
+
+    tables = Tables(spark, tables_dir("sf0.001"))
+    daily._user_store_step(tables, scratch, "2025-03-18", "T")
+    tables.patches = [*tables.patches, (3, "2*", "2", "second"), (4, "3*", "3", "second")]
+    daily._user_store_step(tables, scratch, "2025-03-19", "T")
+    daily._user_store_step(tables, scratch, "2025-03-20", "T")
+    users = daily.user_store(tables, scratch).read("2025-03-20").where(F.col("id").isin("1*", "2*", "3*"))
+    assert {r.id: r.parkingUsage for r in users.collect()} == {"1*": "first", "2*": "second", "3*": "second"}
+    taken = daily._new_patches(tables, scratch, "2025-03-21", dt.date(2025, 3, 20))
+    assert taken.count() == 0
+
+
+def test_a_long_chain_of_users_is_one_person(spark, scratch):
+    pairs = [(u, f"c{c}") for c in range(200) for u in (c, c + 1)]
+    bindings = spark.createDataFrame([(u, c, dt.datetime(2025, 1, 1)) for u, c in pairs], "user_id long, dragoncode string, createtime timestamp_ntz")
+    cards = spark.createDataFrame([(f"c{c}",) for c in range(200)], "dragoncode string")
+    got = merge.identity_clusters(bindings, cards, scratch).collect()
+    assert len(got) == 201 and {r.primary_user_id for r in got} == {200}

@@ -102,7 +102,7 @@ def test_running_totals_survive_restart(spark, scratch):
     assert rows(word_stream.read_running_totals(spark, f"{scratch}/sink")) == [("a", 3), ("b", 1)]
 
 
-def test_replayed_batch_is_not_written_twice(spark, scratch):
+def test_replayed_batch_replaces_itself(spark, scratch):
     lines = _lines(spark, [("a a", dt.datetime(2025, 3, 20, 8))])
     write = word_stream._sink_writer(f"{scratch}/sink", word_stream.per_second_counts)
     write(lines, 0)
@@ -198,3 +198,13 @@ def test_console_counts_print_each_batch(spark, scratch, capfd):
     word_stream.start_console_counts(lines, rows=10, trigger=None).awaitTermination()
     out = capfd.readouterr().out
     assert "hello" in out and "|2    |" in out
+
+
+def test_words_with_line_breaks_are_counted_whole(spark, scratch):
+    from aerotag.plans import jobs
+
+    lines = [(1, "f", dt.datetime(2025, 3, 20, 8), "a\nb c"), (2, "f", dt.datetime(2025, 3, 20, 8), "c\r")]
+    frame = spark.createDataFrame(lines, "line_id long, source string, received_at timestamp_ntz, value string")
+    frame.write.parquet(f"{scratch}/text_lines.parquet")
+    assert rows(jobs.word_count(spark, scratch)) == [("a\nb", 1), ("c", 1), ("c\r", 1)]
+    assert rows(jobs.word_count_lines(spark, scratch)) == [("a\nb : 1",), ("c : 1",), ("c\r : 1",)]
