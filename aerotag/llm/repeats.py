@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aerotag.llm.suffix_index import repeated_starts
-from aerotag.llm.tables import saved, whole_text
+from aerotag.llm.tables import saved, saved_for_now, whole_text
 
 ANCHOR_BYTES = 32
 # Window starts looked at together; memory of a task does not grow with a text's length.
@@ -228,9 +228,9 @@ def without_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
     wanted = wanted.groupBy("doc_id").agg(F.collect_list("s").alias("segments"))
     cut = texts.join(wanted, "doc_id").select(F.encode("text", "UTF-8").alias("bytes"), F.explode("segments").alias("s"))
     cut = cut.select("s.*", F.substring("bytes", F.col("s.start").cast("int") + 1, (F.col("s.windows") + (length - 1)).cast("int")).alias("bytes"))
-    cut = saved(cut.drop("start"), "shared-segments")
-    runs = indexed_runs(cut.where("not crowded"), length).unionByName(counted_runs(cut.where("crowded"), length))
-    runs = saved(runs.where(F.size("runs") > 0), "runs")
+    with saved_for_now(cut.drop("start"), "shared-segments") as cut:
+        runs = indexed_runs(cut.where("not crowded"), length).unionByName(counted_runs(cut.where("crowded"), length))
+        runs = saved(runs.where(F.size("runs") > 0), "runs")
     spans = F.transform("runs", lambda r: F.struct((F.col("start") + r["first"]).alias("first"), (F.col("start") + r["stop"] + (length - 1)).alias("stop")))
     covered = found.join(runs, key).select("doc_id", F.explode(spans).alias("span")).groupBy("doc_id").agg(F.collect_list("span").alias("spans"))
 
