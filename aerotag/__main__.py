@@ -2,7 +2,7 @@
 
 ``python -m aerotag daily --tables DIR --root DIR [--as-of DATE]`` runs the
 scheduled daily job (quarantine tables, user profile store, service store) for
-one run date (default: today, UTC), resuming after a failed run.
+one run date (default: today, in the session's time zone), resuming after a failed run.
 
 ``python -m aerotag job NAME --tables DIR --out DIR`` runs one job of the
 catalogue (``aerotag.plans.jobs``) and writes its result as Parquet to a new
@@ -63,7 +63,7 @@ def main(argv: list[str] | None = None) -> int:
         "--as-of",
         type=dt.date.fromisoformat,
         default=None,
-        help="run date, YYYY-MM-DD; default: today (UTC)",
+        help="run date, YYYY-MM-DD; default: today, in the session's time zone",
     )
     run.add_argument("--stamp", help="update time written into profiles (ISO-8601); default: now, UTC")
     one = sub.add_parser("job", help="run one catalogue job and write its result as Parquet")

@@ -1,8 +1,9 @@
 """Calendar-day arithmetic on order timestamps and yyyyMMdd strings.
 
 Order times are TIMESTAMP_NTZ (local wall time), so a calendar day is simply the
-date part; no zone conversion is involved. Every bound is a literal of the
-column's own type, so comparisons reach the Parquet scan as pushed filters.
+date part; no zone conversion is involved. Spark skips no Parquet row groups by a
+TIMESTAMP_NTZ bound; orders landed by day (``aerotag.sources.order_days``) are pruned
+by their day instead.
 """
 
 from __future__ import annotations
@@ -34,12 +35,6 @@ def on_or_after_day(ts: Column, day: DateLike) -> Column:
     return ts >= midnight(day)
 
 
-def within_day(ts: Column, day: DateLike) -> Column:
-    """``ts`` falls on the calendar day ``day``: [midnight, next midnight)."""
-    d = as_date(day)
-    return (ts >= midnight(d)) & (ts < midnight(d + dt.timedelta(days=1)))
-
-
 def within_days(ts: Column, first: DateLike, last: DateLike) -> Column:
     """``ts`` falls on a calendar day from ``first`` to ``last`` inclusive."""
     return (ts >= midnight(first)) & (ts < midnight(as_date(last) + dt.timedelta(days=1)))

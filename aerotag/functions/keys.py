@@ -24,7 +24,6 @@ def profile_id(user_id: Column | str = "user_id") -> Column:
     return F.concat(user_text(user_id), F.lit(PROFILE_SUFFIX))
 
 
-def spend_id(user_id: Column | str, product: Column | str) -> Column:
-    """User id followed directly by the product code (distinct groups may collide)."""
-    prod = F.col(product) if isinstance(product, str) else product
-    return F.concat(user_text(user_id), prod)
+def profile_user(profile: Column | str = "id") -> Column:
+    """The user id in decimal, cut out of a ``<user id>*`` key."""
+    return F.substring_index(profile, PROFILE_SUFFIX, 1)

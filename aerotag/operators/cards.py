@@ -108,7 +108,7 @@ def distinct_user_tiers(bindings: DataFrame, cards: DataFrame, issuers: DataFram
 
 
 def _tier_flags_per_user(bindings: DataFrame, cards: DataFrame, issuers: DataFrame, card_filter: Column | None) -> tuple[DataFrame, list[str]]:
-    """(id, longTengId, t0..t9): whether the user holds each tier label, labels in code point order."""
+    """(id, t0..t9): whether the user holds each tier label, labels in code point order."""
     labels = sorted(tiers.TIER_LABELS)  # code point order
     # The tier is projected once; the ten flags then only compare it.
     per_card = (
@@ -122,10 +122,7 @@ def _tier_flags_per_user(bindings: DataFrame, cards: DataFrame, issuers: DataFra
         valid_bindings(bindings)
         .join(per_card, "dragoncode")
         .groupBy(keys.profile_id("user_id").alias("id"))
-        .agg(
-            F.max(keys.user_text("user_id")).alias("longTengId"),
-            *[F.bool_or(f"t{i}").alias(f"t{i}") for i in range(len(labels))],
-        )
+        .agg(*[F.bool_or(f"t{i}").alias(f"t{i}") for i in range(len(labels))])
     )
     return per_user, labels
 
@@ -146,7 +143,7 @@ def card_tiers(
     """
     per_user, labels = _tier_flags_per_user(bindings, cards, issuers, card_filter)
     card_type = F.array_compact(F.array(*[F.when(F.col(f"t{i}"), F.lit(lab)) for i, lab in enumerate(labels)]))
-    return per_user.select("id", "longTengId", card_type.alias("cardType"), F.lit(updated_at).cast("string").alias("updateTime"))
+    return per_user.select("id", keys.profile_user().alias("longTengId"), card_type.alias("cardType"), F.lit(updated_at).cast("string").alias("updateTime"))
 
 
 def card_fallback_labels(bindings: DataFrame, cards: DataFrame, card_filter: Column | None = None) -> DataFrame:

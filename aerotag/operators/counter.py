@@ -18,6 +18,7 @@ from aerotag.functions import dates, keys
 from aerotag.functions.usage_labels import LIMOUSINE_ORDER_TYPE
 from aerotag.operators.usage import complete_orders
 from aerotag.sources import schemas
+from aerotag.sources.order_days import placed_between
 
 SERVICE_FIELDS = tuple(f.name for f in schemas.SERVICE_PROFILE.fields if f.name != "id")
 
@@ -25,7 +26,7 @@ SERVICE_FIELDS = tuple(f.name for f in schemas.SERVICE_PROFILE.fields if f.name
 def limousine_orders_between(orders: DataFrame, first_day: dates.DateLike, last_day: dates.DateLike) -> DataFrame:
     """Complete limousine orders (type exactly '3') dated on days first_day..last_day."""
     return complete_orders(orders).where(
-        (F.col("order_type") == F.lit(LIMOUSINE_ORDER_TYPE)) & dates.within_days(F.col("cdate"), first_day, last_day)
+        (F.col("order_type") == F.lit(LIMOUSINE_ORDER_TYPE)) & placed_between(orders, first_day, last_day)
     ).select("id", "user_id", "order_no", "cdate")
 
 
@@ -38,8 +39,8 @@ def daily_limousine_orders(orders: DataFrame, as_of: dates.DateLike) -> DataFram
 def _delta(limousine: DataFrame) -> DataFrame:
     # Grouped by the document id itself (one per user), so the join to the store
     # on id reuses this shuffle instead of making another.
-    keyed = limousine.select(keys.profile_id("user_id").alias("id"), keys.user_text("user_id").alias("userId"))
-    return keyed.groupBy("id").agg(F.max("userId").alias("userId"), F.count(F.lit(1)).alias("limousineUsageNum"))
+    counts = limousine.groupBy(keys.profile_id("user_id").alias("id")).agg(F.count(F.lit(1)).alias("limousineUsageNum"))
+    return counts.select("id", keys.profile_user().alias("userId"), "limousineUsageNum")
 
 
 def daily_usage_delta(orders: DataFrame, as_of: dates.DateLike) -> DataFrame:

@@ -59,7 +59,10 @@ def rejected_order_details(details: DataFrame, orders: DataFrame) -> DataFrame:
         .distinct()
         .withColumn("has_order", F.lit(True))
     )
-    lines = details.select("id", "order_no", "pro_code").join(usable, "order_no", "left")
+    # Lines without an order number would all meet in one task of the join.
+    lines = details.select("id", "order_no", "pro_code")
+    numbered = lines.where(F.col("order_no").isNotNull()).join(usable, "order_no", "left")
+    lines = numbered.unionByName(lines.where(F.col("order_no").isNull()), allowMissingColumns=True)
     flags = {
         "null_order_no": F.col("order_no").isNull(),
         "null_pro_code": F.col("pro_code").isNull(),

@@ -2,8 +2,8 @@
 
 An order counts when it names its user, order number, order type and time and
 was placed on or after midnight of the run date minus ``days`` (later dates,
-including future and mistyped years, count too). The date bound is a literal of
-the column's type, so it reaches the Parquet scan as a pushed filter.
+including future and mistyped years, count too). Of orders landed by day, only the
+days asked for are read.
 
 All per-user work is one ``groupBy(user_id)`` with one conditional count per
 product: fixed-width partial aggregation before a single shuffle, so a user with
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from aerotag.functions import dates, keys
 from aerotag.functions.usage_labels import PRODUCTS, usage_label
+from aerotag.sources.order_days import placed_between
 from aerotag.sources.schemas import USAGE_FIELDS
 
 DEFAULT_DAYS = 180
@@ -38,7 +39,7 @@ def complete_orders(orders: DataFrame) -> DataFrame:
 def recent_orders(orders: DataFrame, as_of: dates.DateLike, days: int = DEFAULT_DAYS) -> DataFrame:
     """Complete orders at most ``days`` calendar days old (future dates included)."""
     first_day = dates.as_date(as_of) - dt.timedelta(days=days)
-    return complete_orders(orders).where(dates.on_or_after_day(F.col("cdate"), first_day)).select(
+    return complete_orders(orders).where(placed_between(orders, first_day)).select(
         "id", "user_id", "order_no", "order_type", "cdate"
     )
 
@@ -76,13 +77,12 @@ def usage_tiers(
     # Counted per profile document id (one per user), so folding these rows into
     # the user profile store on id reuses this shuffle.
     counts = recent_orders(orders, as_of, days).groupBy(keys.profile_id("user_id").alias("id")).agg(
-        F.max(keys.user_text("user_id")).alias("longTengId"),
         *[F.count_if(F.col("order_type") == F.lit(p.order_type)).alias(p.short) for p in PRODUCTS],
     )
     fields = {p.field: usage_label(p, F.col(p.short), fill_never).alias(p.field) for p in PRODUCTS}
     return counts.select(
         "id",
-        "longTengId",
+        keys.profile_user().alias("longTengId"),
         *[fields[f] for f in USAGE_FIELDS],
         F.lit(updated_at).cast("string").alias("updateTime"),
     )

@@ -26,6 +26,7 @@ from aerotag.operators import cards, counter, merge, quarantine, spend, upsert,
 from aerotag.plans import daily, profile_builds
 from aerotag.session import shared_work_dir
 from aerotag.sources import schemas
+from aerotag.sources.order_days import write_by_day
 from aerotag.sources.ranges import ParquetSource
 from aerotag.sources.snapshots import Attempts, SnapshotStore, land_snapshot
 from aerotag.sources.tables import TableFolder, file_versions
@@ -62,6 +63,31 @@ def _t(spark: SparkSession, tables_dir: str) -> TableFolder:
     return TableFolder(spark, tables_dir)
 
 
+def _by_day(spark: SparkSession, tables_dir: str) -> TableFolder:
+    """The tables with the orders landed by day: once for all jobs, until the order table changes."""
+    landed = Attempts(spark, work_dir(spark, tables_dir, "orders_by_day", "tb_order"))
+    path = landed.latest()
+    if path is None:
+        path = landed.new()
+        write_by_day(_t(spark, tables_dir).orders(), path)
+    return TableFolder(spark, tables_dir, orders_by_day=path)
+
+
+def _upserted(spark: SparkSession, tables_dir: str, job: str, tag: DataFrame, into_services=None) -> DataFrame:
+    """``tag``, written once, after its upsert into the job's snapshot of a profile store.
+
+    The store is that of user profiles, or of service documents if ``into_services``
+    (stored, tag) -> DataFrame is given.
+    """
+    t, folder = _t(spark, tables_dir), work_dir(spark, tables_dir, job)
+    rows = spark.read.schema(tag.schema).parquet(Attempts(spark, f"{folder}/tag").write_parquet(tag))
+    name = "dmp_user" if into_services is None else "cip_user"
+    store = SnapshotStore(spark, f"{folder}/{name}", schemas.TABLES[name], name)
+    upsert_tag = into_services or profile_builds.upsert_user_tags
+    profile_builds.build_snapshot(store, t.read(name), RUN_DATE, lambda base: upsert_tag(base, rows))
+    return rows
+
+
 # Card tiers -----------------------------------------------------------------
 
 
@@ -80,25 +106,29 @@ def card_tier_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 def card_tiers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The daily card tier tag: each user's distinct tiers over all cards but id 300,000,000."""
     t = _t(spark, tables_dir)
-    return cards.card_tiers(t.bindings(), t.cards(), t.issuers(), RUN_STAMP, cards.without_band_split_card())
+    tag = cards.card_tiers(t.bindings(), t.cards(), t.issuers(), RUN_STAMP, cards.without_band_split_card())
+    return _upserted(spark, tables_dir, "card_tiers", tag)
 
 
 def card_tiers_all_cards(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The card tier tag over every card, in one wide card scan."""
     t = _t(spark, tables_dir)
-    return cards.card_tiers(t.bindings(), t.cards(), t.issuers(), RUN_STAMP, cards.all_cards())
+    tag = cards.card_tiers(t.bindings(), t.cards(), t.issuers(), RUN_STAMP, cards.all_cards())
+    return _upserted(spark, tables_dir, "card_tiers_all_cards", tag)
 
 
 def card_tiers_low_card_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The card tier tag over cards with ids below 29,725,601, without an update time."""
     t = _t(spark, tables_dir)
-    return cards.card_tiers(t.bindings(), t.cards(), t.issuers(), None, cards.low_card_ids())
+    tag = cards.card_tiers(t.bindings(), t.cards(), t.issuers(), None, cards.low_card_ids())
+    return _upserted(spark, tables_dir, "card_tiers_low_card_ids", tag)
 
 
 def card_tier_list(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The older service-store tier list: tiers with repeats plus one fallback per bound card."""
     t = _t(spark, tables_dir)
-    return cards.card_tier_list(t.bindings(), t.cards(), t.issuers(), cards.low_card_ids())
+    tag = cards.card_tier_list(t.bindings(), t.cards(), t.issuers(), cards.low_card_ids())
+    return _upserted(spark, tables_dir, "card_tier_list", tag, profile_builds.upsert_card_tier_lists)
 
 
 def card_fallback_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -215,32 +245,34 @@ def snapshot_order_details(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def recent_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Complete orders at most 180 days old on the run date, future dates included."""
-    return usage.recent_orders(_t(spark, tables_dir).orders(), RUN_DATE)
+    return usage.recent_orders(_by_day(spark, tables_dir).orders(), RUN_DATE)
 
 
 def usage_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Recent order rows per user and order type."""
-    return usage.usage_counts(_t(spark, tables_dir).orders(), RUN_DATE)
+    return usage.usage_counts(_by_day(spark, tables_dir).orders(), RUN_DATE)
 
 
 def usage_count_pivot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Recent counts of the five tagged products side by side, per active user."""
-    return usage.usage_count_pivot(_t(spark, tables_dir).orders(), RUN_DATE)
+    return usage.usage_count_pivot(_by_day(spark, tables_dir).orders(), RUN_DATE)
 
 
 def usage_tier_patches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sparse usage-tag patches, one per user and order type."""
-    return usage.usage_tier_patches(_t(spark, tables_dir).orders(), RUN_DATE, RUN_STAMP)
+    return usage.usage_tier_patches(_by_day(spark, tables_dir).orders(), RUN_DATE, RUN_STAMP)
 
 
 def usage_tiers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The usage tag: high or normal recent use of five products per user."""
-    return usage.usage_tiers(_t(spark, tables_dir).orders(), RUN_DATE, RUN_STAMP)
+    tag = usage.usage_tiers(_by_day(spark, tables_dir).orders(), RUN_DATE, RUN_STAMP)
+    return _upserted(spark, tables_dir, "usage_tiers", tag)
 
 
 def usage_tiers_fill_never(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The usage tag with the 'never uses' label for unused products."""
-    return usage.usage_tiers(_t(spark, tables_dir).orders(), RUN_DATE, RUN_STAMP, fill_never=True)
+    tag = usage.usage_tiers(_by_day(spark, tables_dir).orders(), RUN_DATE, RUN_STAMP, fill_never=True)
+    return _upserted(spark, tables_dir, "usage_tiers_fill_never", tag)
 
 
 def order_age_days(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -265,7 +297,8 @@ def order_detail_amounts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def average_order_amount(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The average spend tag: mean order amount per user and product."""
     t = _t(spark, tables_dir)
-    return spend.average_order_amount(t.order_details(), t.orders())
+    tag = spend.average_order_amount(t.order_details(), t.orders())
+    return _upserted(spark, tables_dir, "average_order_amount", tag, profile_builds.upsert_average_spend)
 
 
 # Limousine counter ----------------------------------------------------------
@@ -273,17 +306,17 @@ def average_order_amount(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def daily_limousine_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Complete limousine orders of the day before the run date."""
-    return counter.daily_limousine_orders(_t(spark, tables_dir).orders(), RUN_DATE)
+    return counter.daily_limousine_orders(_by_day(spark, tables_dir).orders(), RUN_DATE)
 
 
 def daily_usage_delta(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per user, the limousine order rows of the day before the run date."""
-    return counter.daily_usage_delta(_t(spark, tables_dir).orders(), RUN_DATE)
+    return counter.daily_usage_delta(_by_day(spark, tables_dir).orders(), RUN_DATE)
 
 
 def usage_counter(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The service store after the run date's limousine counter, written as its snapshot."""
-    t = _t(spark, tables_dir)
+    t = _by_day(spark, tables_dir)
     store = SnapshotStore(spark, work_dir(spark, tables_dir, "usage_counter"), schemas.SERVICE_PROFILE, "cip_user")
     profile_builds.build_snapshot(store, t.service_profiles(), RUN_DATE, lambda base: counter.usage_counter(base, t.orders(), RUN_DATE))
     return store.read(RUN_DATE)
@@ -291,7 +324,7 @@ def usage_counter(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def usage_counter_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The service store after a week of counter run dates applied in one pass."""
-    t = _t(spark, tables_dir)
+    t = _by_day(spark, tables_dir)
     store = SnapshotStore(spark, work_dir(spark, tables_dir, "usage_counter_backfill"), schemas.SERVICE_PROFILE, "cip_user")
     profile_builds.run_counter_range(store, t.service_profiles(), t.orders(), BACKFILL_START, BACKFILL_END)
     return store.read(BACKFILL_END)
@@ -317,7 +350,7 @@ def profile_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def dmp_user_profile_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The user profile store after the day's card and usage tags, written as a snapshot."""
-    t = _t(spark, tables_dir)
+    t = _by_day(spark, tables_dir)
     store = SnapshotStore(spark, work_dir(spark, tables_dir, "dmp_user_profile_build"), schemas.USER_PROFILE, "dmp_user")
     profile_builds.build_snapshot(
         store,
@@ -332,7 +365,7 @@ def dmp_user_profile_build(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def cip_profile_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The service store after the day's tier lists, average spend and counter, as a snapshot."""
-    t = _t(spark, tables_dir)
+    t = _by_day(spark, tables_dir)
     store = SnapshotStore(spark, work_dir(spark, tables_dir, "cip_profile_build"), schemas.SERVICE_PROFILE, "cip_user")
     profile_builds.build_snapshot(
         store,
@@ -347,7 +380,7 @@ def cip_profile_build(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def daily_profile_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the daily job for RUN_DATE (resuming if it ran before) and return the user store."""
-    t = _t(spark, tables_dir)
+    t = _by_day(spark, tables_dir)
     root = work_dir(spark, tables_dir, "daily_profile_run", *schemas.TABLES)
     report = daily.daily_profile_run(t, root, RUN_DATE, RUN_STAMP)
     return daily.user_store(t, root).read(report.as_of)

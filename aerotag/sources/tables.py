@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from aerotag.sources import schemas
+from aerotag.sources.order_days import read_by_day
 
 
 class SchemaMismatch(ValueError):
@@ -109,11 +110,18 @@ class SourceTables:
 
 
 class TableFolder(SourceTables):
-    """A folder holding one ``<name>.parquet`` (file or folder) per source table."""
+    """A folder holding one ``<name>.parquet`` (file or folder) per source table.
 
-    def __init__(self, spark: SparkSession, root: str):
+    ``orders_by_day``: where the orders are landed by day, to read them from there.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, orders_by_day: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.orders_by_day = orders_by_day
+
+    def orders(self) -> DataFrame:
+        return read_by_day(self.spark, self.orders_by_day) if self.orders_by_day else super().orders()
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}.parquet"

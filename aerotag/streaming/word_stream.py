@@ -244,15 +244,13 @@ def start_running_totals(
     checkpoint: str,
     trigger: str | None = "1 second",
     batches_per_bucket: int = BATCHES_PER_BUCKET,
-    files_per_batch: int = 8,
 ) -> StreamingQuery:
     """Start the running-total word count; state lives in the checkpoint.
 
     The RocksDB state store is chosen when the session names none, so state can
-    exceed executor memory. Adaptive execution does not run inside a stateful
-    micro-batch, so its changed totals would come out as one file per state
-    partition; they are repartitioned into ``files_per_batch`` files instead (a
-    shuffle of the changed words only; the stateful step keeps all partitions).
+    exceed executor memory. Every state partition writes its own changed totals:
+    ``spark.sql.shuffle.partitions`` at the first start sets how many there are, and
+    ``compact_running_totals`` folds the small files.
     """
     spark = lines.sparkSession
     if not spark.conf.get("spark.sql.streaming.stateStore.providerClass", None):
@@ -261,7 +259,7 @@ def start_running_totals(
     writer = (
         running_totals(lines)
         .writeStream.outputMode("update")
-        .foreachBatch(_sink_writer(sink, lambda batch: batch.repartition(files_per_batch), batches_per_bucket))
+        .foreachBatch(_sink_writer(sink, lambda batch: batch, batches_per_bucket))
         .option("checkpointLocation", checkpoint)
     )
     return _trigger(writer, trigger).start()

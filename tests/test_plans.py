@@ -101,3 +101,24 @@ def test_hot_keys_are_combined_before_their_shuffle(at_scale):
     ):
         plan = plan_text(df)
         assert "partial_" in plan
+
+
+def test_tags_aggregate_by_hash(at_scale):
+    from aerotag.operators import counter
+
+    t = at_scale
+    for df in (
+        cards.card_tiers(t.bindings(), t.cards(), t.issuers(), "T"),
+        usage.usage_tiers(t.orders(), jobs.RUN_DATE, "T"),
+        usage.usage_count_pivot(t.orders(), jobs.RUN_DATE),
+        counter.daily_usage_delta(t.orders(), jobs.RUN_DATE),
+    ):
+        plan = plan_text(df)
+        assert "HashAggregate" in plan and "SortAggregate" not in plan
+
+
+def test_order_lines_without_a_number_skip_the_join(at_scale):
+    from aerotag.operators import quarantine
+
+    plan = plan_text(quarantine.rejected_order_details(at_scale.order_details(), at_scale.orders()))
+    assert "Union" in plan and "isnotnull(order_no" in plan

@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 from aerotag.operators import upsert
+from aerotag.plans import jobs
 from aerotag.sources import schemas
-from conftest import rows
+from aerotag.sources.snapshots import SnapshotStore
+from aerotag.sources.tables import TableFolder
+from conftest import rows, tables_dir
 
 
 def _patches(spark, data):
@@ -96,3 +99,25 @@ def test_pending_and_day_patches_in_one_pass_equal_two_upserts(spark):
     )
     two_steps = upsert.upsert_user_profiles(first, day)
     assert rows(one_pass) == rows(two_steps)
+
+
+def test_tag_jobs_upsert_into_their_store(spark):
+    folder = tables_dir("sf0.001")
+    stored = TableFolder(spark, folder)
+
+    def store(job, name):
+        return SnapshotStore(spark, f"{jobs.work_dir(spark, folder, job)}/{name}", schemas.TABLES[name], name).read(jobs.RUN_DATE)
+
+    tag = jobs.card_tiers(spark, folder)
+    after = store("card_tiers", "dmp_user")
+    assert after.join(tag, ["id", "cardType", "updateTime"], "left_semi").count() == tag.count()
+    # Fields that the tag does not have stay as they were, and so do users without a tag.
+    kept = ["id", "limousineUsage", "parkingUsage"]
+    before = stored.user_profiles()
+    assert rows(after.join(before, "id", "left_semi").select(kept)) == rows(before.select(kept))
+    assert rows(after.join(tag, "id", "left_anti")) == rows(before.join(tag, "id", "left_anti"))
+
+    tag = jobs.average_order_amount(spark, folder)
+    after = store("average_order_amount", "cip_user")
+    assert after.join(tag, ["id", "userId", "restaurantCode", "averageOrderAmount"], "left_semi").count() == tag.count()
+    assert after.where("limousineUsageNum is not null").count() == stored.service_profiles().where("limousineUsageNum is not null").count()

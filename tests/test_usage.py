@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 
-from aerotag.operators import usage
+from aerotag.operators import counter, usage
 from aerotag.sources import schemas
-from conftest import plan_text, rows
+from aerotag.sources.order_days import read_by_day, write_by_day
+from conftest import rows
 
 AS_OF = dt.date(2024, 1, 25)
 T = dt.datetime
@@ -93,8 +95,15 @@ def test_day_span_strict_dates(spark):
     assert got == [2, -2, None, None, None]
 
 
-def test_recent_bound_is_pushed_to_the_scan(spark, scratch):
-    _orders(spark, [(1, "a", "3", T(2024, 1, 1))]).write.parquet(f"{scratch}/o")
-    df = usage.usage_tiers(spark.read.parquet(f"{scratch}/o"), AS_OF, "T")
-    plan = plan_text(df)
-    assert "GreaterThanOrEqual(cdate" in plan
+def test_only_the_days_asked_for_are_read(spark, scratch):
+    old, new = T(2023, 1, 1), T(2024, 1, 20)
+    orders = _orders(spark, [(1, "a", "3", old), (1, "b", "3", new), (2, "c", "3", None)])
+    write_by_day(orders, f"{scratch}/o")
+    assert rows(read_by_day(spark, f"{scratch}/o").drop("order_day")) == rows(orders)
+    for path in glob.glob(f"{scratch}/o/order_day=2023-01-01/*.parquet"):
+        with open(path, "w") as f:
+            f.write("made-up text: a job that opens this file fails")
+    landed = read_by_day(spark, f"{scratch}/o")
+    assert usage.recent_orders(landed, AS_OF).count() == 1
+    assert rows(usage.usage_tiers(landed, AS_OF, "T")) == rows(usage.usage_tiers(orders, AS_OF, "T"))
+    assert counter.limousine_orders_between(landed, new.date(), new.date()).count() == 1
