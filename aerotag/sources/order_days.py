@@ -1,8 +1,9 @@
-"""Orders landed in one folder per calendar day, so that jobs on recent orders read only their days.
+"""Orders landed by day, so that jobs on recent orders read little else.
 
-``write_by_day`` lands the order table with its day as partition column. A filter
-made by ``placed_between`` then prunes whole days before any file is opened. On an
-order table without that column it filters by the order time alone.
+``write_by_day`` lands the order table in one folder per month, in files of few days
+sorted by day. A filter made by ``placed_between`` prunes whole months before any file
+is opened, and the other days of the months it reads by the files' own statistics. On
+an order table landed otherwise it filters by the order time alone.
 """
 
 from __future__ import annotations
@@ -14,30 +15,31 @@ from pyspark.sql import types as T
 from aerotag.functions import dates
 from aerotag.sources import schemas
 
-ORDER_DAY = "order_day"
-ORDERS_BY_DAY = T.StructType([*schemas.ORDERS.fields, T.StructField(ORDER_DAY, T.DateType())])
+ORDER_MONTH, ORDER_DAY = "order_month", "order_day"
+ORDERS_BY_DAY = T.StructType([*schemas.ORDERS.fields, T.StructField(ORDER_DAY, T.DateType()), T.StructField(ORDER_MONTH, T.DateType())])
 
 
 def write_by_day(orders: DataFrame, path: str) -> None:
-    """Write ``orders`` to ``path`` (a new folder), partitioned by day; undated orders get a folder of their own.
+    """Write ``orders`` to ``path`` (a new folder); undated orders get a folder of their own.
 
-    Adaptive execution gathers small days in one task and splits large ones.
+    Ranges of days are dealt out with the id, so one busy day fills several tasks.
     """
-    dated = orders.withColumn(ORDER_DAY, F.to_date("cdate"))
-    dated.hint("rebalance", F.col(ORDER_DAY)).write.partitionBy(ORDER_DAY).parquet(path)
+    dated = orders.withColumn(ORDER_DAY, F.to_date("cdate")).withColumn(ORDER_MONTH, F.trunc(ORDER_DAY, "month"))
+    dated.repartitionByRange(ORDER_DAY, "id").sortWithinPartitions(ORDER_MONTH, ORDER_DAY).write.partitionBy(ORDER_MONTH).parquet(path)
 
 
 def read_by_day(spark: SparkSession, path: str) -> DataFrame:
-    """Orders that ``write_by_day`` landed, with their day."""
+    """Orders that ``write_by_day`` landed, with their day and the first day of its month."""
     return spark.read.schema(ORDERS_BY_DAY).parquet(path)
 
 
 def placed_between(orders: DataFrame, first: dates.DateLike, last: dates.DateLike | None = None) -> Column:
     """Whether an order of ``orders`` was placed on days ``first``..``last`` (no end if None)."""
-    time = F.col("cdate")
+    time, first = F.col("cdate"), dates.as_date(first)
     placed = dates.on_or_after_day(time, first) if last is None else dates.within_days(time, first, last)
-    if ORDER_DAY in orders.columns:
-        placed &= F.col(ORDER_DAY) >= F.lit(dates.as_date(first))
+    if {ORDER_DAY, ORDER_MONTH} <= set(orders.columns):
+        placed &= (F.col(ORDER_MONTH) >= F.lit(first.replace(day=1))) & (F.col(ORDER_DAY) >= F.lit(first))
         if last is not None:
-            placed &= F.col(ORDER_DAY) <= F.lit(dates.as_date(last))
+            end = F.lit(dates.as_date(last))
+            placed &= (F.col(ORDER_MONTH) <= end) & (F.col(ORDER_DAY) <= end)
     return placed

@@ -8,7 +8,7 @@ import glob
 from aerotag.operators import counter, usage
 from aerotag.sources import schemas
 from aerotag.sources.order_days import read_by_day, write_by_day
-from conftest import rows
+from conftest import plan_text, rows
 
 AS_OF = dt.date(2024, 1, 25)
 T = dt.datetime
@@ -99,11 +99,14 @@ def test_only_the_days_asked_for_are_read(spark, scratch):
     old, new = T(2023, 1, 1), T(2024, 1, 20)
     orders = _orders(spark, [(1, "a", "3", old), (1, "b", "3", new), (2, "c", "3", None)])
     write_by_day(orders, f"{scratch}/o")
-    assert rows(read_by_day(spark, f"{scratch}/o").drop("order_day")) == rows(orders)
-    for path in glob.glob(f"{scratch}/o/order_day=2023-01-01/*.parquet"):
+    assert rows(read_by_day(spark, f"{scratch}/o").drop("order_day", "order_month")) == rows(orders)
+    for path in glob.glob(f"{scratch}/o/order_month=2023-01-01/*.parquet"):
         with open(path, "w") as f:
             f.write("made-up text: a job that opens this file fails")
     landed = read_by_day(spark, f"{scratch}/o")
     assert usage.recent_orders(landed, AS_OF).count() == 1
     assert rows(usage.usage_tiers(landed, AS_OF, "T")) == rows(usage.usage_tiers(orders, AS_OF, "T"))
-    assert counter.limousine_orders_between(landed, new.date(), new.date()).count() == 1
+    day = counter.limousine_orders_between(landed, new.date(), new.date())
+    assert day.count() == 1
+    # Days, unlike order times, are compared with the statistics of a Parquet file.
+    assert "LessThanOrEqual(order_day,2024-01-20)" in plan_text(day)
