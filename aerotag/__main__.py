@@ -4,6 +4,9 @@
 scheduled daily job (quarantine tables, user profile store, service store) for
 one run date (default: today, in the session's time zone), resuming after a failed run.
 
+``python -m aerotag land-orders --tables DIR --out DIR`` lands the order table by
+day; ``daily --orders-by-day DIR`` then reads only the days that a tag needs.
+
 ``python -m aerotag job NAME --tables DIR --out DIR`` runs one job of the
 catalogue (``aerotag.plans.jobs``) and writes its result as Parquet to a new
 folder ``DIR``.
@@ -34,6 +37,7 @@ from pyspark.sql import functions as F
 
 from aerotag.plans import daily, jobs, profile_builds
 from aerotag.sources import schemas
+from aerotag.sources.order_days import write_by_day
 from aerotag.sources.snapshots import SnapshotStore
 from aerotag.sources.tables import TableFolder
 from aerotag.streaming import word_stream
@@ -66,6 +70,10 @@ def main(argv: list[str] | None = None) -> int:
         help="run date, YYYY-MM-DD; default: today, in the session's time zone",
     )
     run.add_argument("--stamp", help="update time written into profiles (ISO-8601); default: now, UTC")
+    run.add_argument("--orders-by-day", help="folder that land-orders wrote; default: the order table in --tables")
+    land = sub.add_parser("land-orders", help="land the order table by day, for jobs on recent orders")
+    land.add_argument("--tables", required=True, help="folder with one <table>.parquet per source table")
+    land.add_argument("--out", required=True, help="new folder for the orders")
     one = sub.add_parser("job", help="run one catalogue job and write its result as Parquet")
     one.add_argument("name", choices=sorted(catalogue_jobs()))
     one.add_argument("--tables", required=True, help="folder with one <table>.parquet per source table")
@@ -110,6 +118,12 @@ def main(argv: list[str] | None = None) -> int:
         print(f"compacted {path}" if path else "nothing to compact")
         return 0
 
+    if args.command == "land-orders":
+        spark = SparkSession.builder.appName("aerotag-land-orders").getOrCreate()
+        write_by_day(TableFolder(spark, args.tables).orders(), args.out)
+        print(f"written {args.out}")
+        return 0
+
     if args.command == "job":
         spark = SparkSession.builder.appName(f"aerotag-{args.name}").getOrCreate()
         catalogue_jobs()[args.name](spark, args.tables).write.parquet(args.out)
@@ -120,7 +134,7 @@ def main(argv: list[str] | None = None) -> int:
     now = dt.datetime.now(dt.timezone.utc)
     stamp = args.stamp or now.isoformat(timespec="milliseconds")
     as_of = args.as_of or run_date(spark, now)
-    report = daily.daily_profile_run(TableFolder(spark, args.tables), args.root, as_of, stamp)
+    report = daily.daily_profile_run(TableFolder(spark, args.tables, args.orders_by_day), args.root, as_of, stamp)
     for path in report.written:
         print(f"written {path}")
     for path in report.skipped:

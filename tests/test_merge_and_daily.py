@@ -234,3 +234,16 @@ def test_a_long_chain_of_users_is_one_person(spark, scratch):
     cards = spark.createDataFrame([(f"c{c}",) for c in range(200)], "dragoncode string")
     got = merge.identity_clusters(bindings, cards, scratch).collect()
     assert len(got) == 201 and {r.primary_user_id for r in got} == {200}
+
+
+def test_daily_command_gives_the_same_store_from_orders_landed_by_day(spark, scratch):
+    from aerotag.__main__ import main
+
+    tables = tables_dir("sf0.001")
+    day = ["--as-of", "2025-03-20", "--stamp", "T"]
+    assert main(["land-orders", "--tables", tables, "--out", f"{scratch}/orders"]) == 0
+    assert main(["daily", "--tables", tables, "--root", f"{scratch}/a", *day]) == 0
+    assert main(["daily", "--tables", tables, "--root", f"{scratch}/b", *day, "--orders-by-day", f"{scratch}/orders"]) == 0
+    for store in ("dmp_user", "cip_user"):
+        a, b = (rows(spark.read.parquet(f"{scratch}/{root}/{store}/as_of=2025-03-20")) for root in "ab")
+        assert [r[:-1] for r in a] == [r[:-1] for r in b]  # all but the attempt's name
