@@ -5,6 +5,8 @@ inner product is the smallest distance, and are dealt to inverted lists. Inside
 list, randomly rotated vectors are compared in blocks of columns: after each
 block a hypothesis test on the partial distance drops candidates that are too
 far to matter. Those that remain are scored exactly on the original vectors.
+The lists nearest to a query are searched first; a query that finds too few
+neighbours there is searched in all lists, without the risk that the test carries.
 """
 
 from __future__ import annotations
@@ -16,6 +18,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from aerotag.llm.tables import saved
+
 # Vectors that the lists are fitted on, drawn by hash; every vector is indexed.
 FITTED_VECTORS = 16_000
 MOST_LISTS = 256
@@ -66,20 +70,15 @@ class Lists:
     def probes(self, queries: np.ndarray) -> np.ndarray:
         return self._order(np.column_stack([queries, np.zeros(len(queries))]), self.centres)[:, : self.probed]
 
-    def in_sample(self, queries: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """(query, vector, score) of the nearest sampled vectors, and each query's least score.
-
-        The last true neighbour is as near as the last one in the sample, at least.
-        """
+    def least_scores(self, queries: np.ndarray, ids: np.ndarray) -> np.ndarray:
+        """The score that each query's last neighbour reaches at least: that of the last one in the sample."""
         scores = queries @ self.sample.T
         scores[ids[:, None] == self.ids] = -np.inf
         n = min(self.neighbours, len(self.sample))
-        best = np.argpartition(-scores, n - 1, axis=1)[:, :n]
-        last = np.take_along_axis(scores, best, 1).min(1)
-        last = last - 1e-9 * np.abs(last) - 1e-12 if n == self.neighbours else np.full(len(queries), -np.inf)
-        q, v = np.repeat(np.arange(len(queries)), n), best.ravel()
-        other = ids[q] != self.ids[v]
-        return ids[q][other], self.ids[v][other], (queries[q] * self.sample[v]).sum(1)[other], last
+        if n < self.neighbours:
+            return np.full(len(queries), -np.inf)
+        last = -np.partition(-scores, n - 1, axis=1)[:, n - 1]
+        return last - 1e-9 * np.abs(last) - 1e-12
 
     def _lists_to_probe(self, points: np.ndarray) -> int:
         if len(self.sample) <= 10 * self.neighbours:
@@ -94,8 +93,11 @@ class Lists:
         return 1 + int(np.quantile(rank[queries[:, None], owner[near]], RECALL))
 
 
-def scan(lists: Lists, ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, least: np.ndarray) -> tuple[np.ndarray, ...]:
-    """(query, vector, score) of the nearest vectors of one list that reach each query's least score."""
+def scan(lists: Lists, ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, least: np.ndarray, surely: bool = False) -> tuple[np.ndarray, ...]:
+    """(query, vector, score) of the nearest vectors of one list that reach each query's least score.
+
+    ``surely``: drop a candidate only when its partial distance alone is too large, so that none is missed.
+    """
     size = vectors.shape[1] + 1
     turned = (lists.levelled(vectors) @ lists.rotation).astype(np.float32)
     asked = (np.column_stack([queries, np.zeros(len(queries))]) @ lists.rotation).astype(np.float32)
@@ -108,14 +110,15 @@ def scan(lists: Lists, ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarr
         a, b = own[:, first], turned[:, first]
         partial = (a**2).sum(1)[:, None] + (b**2).sum(1) - 2 * a @ b.T
         seen = min(BLOCK_COLUMNS, size)
-        limit = lambda seen: most[begin : begin + 64] * (seen / size) * (1 + CAUTION / np.sqrt(seen)) ** 2 + 1e-4 * lists.longest**2
+        share = lambda seen: 1.0 if surely or seen == size else min(1.0, seen / size * (1 + CAUTION / np.sqrt(seen)) ** 2)
+        limit = lambda seen: most[begin : begin + 64] * share(seen) + 1e-4 * lists.longest**2
         q, v = np.nonzero(partial <= limit(seen)[:, None])
         partial = partial[q, v]
         while seen < size and len(q):
             block = slice(seen, seen + BLOCK_COLUMNS)
             partial = partial + ((own[q, block] - turned[v, block]) ** 2).sum(1)
             seen = min(seen + BLOCK_COLUMNS, size)
-            near = partial <= (limit(seen) if seen < size else most[begin : begin + 64] + 1e-4 * lists.longest**2)[q]
+            near = partial <= limit(seen)[q]
             q, v, partial = q[near], v[near], partial[near]
         q = q + begin
         scores = (queries[q] * vectors[v]).sum(1)
@@ -129,6 +132,41 @@ def scan(lists: Lists, ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarr
     return tuple(np.concatenate(c) for c in zip(*found, strict=True)) if found else (ids[:0], ids[:0], np.zeros(0))
 
 
+def _searched(lists: Lists, members: DataFrame, asking: DataFrame, everywhere: bool) -> DataFrame:
+    """(query_id, vec_id, score) that the scan finds for ``asking`` in the probed lists, or surely and in all of them."""
+
+    def asked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in (batch.slice(i, 256) for i in range(0, len(batch), 256)):
+                queries, ids = _matrix(part["v"]), part["vec_id"].to_numpy()
+                probed = np.tile(np.arange(len(lists.centres)), (len(part), 1)) if everywhere else lists.probes(queries)
+                row = pa.array(np.repeat(np.arange(len(part)), probed.shape[1]))
+                least = pa.array(lists.least_scores(queries, ids))
+                yield pa.RecordBatch.from_arrays([pa.array(probed.ravel()), part["vec_id"].take(row), part["v"].take(row), least.take(row)], ["list", "vec_id", "v", "least"])
+
+    def compare(some: pa.Table, asking: pa.Table) -> pa.Table:
+        found = (np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))
+        if len(some) and len(asking):
+            found = scan(lists, some["vec_id"].to_numpy(), _matrix(some["v"]), asking["vec_id"].to_numpy(), _matrix(asking["v"]), asking["least"].to_numpy(), everywhere)
+        return pa.table(dict(zip(("query_id", "vec_id", "score"), found, strict=True)))
+
+    queries = asking.mapInArrow(asked, "list long, vec_id long, v array<double>, least double")
+    blocks = lambda rows, most, name: rows.groupBy("list").agg(F.ceil(F.count("*") / most).alias(name))
+    grid = F.broadcast(blocks(members, VECTORS_TOGETHER, "rows").join(blocks(queries, QUERIES_TOGETHER, "columns"), "list"))  # MOST_LISTS rows
+    own = lambda name: F.pmod(F.xxhash64("vec_id"), F.col(name)).alias(f"own_{name}")
+    every = lambda name: F.explode(F.sequence(F.lit(0).cast("long"), F.col(name) - 1)).alias(f"own_{name}")
+    members = members.join(grid, "list").select("list", own("rows"), every("columns"), "vec_id", "v")
+    queries = queries.join(grid, "list").select("list", every("rows"), own("columns"), "vec_id", "v", "least")
+    key = ["list", "own_rows", "own_columns"]
+    return members.groupBy(key).cogroup(queries.groupBy(key)).applyInArrow(compare, "query_id long, vec_id long, score double")
+
+
+def _ranked(found: DataFrame, neighbours: int) -> DataFrame:
+    found = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= neighbours)
+
+
 def nearest(vectors: DataFrame, is_query: Column, neighbours: int = 20) -> DataFrame:
     """The vectors with the largest inner product for each query among ``vectors`` (vec_id, embedding).
 
@@ -160,39 +198,12 @@ def nearest(vectors: DataFrame, is_query: Column, neighbours: int = 20) -> DataF
             if len(batch):
                 yield pa.RecordBatch.from_arrays([pa.array(lists.lists(_matrix(batch["v"]))), batch["vec_id"], batch["v"]], ["list", "vec_id", "v"])
 
-    def asked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in (batch.slice(i, 256) for i in range(0, len(batch), 256)):
-                queries, ids = _matrix(part["v"]), part["vec_id"].to_numpy()
-                probed = lists.probes(queries)
-                row = pa.array(np.repeat(np.arange(len(part)), probed.shape[1]))
-                least = pa.array(lists.in_sample(queries, ids)[3])
-                yield pa.RecordBatch.from_arrays([pa.array(probed.ravel()), part["vec_id"].take(row), part["v"].take(row), least.take(row)], ["list", "vec_id", "v", "least"])
-
-    def sampled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in (batch.slice(i, 256) for i in range(0, len(batch), 256)):
-                found = lists.in_sample(_matrix(part["v"]), part["vec_id"].to_numpy())[:3]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in found], ["query_id", "vec_id", "score"])
-
     members = distinct.select("vec_id", "v").mapInArrow(dealt, "list long, vec_id long, v array<double>")
-    queries = usable.where("asks").select("vec_id", "v").mapInArrow(asked, "list long, vec_id long, v array<double>, least double")
-    blocks = lambda rows, most, name: rows.groupBy("list").agg(F.ceil(F.count("*") / most).alias(name))
-    grid = F.broadcast(blocks(members, VECTORS_TOGETHER, "rows").join(blocks(queries, QUERIES_TOGETHER, "columns"), "list"))  # MOST_LISTS rows
-    own = lambda name: F.pmod(F.xxhash64("vec_id"), F.col(name)).alias(f"own_{name}")
-    every = lambda name: F.explode(F.sequence(F.lit(0).cast("long"), F.col(name) - 1)).alias(f"own_{name}")
-    members = members.join(grid, "list").select("list", own("rows"), every("columns"), "vec_id", "v")
-    queries = queries.join(grid, "list").select("list", every("rows"), own("columns"), "vec_id", "v", "least")
-
-    def compare(some: pa.Table, asking: pa.Table) -> pa.Table:
-        found = (np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))
-        if len(some) and len(asking):
-            found = scan(lists, some["vec_id"].to_numpy(), _matrix(some["v"]), asking["vec_id"].to_numpy(), _matrix(asking["v"]), asking["least"].to_numpy())
-        return pa.table(dict(zip(("query_id", "vec_id", "score"), found, strict=True)))
-
-    key = ["list", "own_rows", "own_columns"]
-    found = members.groupBy(key).cogroup(queries.groupBy(key)).applyInArrow(compare, "query_id long, vec_id long, score double")
-    found = found.union(usable.where("asks").select("vec_id", "v").mapInArrow(sampled, "query_id long, vec_id long, score double"))
-    found = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= neighbours)
+    asking = usable.where("asks").select("vec_id", "v")
+    first = saved(_ranked(_searched(lists, members, asking, False), neighbours), "neighbours")
+    served = first.where(F.col("rank") == neighbours).select("query_id")
+    short = asking.join(served, F.col("vec_id") == F.col("query_id"), "left_anti")
+    if short.isEmpty():
+        return first
+    again = _ranked(_searched(lists, members, short, True), neighbours)
+    return first.join(served, "query_id", "left_semi").select(*first.columns).union(again)

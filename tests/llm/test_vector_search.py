@@ -37,3 +37,34 @@ def test_small_tables(spark):
     got = vector_search.nearest(few, F.col("vec_id") == 0).orderBy("rank").collect()
     assert [r.vec_id for r in got] == [1, 2, 3, 4]
     assert vector_search.nearest(few.where("false"), F.lit(True)).count() == 0
+
+
+def test_lists_alone_hold_most_neighbours():
+    rng = np.random.default_rng(8)
+    vectors = rng.normal(size=(40, 32))[rng.integers(0, 40, 6000)] + rng.normal(size=(6000, 32))
+    ids, asking = np.arange(6000), np.arange(0, 6000, 30)
+    longest = np.sqrt((vectors**2).sum(1).max())
+    lists = vector_search.Lists(vectors[::4], ids[::4], longest, 20)
+    owner, probed = lists.lists(vectors), lists.probes(vectors[asking])
+    least = lists.least_scores(vectors[asking], asking)
+    scores = vectors[asking] @ vectors.T
+    scores[np.arange(len(asking)), asking] = -np.inf
+    best = {(q, v) for q, row in zip(asking, np.argsort(-scores, axis=1)[:, :20], strict=True) for v in row}
+    assert probed.shape[1] < len(lists.centres)
+    for surely, recall in ((False, 0.9), (True, 1.0)):
+        found = set()
+        for i in range(len(lists.centres)):
+            own, asks = owner == i, np.full(len(asking), True) if surely else (probed == i).any(1)
+            query, vector, _ = vector_search.scan(lists, ids[own], vectors[own], asking[asks], vectors[asking[asks]], least[asks], surely)
+            found |= set(zip(query, vector, strict=True))
+        assert len(found & best) >= recall * len(best)
+
+
+def test_every_neighbour_comes_from_the_scan(spark, monkeypatch):
+    rng = np.random.default_rng(9)
+    rows = [(i, v.tolist()) for i, v in enumerate(rng.normal(size=(600, 8)))]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = vector_search.nearest(vectors, F.col("vec_id") % 20 == 0)
+    assert found.count() == 30 * 20
+    monkeypatch.setattr(vector_search, "scan", lambda lists, ids, *rest: (ids[:0], ids[:0], np.zeros(0)))
+    assert vector_search.nearest(vectors, F.col("vec_id") % 20 == 0).count() == 0
