@@ -1,11 +1,11 @@
 """Packing tokenised documents into as few fixed-size sequences as possible.
 
 Only how many pieces there are of each length matters for the plan, so the plan
-is made from at most ``capacity`` counts, whatever the size of the corpus: bin
-completion fills the space beside the largest piece left, fullest filling first,
-and applies one filling as often as the counts allow. The best plan found so far
-bounds the space that a better one may waste. Spark then numbers the pieces of
-each length and looks up their places.
+is made from at most ``capacity`` counts, whatever the size of the corpus. It
+starts from best-fit decreasing. Bin completion then looks for a better plan: it
+branches over the undominated fillings of the space beside the largest piece left,
+fullest first. The best plan found so far bounds the space that a better one may
+waste. Spark then numbers the pieces of each length and looks up their places.
 """
 
 from __future__ import annotations
@@ -24,8 +24,9 @@ from aerotag.llm.tables import saved, whole_text
 
 CAPACITY = 1024
 END_OF_TEXT = 2
-# Fillings tried in the search for a plan better than the first; the bound on waste usually ends it at once.
-SEARCH_STEPS = 400
+# Fillings tried in the search for a plan better than best fit. A search that ends before has found the
+# fewest sequences; one cut off here is above them by no more than its distance from total length / capacity.
+SEARCH_STEPS = 20_000
 # Pieces of one length numbered together.
 NUMBERED_TOGETHER = 50_000
 
@@ -59,13 +60,58 @@ def token_pieces(docs: DataFrame, tokenizer_json: str, capacity: int = CAPACITY,
     return texts.mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")
 
 
-def fillings(counts: np.ndarray, space: int, waste: int) -> Iterator[list[int]]:
-    """Undominated ways to fill ``space`` with pieces in stock, fullest first, leaving at most ``waste``.
-
-    For each sum that the stock can make, the filling with the largest pieces; it
-    leaves the small ones, which fit anywhere, for later.
+def best_fit(counts: np.ndarray, capacity: int) -> Plan:
+    """The plan of best-fit decreasing: each piece, largest first, goes where it leaves the least space."""
+    rooms: dict[int, Plan] = {capacity: [([], int(counts.sum()))]}
+    for size in np.flatnonzero(counts)[::-1].tolist():
+        left = int(counts[size])
+        while left:
+            room = min(r for r in rooms if r >= size and rooms[r])
+            sizes, times = rooms[room].pop()
+            each = min(room // size, left)
+            filled = min(times, left // each)
+            if times > filled:
+                rooms[room].append((sizes, times - filled))
+            rooms.setdefault(room - each * size, []).append((sizes + [size] * each, filled))
+            left -= each * filled
+    return [(sizes, times) for plan in rooms.values() for sizes, times in plan if sizes]
+
+
+def _spread(bits: int, width: int) -> int:
+    """``bits`` and the same moved up by 1 to ``width`` - 1."""
+    done = 1
+    while done < width:
+        step = min(done, width - done)
+        bits |= bits << step
+        done += step
+    return bits
+
+
+def _dominated(chosen: list[int], stock: int, counts: np.ndarray, space: int) -> bool:
+    """Whether a piece still in stock could replace smaller ones of ``chosen``, or join them, within ``space``.
+
+    Bit n of ``stock``: there are pieces of length n.
+    """
+    one, more = 0, 0  # bit n: one piece, or several, of those chosen add up to n
+    for size in chosen:
+        more |= (more | one) << size
+        one |= 1 << size
+        if chosen.count(size) == counts[size]:
+            stock &= ~(1 << size)
+    spare = space - sum(chosen)
+    # One longer piece may take the place of a piece or of none, and one at least as long that of several.
+    reach = more | _spread((more | one | 1) << 1, spare) if spare else more
+    return bool(reach & stock)
+
+
+def fillings(counts: np.ndarray, space: int, waste: int) -> Iterator[list[int] | None]:
+    """All undominated ways to fill ``space`` with pieces in stock, fullest first, leaving at most ``waste``.
+
+    Among equally full ones those with the largest pieces come first. None stands
+    for a dominated one, so that the caller can count what was tried.
     """
     sizes = [int(s) for s in np.flatnonzero(counts[: space + 1]) if s]
+    stock = sum(1 << s for s in sizes)
     sums = [1]  # bit n: some of the sizes so far add up to n
     mask = (1 << (space + 1)) - 1
     for size in sizes:
@@ -75,53 +121,70 @@ def fillings(counts: np.ndarray, space: int, waste: int) -> Iterator[list[int]]:
                 break
             reach = more
         sums.append(reach)
+
+    def adding_up(left: int, kinds: int) -> Iterator[list[int]]:
+        if not left:
+            yield []
+        while left and sums[kinds] >> left & 1:
+            kinds -= 1
+            size = sizes[kinds]
+            for times in range(min(int(counts[size]), left // size), 0, -1):
+                if sums[kinds] >> (left - times * size) & 1:
+                    yield from ([size] * times + rest for rest in adding_up(left - times * size, kinds))
+
     for total in range(space, max(-1, space - waste - 1), -1):
         if sums[-1] >> total & 1:
-            chosen, left = [], total
-            for i in range(len(sizes), 0, -1):
-                while not sums[i - 1] >> left & 1 or (left >= sizes[i - 1] and sizes[i - 1] not in chosen and sums[i - 1] >> (left - sizes[i - 1]) & 1):
-                    chosen.append(sizes[i - 1])
-                    left -= sizes[i - 1]
-            yield chosen
+            for chosen in adding_up(total, len(sizes)):
+                yield None if _dominated(chosen, stock, counts, space) else chosen
 
 
 def plan_sequences(counts: np.ndarray, capacity: int) -> Plan:
     """Fillings of ``capacity`` and how often to use each, so that every piece has a place.
 
     ``counts[n]`` is the number of pieces of length n. Depth first: the largest
-    piece left, the fullest filling beside it, as often as the stock allows. A
-    branch ends when its waste rules out fewer sequences than the best plan has.
+    piece left, each undominated filling beside it, used as often as the stock
+    allows and then less often. A branch ends when its waste rules out fewer
+    sequences than the best plan has.
     """
     counts = counts.astype(np.int64)
     total = int((counts * np.arange(len(counts))).sum())
     fewest = -(-total // capacity)
-    best: Plan = []
-    used = np.inf
-    stack: list[tuple[np.ndarray, Plan, int, int]] = [(counts, [], 0, 0)]
-    steps = 0
-    while stack and used > fewest and (steps < SEARCH_STEPS or used == np.inf):
-        left, plan, sequences, wasted = stack.pop()
-        if not left.any():
-            if sequences < used:
-                best, used = plan, sequences
-            continue
-        allowed = capacity if used == np.inf else int((used - 1) * capacity - total - wasted)
-        if allowed < 0:
-            continue
-        steps += used != np.inf
+    best = best_fit(counts, capacity)
+    used = sum(times for _, times in best)
+    spare = lambda wasted: (used - 1) * capacity - total - wasted
+
+    def branches(left: np.ndarray, wasted: int, before: list[int]) -> Iterator[tuple[list[int], int] | None]:
         largest = int(np.flatnonzero(left)[-1])
         rest = left.copy()
         rest[largest] -= 1
-        branches = []
-        for chosen in fillings(rest, capacity - largest, allowed):
+        for chosen in fillings(rest, capacity - largest, min(capacity, spare(wasted))):
+            if chosen is None or [largest, *chosen] == before:  # using it more often was tried already
+                yield None
+                continue
             sizes, each = np.unique([largest, *chosen], return_counts=True)
-            times = int((left[sizes] // each).min())
-            after = left.copy()
-            after[sizes] -= times * each
-            branches.append((after, [*plan, ([largest, *chosen], times)], sequences + times, wasted + times * (capacity - largest - sum(chosen))))
-            if len(branches) == 3:
-                break
-        stack += reversed(branches)
+            for times in range(int((left[sizes] // each).min()), 0, -1):
+                yield [largest, *chosen], times
+
+    plan: Plan = []
+    stack = [(counts, 0, branches(counts, 0, []))] if used > fewest else []
+    for _ in range(SEARCH_STEPS):
+        if not stack or used == fewest:
+            break
+        left, wasted, untried = stack[-1]
+        del plan[len(stack) - 1 :]
+        if (branch := next(untried, ())) == ():
+            stack.pop()
+        elif branch:
+            sizes, times = branch
+            wasted += times * (capacity - sum(sizes))
+            if spare(wasted) < 0:
+                continue
+            plan.append(branch)
+            left = left - times * np.bincount(sizes, minlength=len(left))
+            if left.any():
+                stack.append((left, wasted, branches(left, wasted, sizes)))
+            else:
+                best, used = plan.copy(), sum(times for _, times in plan)
     return best
 
 

@@ -42,6 +42,22 @@ def test_plans_use_the_fewest_sequences():
     assert packing.plan_sequences(np.zeros(11, int), 10) == []
 
 
+def test_plans_of_many_pieces_are_no_worse_than_best_fit():
+    for seed in range(3, 7):
+        pieces = np.sort(np.random.default_rng(seed).integers(200, 700, 300))[::-1]
+        room = []
+        for piece in pieces:
+            fits = [k for k, r in enumerate(room) if r >= piece]
+            at = min(fits, key=room.__getitem__) if fits else len(room)
+            room[at:at + 1] = [(room[at] if fits else 1024) - piece]
+        counts = np.bincount(pieces, minlength=1025)
+        assert sum(times for _, times in packing.best_fit(counts, 1024)) == len(room)
+        plan = packing.plan_sequences(counts, 1024)
+        assert sorted(p for sizes, times in plan for p in sizes * times) == sorted(pieces)
+        assert all(sum(sizes) <= 1024 for sizes, _ in plan)
+        assert sum(times for _, times in plan) <= len(room)
+
+
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR names no tokenizers")
 def test_pieces_fill_sequences_without_gaps(documents, monkeypatch):
     monkeypatch.setattr(packing, "NUMBERED_TOGETHER", 5)
