@@ -2,7 +2,7 @@
 
 Logistic regression on hashed words and word beginnings. While it is fitted,
 identity terms in the labelled texts are swapped for others of their kind, and
-every change of score that a swap would make is penalised. A neutral mention of
+every change of score that a swap would make, by the word or its beginning, is penalised. A neutral mention of
 a group then cannot pass for an insult because insulted groups are mentioned in
 toxic texts. The labelled texts are a bounded sample; scoring covers all texts.
 """
@@ -80,13 +80,13 @@ def fit_weights(texts: Sequence[Sequence[int]], toxic: np.ndarray, identity_term
 
     swaps, times = [], []
     for kind in identity_terms:
-        own = [word_features(t)[0] for t in kind]
+        own = [list(word_features(t)) for t in kind]
         for a in own:
             for b in own:
-                if a != b and total[a] and max(column[a], column[b]) >= 0:
+                if a != b and total[a[0]] and max(column[a + b]) >= 0:
                     swaps.append((column[a], column[b]))
-                    times.append(total[a] / n / (len(own) - 1))
-    swap, times = np.array(swaps, np.int64).reshape(-1, 2), np.array(times)
+                    times.append(total[a[0]] / n / (len(own) - 1))
+    swap, times = np.array(swaps, np.int64).reshape(-1, 2, 2), np.array(times)
 
     y = toxic.astype(float)
     weight = np.where(y == 1, 0.5 / positives, 0.5 / (n - positives))
@@ -96,9 +96,9 @@ def fit_weights(texts: Sequence[Sequence[int]], toxic: np.ndarray, identity_term
         score = bias + np.bincount(row, w[col], minlength=n)
         error = weight * (1 / (1 + np.exp(-np.clip(score, -30, 30))) - y)
         slope = np.bincount(col, error[row], minlength=len(w)) + SHRINK * w
-        change = SWAP_PENALTY * times * (w[swap[:, 0]] - w[swap[:, 1]])
-        np.add.at(slope, swap[:, 0], change)
-        np.add.at(slope, swap[:, 1], -change)
+        change = SWAP_PENALTY * times * (w[swap[:, 0]].sum(1) - w[swap[:, 1]].sum(1))
+        np.add.at(slope, swap[:, 0], change[:, None])
+        np.add.at(slope, swap[:, 1], -change[:, None])
         slope[-1] = 0
         size += slope**2
         w = np.maximum(0, w - RATE * slope / np.sqrt(size))  # no harmless word makes up for an insult

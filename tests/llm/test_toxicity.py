@@ -32,6 +32,28 @@ def test_identity_terms_do_not_count_against_a_text():
     assert of(fair, "idiot") > 3 * of(fair, "gay")
 
 
+def test_neutral_sentences_score_alike_whichever_group_they_name():
+    # Made-up labels that are skewed against one group.
+    r = random.Random(7)
+    texts, toxic = [], []
+    for i in range(600):
+        words = [r.choice(["tree", "house", "walk", "river", "music", "lamp", "bread"]) for _ in range(8)]
+        bad = i % 3 == 0
+        words += ["idiot"] * (bad and i % 2) + ["muslim"] * (r.random() < (0.7 if bad else 0.05)) + ["christian"] * (r.random() < 0.1)
+        texts.append(" ".join(words))
+        toxic.append(bad)
+    features = [[f for w in toxicity.words_of(t) for f in toxicity.word_features(w)] for t in texts]
+
+    def gap(terms):
+        bias, weights = toxicity.fit_weights(features, np.array(toxic), terms)
+        of = toxicity.WordWeights(weights)
+        score = lambda text: 1 / (1 + np.exp(-bias - sum(map(of.__getitem__, toxicity.words_of(text)))))
+        assert score("what an idiot") > 0.5
+        return abs(score("my muslim neighbour plays music") - score("my christian neighbour plays music"))
+
+    assert gap(toxicity.IDENTITY_TERMS) < 0.1 < gap([])
+
+
 def test_one_class_and_odd_texts(documents, spark):
     docs = documents([None, "", "Idiot!", "x " * 5000])
     labels = spark.createDataFrame([(0, 0), (1, None), (99, 1)], "doc_id long, toxic int")
