@@ -2,8 +2,9 @@
 
 Each value is permuted within its own format by a keyed Feistel network, so the
 same value gets the same pseudonym in every document and two values never share
-one. Card and account numbers keep their check-digit remainder, dates stay dates
-of 1900-2099, addresses stay valid addresses. Everything runs as Spark SQL
+one. Numbers are replaced only if they are valid for their kind, and stay valid:
+cards by their check digit, social security numbers by their parts, dates of 1900-2099
+by the calendar. Other long numbers, such as order numbers and timestamps, stay as they are. Everything runs as Spark SQL
 expressions; the key never appears in the output.
 """
 
@@ -15,6 +16,8 @@ from pyspark.sql import functions as F
 ROUNDS = 8
 # Days from 1900-01-01 to 2099-12-31: 17 * 4297.
 FIRST_DAY, DAY_HIGH, DAY_LOW = "1900-01-01", 17, 4297
+# Social security and taxpayer numbers: 001 to 999 without 666, then 01 to 99 and 0001 to 9999.
+AREAS, GROUPS, SERIALS = 998, 99, 9999
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 EMAIL = r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]{1,64}+@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63}){1,8}"
@@ -75,7 +78,19 @@ def check_remainder(number: Column) -> Column:
     return F.aggregate(F.transform(digits, lambda c, i: twice(F.ascii(c) - 48, i)), F.lit(0), lambda s, d: s + d) % 10
 
 
+def _social_security(value: Column, key: str) -> Column:
+    """Another number of the kind 078-05-1120, or null if ``value`` is not a valid one."""
+    area, group, serial = (value.substr(first, length).cast("long") for first, length in ((1, 3), (5, 2), (8, 4)))
+    place = ((area - F.when(area > 666, 2).otherwise(1)) * GROUPS + group - 1) * SERIALS + serial - 1
+    moved = permuted_number(place, AREAS, GROUPS * SERIALS, key)
+    parts = lambda n: F.format_string("%03d-%02d-%04d", *(x.cast("long") for x in (
+        F.floor(n / (GROUPS * SERIALS)) + F.when(n >= 665 * GROUPS * SERIALS, 2).otherwise(1), F.floor(n / SERIALS) % GROUPS + 1, n % SERIALS + 1)))
+    # The array holds the number once, so that it is not worked out again for each part.
+    return F.when((area > 0) & (area != 666) & (group > 0) & (serial > 0), F.transform(F.array(moved), parts)[0])
+
+
 def _pseudonym(value: Column, key: str) -> Column:
+    """The pseudonym of ``value``, or null if it only looks like a personal value."""
     name = F.substring_index(value, "@", 1)
     email = F.concat(permuted_text(name, key), value.substr(F.length(name) + 1, F.length(value)))
 
@@ -88,17 +103,18 @@ def _pseudonym(value: Column, key: str) -> Column:
     moved = F.date_add(F.lit(FIRST_DAY).cast("date"), permuted_number(F.datediff(day, F.lit(FIRST_DAY)), DAY_HIGH, DAY_LOW, key).cast("int"))
     in_format = lambda f: F.date_format(moved, f)
     date = F.when(value.contains("/"), in_format("dd/MM/yyyy")).when(value.contains("."), in_format("dd.MM.yyyy")).otherwise(in_format("yyyy-MM-dd"))
-    date = F.coalesce(date, value)  # no such day, so no date
 
     country = F.regexp_extract(value, r"^\+\d{1,3}[ .-]?", 0)
     phone = F.concat(country, permuted_text(value.substr(F.length(country) + 1, F.length(value)), key))
 
     most = permuted_text(value.substr(F.lit(1), F.length(value) - 1), key)
-    number = F.concat(most, F.pmod(check_remainder(value) - check_remainder(F.concat(most, F.lit("0"))), F.lit(10)).cast("string"))
+    card = F.concat(most, F.pmod(-check_remainder(F.concat(most, F.lit("0"))), F.lit(10)).cast("string"))
+    card = F.when(check_remainder(value) == 0, card)
 
     return (
         F.when(value.contains("@"), email).when(value.startswith("+"), phone).when(value.rlike(r"^[\d.]{7,15}$") & value.rlike(rf"^{_OCTET}(\.{_OCTET}){{3}}$"), address)
-        .when(value.rlike(r"^(\d{4}-\d\d-\d\d|\d\d[./]\d\d[./]\d{4})$"), date).when(value.rlike(r"^[\d -]+$") & (F.length(value) < 24), number).otherwise(permuted_text(value, key, 6))
+        .when(value.rlike(r"^(\d{4}-\d\d-\d\d|\d\d[./]\d\d[./]\d{4})$"), date).when(value.rlike(r"^\d{3}-\d\d-\d{4}$"), _social_security(value, key))
+        .when(value.rlike(r"^[\d -]+$") & (F.length(value) < 24), card).otherwise(permuted_text(value, key, 6))
     )
 
 
@@ -106,16 +122,16 @@ def with_pseudonyms(docs: DataFrame, key: str) -> DataFrame:
     """``docs`` with personal values in ``text`` replaced by pseudonyms of the same format.
 
     Values: e-mail names, international phone numbers, IPv4 addresses, dates,
-    card, account and social security numbers, hexadecimal secrets. All columns
-    stay; ``replaced`` (how many values were found) is added, in place of a column
-    of that name. Null and empty texts stay as they are.
+    card and social security numbers, hexadecimal secrets. All columns stay;
+    ``replaced`` (how many values were replaced) is added, in place of a column of
+    that name. Null and empty texts stay as they are.
     """
     columns = [c for c in docs.columns if c != "replaced"]
     row = docs.select(F.struct(*columns).alias("row"), F.col("text").cast("string").alias("text"))
     found = row.withColumn("found", F.when(F.col("text").rlike("[0-9@]"), F.regexp_extract_all("text", F.lit(ANY), F.lit(0))))
     new = F.transform("found", lambda v: _pseudonym(v, key))
     between = F.split("text", ANY, -1)
-    joined = F.array_join(F.transform(between, lambda gap, i: F.concat(gap, F.coalesce(F.get("new", i), F.lit("")))), "")
+    joined = F.array_join(F.transform(between, lambda gap, i: F.concat(gap, F.coalesce(F.get("new", i), F.get("found", i), F.lit("")))), "")
     done = found.withColumn("new", F.when(F.size("found") > 0, new))
-    done = done.select("row", F.when(F.col("new").isNotNull(), joined).otherwise(F.col("text")).alias("text"), F.coalesce(F.when(F.col("found").isNotNull(), F.size("found")), F.lit(0)).alias("replaced"))
+    done = done.select("row", F.when(F.col("new").isNotNull(), joined).otherwise(F.col("text")).alias("text"), F.coalesce(F.size(F.array_compact("new")), F.lit(0)).alias("replaced"))
     return done.select(*(F.col("text") if c == "text" else F.col(f"row.`{c}`").alias(c) for c in columns), "replaced")
