@@ -11,12 +11,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerotag.llm import byte_pairs, near_duplicates, packing, passages, pseudonyms, repeats, term_fingerprints, toxicity, url_verdicts, vector_search
+from aerotag.llm import (
+    byte_pairs, mixing, near_duplicates, packing, passages, pseudonyms, ranked_search, repeats, term_fingerprints, toxicity, url_verdicts,
+    vector_search, whitening,
+)
 from aerotag.llm.tables import whole_text
 
 TOKENIZER = "byte_bpe_50k.json"
 # Setting with the secret key of the pseudonyms; without it, a key that everybody can read here is used.
 KEY_SETTING, OPEN_KEY = "spark.aerotag.pseudonymKey", "not a secret"
+# Weights of the sources in a mix, in turn by name.
+SOURCE_WEIGHTS = (5, 2, 1)
 
 
 def tokenizer_json(folder: str | None = None) -> str:
@@ -99,3 +104,24 @@ def near_duplicate_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def pseudonymised_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with personal numbers and dates replaced by pseudonyms."""
     return pseudonyms.with_pseudonyms(table(spark, tables_dir, "documents"), spark.conf.get(KEY_SETTING, OPEN_KEY))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding along the 32 strongest principal components, in standard deviations."""
+    return whitening.whitened(table(spark, tables_dir, "embeddings"))
+
+
+def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of every document a mix takes that draws on all sources by weight.
+
+    Documents labelled as good are likelier to be drawn than others, and those labelled as bad less likely.
+    """
+    labels = table(spark, tables_dir, "labels").groupBy("doc_id").agg(F.max("quality").alias("label"))
+    quality = F.when(F.col("label") == 1, 2.0).when(F.col("label") == 0, 0.5).otherwise(1.0)
+    docs = table(spark, tables_dir, "documents").select("doc_id", "source", mixing.word_count(whole_text()).alias("size"))
+    return mixing.mixed(docs.join(labels, "doc_id", "left").withColumn("quality", quality), SOURCE_WEIGHTS)
+
+
+def ranked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 10 documents that score highest for the words of each benchmark item."""
+    return ranked_search.ranked(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))
