@@ -16,19 +16,22 @@ from collections.abc import Callable, Iterator
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
 from struct import pack
+from sys import getsizeof
 
 import pandas as pd
+import pyarrow as pa
 import regex
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 # A space before white space: only there can a word boundary not be told from the space alone.
 LOOSE_SPACE = regex.compile(r" \s")
-# Stands in the list of symbols for one that its left neighbour has taken in.
-MERGED = 0xFFFFFFFF
-# Encoded strings that a task remembers of late; twice as many are held at most.
-REMEMBERED = 350_000
+# Memory for encoded strings that a task remembers of late: each of two caches fills so many bytes, and keeps
+# as many of older ones. Longer strings than these are encoded anew each time.
+REMEMBERED_BYTES, REMEMBERED_LENGTH = 40_000_000, 64
+# About what an entry takes beside its two strings, and texts whose ids and decoded strings a task holds at once.
+ENTRY_BYTES, TEXTS_TOGETHER = 80, 200
 
 
 def byte_characters() -> dict[str, int]:
@@ -43,13 +46,17 @@ class Remembered(dict):
 
     def __init__(self, function: Callable[[str], bytes]):
         super().__init__()
-        self.function, self.older = function, {}
+        self.function, self.older, self.bytes = function, {}, 0
 
     def __missing__(self, key: str) -> bytes:
-        if len(self) >= REMEMBERED:
+        if len(key) > REMEMBERED_LENGTH:
+            return self.function(key)
+        if self.bytes >= REMEMBERED_BYTES:
             self.older = dict(self)
             self.clear()
-        self[key] = out = self.older.get(key) or self.function(key)
+            self.bytes = 0
+        self[key] = out = self.older.pop(key, None) or self.function(key)
+        self.bytes += getsizeof(key) + getsizeof(out) + ENTRY_BYTES
         return out
 
 
@@ -66,9 +73,15 @@ class BytePairs:
             self.id_of.pop(token.encode(), None)
         self.strings = {i: b for b, i in self.id_of.items()} | {i: t.encode() for t, i in special.items()}
         pairs = [m if isinstance(m, list) else m.split(" ") for m in model["merges"]]
-        self.rank = {self.id_of[to_bytes(a)] << 32 | self.id_of[to_bytes(b)]: rank for rank, (a, b) in enumerate(pairs)}
         self.merged_id = [self.id_of[to_bytes(a + b)] for a, b in pairs]
-        self.first_ids = [self.id_of.get(bytes([b])) for b in range(256)]
+        # The last id stands for a symbol that its left neighbour has taken in; nothing follows it.
+        self.merged = max(self.id_of.values(), default=-1) + 1
+        # For each symbol, the queue entries of merges with what follows: the merge's rank, above 32 bits for a place.
+        self.merges: list[dict[int, int]] = [{} for _ in range(self.merged + 1)]
+        for rank, (a, b) in enumerate(pairs):
+            self.merges[self.id_of[to_bytes(a)]][self.id_of[to_bytes(b)]] = rank << 32
+        self.first_ids = [self.id_of.get(bytes([b]), self.merged) for b in range(256)]
+        self.first_merges = [[self.merges[a].get(b) for b in self.first_ids] for a in self.first_ids]
         self.special = {t: pack("<I", i) for t, i in special.items()}
         self.at_special = regex.compile("(" + "|".join(map(regex.escape, sorted(special, key=len, reverse=True))) + ")") if special else None
         self.words = Remembered(self.encode_word)
@@ -76,27 +89,26 @@ class BytePairs:
 
     def encode_word(self, word: str) -> bytes:
         """The ids of one word after every merge, lowest rank first and leftmost among equals."""
-        ids, rank, merged_id = list(map(self.first_ids.__getitem__, word.encode())), self.rank, self.merged_id
-        n = len(ids)
-        after, before = list(range(1, n + 1)), list(range(-1, n - 1))
-        queue = [rank[pair] << 32 | i for i in range(n - 1) if (pair := ids[i] << 32 | ids[i + 1]) in rank]
+        raw, merges, first, merged = word.encode(), self.merges, self.first_merges, self.merged
+        ids, n = [self.first_ids[b] for b in raw], len(raw)
+        queue = [merge | i for i, (a, b) in enumerate(zip(raw, raw[1:])) if (merge := first[a][b]) is not None]
         heapify(queue)
+        after, before = list(range(1, n + 1)), list(range(-1, n))
         while queue:
             entry = heappop(queue)
-            left, merge = entry & 0xFFFFFFFF, entry >> 32
+            left = entry & 0xFFFFFFFF
             right = after[left]
-            if right >= n or rank.get(ids[left] << 32 | ids[right]) != merge:
+            if right >= n or merges[ids[left]].get(ids[right]) != entry - left:
                 continue  # stale: one of the two symbols has been merged since
-            new = ids[left] = merged_id[merge]
-            ids[right] = MERGED
+            new = ids[left] = self.merged_id[entry >> 32]
+            ids[right] = merged
             after[left] = following = after[right]
-            if following < n:
-                before[following] = left
-                if (pair := new << 32 | ids[following]) in rank:
-                    heappush(queue, rank[pair] << 32 | left)
-            if (previous := before[left]) >= 0 and (pair := ids[previous] << 32 | new) in rank:
-                heappush(queue, rank[pair] << 32 | previous)
-        return array("I", [i for i in ids if i != MERGED]).tobytes()
+            before[following] = left
+            if following < n and (merge := merges[new].get(ids[following])) is not None:
+                heappush(queue, merge | left)
+            if (previous := before[left]) >= 0 and (merge := merges[ids[previous]].get(new)) is not None:
+                heappush(queue, merge | previous)
+        return array("I", [i for i in ids if i != merged]).tobytes()
 
     def encode_words(self, text: str) -> bytes:
         return b"".join(map(self.words.__getitem__, WORDS.findall(text)))
@@ -154,3 +166,24 @@ def decoded(ids: Column, tokenizer_json: str) -> Column:
             yield texts.map(pairs.decode, na_action="ignore")
 
     return decode(ids)
+
+
+def round_trips(texts: DataFrame, tokenizer_json: str) -> DataFrame:
+    """``texts`` (doc_id, text) with the token ids of each whole text, and the text that they decode to.
+
+    Returns doc_id, ids and decoded, a row for every row: repeated ones stay, an empty
+    table gives an empty one. Both directions run in one pass, a few texts at a time.
+    A null text has neither ids nor a decoded text.
+    """
+
+    def both(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pairs = byte_pairs(tokenizer_json)
+        for batch in batches:
+            for start in range(0, batch.num_rows, TEXTS_TOGETHER):
+                part = batch.slice(start, TEXTS_TOGETHER)
+                ids = [None if t is None else pairs.encode(t) for t in part.column(1).to_pylist()]
+                back = [None if i is None else pairs.decode(i) for i in ids]
+                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(ids, pa.binary()), pa.array(back, pa.string())], ["doc_id", "ids", "decoded"])
+
+    rows = texts.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    return rows.mapInArrow(both, "doc_id long, ids binary, decoded string")

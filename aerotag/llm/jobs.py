@@ -35,11 +35,10 @@ def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Number of tokens of every document, and digests of its ids and of the text they decode to."""
-    vocabulary = tokenizer_json()
-    texts = table(spark, tables_dir, "documents").select("doc_id", byte_pairs.encoded(whole_text(), vocabulary).alias("ids"))
-    return texts.select(
+    texts = table(spark, tables_dir, "documents").select("doc_id", whole_text().alias("text"))
+    return byte_pairs.round_trips(texts, tokenizer_json()).select(
         "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(byte_pairs.decoded(F.col("ids"), vocabulary), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

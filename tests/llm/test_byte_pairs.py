@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from sys import getsizeof
 
 import pytest
 from hypothesis import given, settings
@@ -38,9 +39,23 @@ def test_ids_equal_those_of_the_library(both, text):
 def test_odd_texts(both, documents, monkeypatch):
     for text in ODD:
         same(both, text)
-    monkeypatch.setattr(byte_pairs, "REMEMBERED", 2)
+    monkeypatch.setattr(byte_pairs, "REMEMBERED_BYTES", 300)
+    monkeypatch.setattr(byte_pairs, "TEXTS_TOGETHER", 3)
     same(both, "one two three one four two five one")
     vocabulary = byte_pairs.read_vocabulary(PATH)
     ids = documents([*ODD, None]).select("text", byte_pairs.encoded(F.col("text"), vocabulary).alias("ids"))
-    rows = ids.select("text", byte_pairs.decoded(F.col("ids"), vocabulary).alias("back")).collect()
+    rows = ids.select("text", "ids", byte_pairs.decoded(F.col("ids"), vocabulary).alias("back")).collect()
     assert [r.back for r in rows] == [r.text for r in rows] == [*ODD, None]
+    trips = byte_pairs.round_trips(documents([*ODD, None]), vocabulary).orderBy("doc_id").collect()
+    assert [(t.decoded, t.ids) for t in trips] == [(r.text, r.ids) for r in rows]
+    assert byte_pairs.round_trips(documents([]), vocabulary).count() == 0
+
+
+def test_memory_of_encoded_strings_is_bounded(both, monkeypatch):
+    monkeypatch.setattr(byte_pairs, "REMEMBERED_BYTES", 100_000)
+    ours = byte_pairs.BytePairs(byte_pairs.read_vocabulary(PATH))
+    ours.encode(" ".join(f"{chr(97 + i % 26)}" * (i % 3000) + str(i) for i in range(6000)))
+    for cache in (ours.words, ours.after_space):
+        for held in (cache, cache.older):
+            assert sum(getsizeof(k) + getsizeof(v) for k, v in held.items()) <= 100_500
+            assert max(map(len, held), default=0) <= byte_pairs.REMEMBERED_LENGTH
