@@ -72,8 +72,8 @@ def mixed(docs: DataFrame, weights: Sequence[float], most_times: int = 3, seed:
 
     Sources weigh ``weights`` in turn, by name, null last. Returned are doc_id, size,
     source_size, the source's target and taken: the document's size as often as the mix has
-    it. A source is short of its target, or over it, by less than its documents
-    allow: the last one is the one whose size comes nearest to what is missing.
+    it. Documents stay whole, so a source misses its target by a few words; one of its
+    documents is exchanged to come as near as possible.
 
     A null quality counts as 1, a null size as 0. Documents without words are never
     taken. Repeated rows are documents of their own. An empty table gives no rows, and
@@ -103,14 +103,19 @@ def mixed(docs: DataFrame, weights: Sequence[float], most_times: int = 3, seed:
     placed = placed.join(bounded_broadcast(targets), F.col("source").eqNullSafe(F.col("name"))).drop("name")
     placed = saved(placed.withColumn("upto", F.col("before") + F.col("inside")), "placed-documents")
 
-    # The last document of a source: the one that brings its words nearest to the target, if any does.
+    # What one document more or less can mend: either another one comes in, or the first
+    # that is too long for the target does and one goes for it. The best such change counts.
     in_time = F.col("upto") <= F.col("rest")
-    reached = placed.groupBy("source").agg(F.max(F.when(in_time, F.col("upto"))).alias("reached"))
-    missing = targets.join(reached, F.col("name").eqNullSafe(F.col("source"))).select("name", (F.col("rest") - F.coalesce("reached", F.lit(0))).alias("missing"))
-    off = F.abs(F.col("missing") - F.col("size"))
-    waiting = placed.where(~in_time).join(bounded_broadcast(missing, proof=targets), F.col("source").eqNullSafe(F.col("name")))
-    last = waiting.where(off < F.col("missing")).groupBy("name").agg(F.min(F.struct(off.alias("off"), "slice", "row")).alias("last"))
-    same = F.col("source").eqNullSafe(F.col("name")) & (F.col("slice") == F.col("last.slice")) & (F.col("row") == F.col("last.row"))
-    chosen = placed.join(bounded_broadcast(last, proof=targets), same, "left")
-    taken = F.col("size") * (F.col("times") + (in_time | F.col("last").isNotNull()).cast("long"))
+    first_over = ~in_time & (F.col("upto") - F.col("size") <= F.col("rest"))
+    ends = placed.groupBy("source", "rest").agg(
+        F.coalesce(F.max(F.when(in_time, F.col("upto"))), F.lit(0)).alias("reached"), F.min(F.when(~in_time, F.col("upto"))).alias("passed")
+    )
+    ends = ends.select(F.col("source").alias("name"), (F.col("rest") - F.col("reached")).alias("missing"), (F.col("passed") - F.col("rest")).alias("over"))
+    off = F.abs(F.col("size") - F.when(in_time, F.col("over")).otherwise(F.col("missing")))
+    changes = placed.join(bounded_broadcast(ends, proof=targets), F.col("source").eqNullSafe(F.col("name"))).where(off < F.col("missing"))
+    best = changes.groupBy("name").agg(F.min(F.struct(off.alias("off"), "slice", "row", in_time.alias("goes"))).alias("best"))
+    chosen = placed.join(bounded_broadcast(best, proof=targets), F.col("source").eqNullSafe(F.col("name")), "left")
+    changed = (F.col("slice") == F.col("best.slice")) & (F.col("row") == F.col("best.row")) | F.col("best.goes") & first_over
+    part = in_time != F.coalesce(changed, F.lit(False))
+    taken = F.col("size") * (F.col("times") + part.cast("long"))
     return chosen.select("doc_id", "size", "source_size", "target", taken.cast("long").alias("taken"))
