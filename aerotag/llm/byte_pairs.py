@@ -13,7 +13,7 @@ from __future__ import annotations
 import json
 from array import array
 from collections.abc import Callable, Iterator
-from functools import lru_cache
+from functools import lru_cache, partial
 from heapq import heapify, heappop, heappush
 from struct import pack
 from sys import getsizeof
@@ -93,7 +93,8 @@ class BytePairs:
         ids, n = [self.first_ids[b] for b in raw], len(raw)
         queue = [merge | i for i, (a, b) in enumerate(zip(raw, raw[1:])) if (merge := first[a][b]) is not None]
         heapify(queue)
-        after, before = list(range(1, n + 1)), list(range(-1, n))
+        numbers = list if n < 10_000 else partial(array, "i")  # very long words in a tenth of the memory
+        after, before = numbers(range(1, n + 1)), numbers(range(-1, n))
         while queue:
             entry = heappop(queue)
             left = entry & 0xFFFFFFFF

@@ -7,8 +7,9 @@ and spans to digests where a report needs no more.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerotag.llm import (
@@ -81,16 +82,16 @@ def held_out(doc_id: str = "doc_id"):
     return F.crc32(F.col(doc_id).cast("string").cast("binary")) % 5 == 0
 
 
-def toxicity_of(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``docs`` with a toxicity score, fitted on the labels that are not held out."""
-    score = toxicity.toxicity_score(*toxicity.fitted_weights(docs, labels.where(~held_out())))
-    return docs.withColumn("score", score(F.col("text")))
+def fitted_toxicity(docs: DataFrame, labels: DataFrame) -> Callable[[Column], Column]:
+    """The toxicity score of a text column, fitted on the labels that are not held out."""
+    return toxicity.toxicity_score(*toxicity.fitted_weights(docs.select("doc_id", "text"), labels.where(~held_out())))
 
 
 def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity score of every document; held-out ones test the model."""
-    docs = table(spark, tables_dir, "documents").select("doc_id", "text")
-    scored = toxicity_of(docs, table(spark, tables_dir, "labels"))
+    docs = table(spark, tables_dir, "documents")
+    score = fitted_toxicity(docs, table(spark, tables_dir, "labels"))
+    scored = docs.select("doc_id", score(F.col("text")).alias("score"))
     return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 

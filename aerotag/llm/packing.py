@@ -15,11 +15,12 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import regex
 import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from aerotag.llm.byte_pairs import WORDS, byte_pairs
+from aerotag.llm.byte_pairs import WORDS, BytePairs, byte_pairs
 from aerotag.llm.tables import saved, whole_text
 
 CAPACITY = 1024
@@ -27,12 +28,33 @@ END_OF_TEXT = 2
 # Fillings tried in the search for a plan better than best fit. A search that ends before has found the
 # fewest sequences; one cut off here is above them by no more than its distance from total length / capacity.
 SEARCH_STEPS = 20_000
+# The tokenizer's pattern fails on far longer runs of white space; they are encoded apart.
+LONG_BLANKS = 50_000
+BLANKS = regex.compile(rf"\s{{{LONG_BLANKS},}}")
 # Pieces of one length numbered together.
 NUMBERED_TOGETHER = 50_000
 
 Plan = list[tuple[list[int], int]]
 
 
+def token_ids(text: str, encoding: tiktoken.Encoding, pairs: BytePairs) -> np.ndarray:
+    """The ids of a whole text, special tokens included."""
+    if len(text) < LONG_BLANKS or not BLANKS.search(text):
+        return encoding.encode_to_numpy(text, allowed_special="all")
+    found: list[bytes | np.ndarray] = []
+    for i, part in enumerate(pairs.at_special.split(text) if pairs.at_special else [text]):
+        if i % 2:
+            found.append(pairs.special[part])
+            continue
+        done = 0
+        for run in BLANKS.finditer(part):
+            end = run.end() - (run.end() < len(part))  # the last blank belongs to what follows
+            found += [encoding.encode_to_numpy(part[done : run.start()]), pairs.encode_word(part[run.start() : end])]
+            done = end
+        found.append(encoding.encode_to_numpy(part[done:]))
+    return np.concatenate([np.frombuffer(f, "<u4") if isinstance(f, bytes) else f for f in found])
+
+
 def token_pieces(docs: DataFrame, tokenizer_json: str, capacity: int = CAPACITY, end: int = END_OF_TEXT) -> DataFrame:
     """The token ids of each document and ``end``, cut into pieces of ``capacity`` ids.
 
@@ -49,7 +71,7 @@ def token_pieces(docs: DataFrame, tokenizer_json: str, capacity: int = CAPACITY,
         for batch in batches:
             out: list[tuple] = []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist(), strict=True):
-                ids = np.append(encoding.encode_to_numpy(text, allowed_special="all"), end).astype("<u4")
+                ids = np.append(token_ids(text, encoding, pairs), end).astype("<u4")
                 edges = [0, *range(len(ids) % capacity or capacity, len(ids) + 1, capacity)]
                 out += [(doc_id, i, a, b - a, ids[a:b].tobytes()) for i, (a, b) in enumerate(zip(edges, edges[1:]))]
             columns = list(zip(*out, strict=True)) or [()] * len(schema)
@@ -205,10 +227,11 @@ def _places(plan: Plan) -> pd.DataFrame:
 def packed(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """``pieces`` with sequence_id and offset: their place in sequences of ``capacity`` tokens.
 
-    ``pieces`` has doc_id, piece and length (1 to ``capacity``); other columns stay.
+    ``pieces`` has doc_id, piece and length (1 to ``capacity``); other columns stay, but
+    for earlier ones named sequence_id and offset.
     Places in a sequence have no gaps. An empty table gives an empty one.
     """
-    pieces = saved(pieces, "pieces")
+    pieces = saved(pieces.drop("sequence_id", "offset"), "pieces")
     counts = pieces.groupBy("length").count().toPandas()  # a row for each length: capacity rows at most
     stock = np.zeros(capacity + 1, np.int64)
     stock[counts["length"]] = counts["count"]

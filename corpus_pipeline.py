@@ -12,24 +12,32 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerotag.llm import jobs, near_duplicates, packing, passages, pseudonyms
 from aerotag.llm.tables import saved
 
 
-def _recounted(docs: DataFrame, like: DataFrame) -> DataFrame:
-    """``docs`` with the columns of ``like`` and n_chars as the texts now have them."""
-    if "n_chars" in like.columns:
-        docs = docs.withColumn("n_chars", F.length("text").cast(like.schema["n_chars"].dataType))
-    return docs.select(*like.columns)
+def _rewritten(docs: DataFrame, operator: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``docs`` with the texts that ``operator`` makes of (doc_id, text), and n_chars as they now have it.
+
+    All other columns are carried along as they are, whatever their names.
+    """
+    others = [c for c in docs.columns if c != "text"]
+    texts = operator(docs.select("doc_id", "text", F.struct(*(F.col(f"`{c}`") for c in others)).alias("others")))
+
+    def column(name: str) -> Column:
+        if name == "text":
+            return F.col("text")
+        return (F.length("text").cast(docs.schema[name].dataType) if name == "n_chars" else F.col(f"others.`{name}`")).alias(name)
+
+    return texts.select(*map(column, docs.columns))
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that score less than 0.5 for toxicity."""
-    scored = jobs.toxicity_of(docs, jobs.table(spark, tables_dir, "labels"))
-    return scored.where("score < 0.5").select(*docs.columns)
+    return docs.where(jobs.fitted_toxicity(docs, jobs.table(spark, tables_dir, "labels"))(F.col("text")) < 0.5)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -40,13 +48,13 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents without the passages that an earlier one has."""
-    return _recounted(passages.without_repeated_passages(docs), docs)
+    return _rewritten(docs, passages.without_repeated_passages)
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents with pseudonyms for personal numbers and dates."""
     key = spark.conf.get(jobs.KEY_SETTING, jobs.OPEN_KEY)
-    return _recounted(pseudonyms.with_pseudonyms(docs, key), docs)
+    return _rewritten(docs, lambda texts: pseudonyms.with_pseudonyms(texts, key))
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -78,3 +78,21 @@ def test_pieces_fill_sequences_without_gaps(documents, monkeypatch):
         assert [o for o, _ in places] == [sum(n for _, n in places[:k]) for k in range(len(places))]
         assert sum(n for _, n in places) <= 32
     assert packing.packed(packing.token_pieces(documents([]), vocabulary)).count() == 0
+
+
+@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR names no tokenizers")
+def test_long_runs_of_blanks(documents):
+    vocabulary = read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    blanks = " " * packing.LONG_BLANKS
+    texts = [" " * 3_000_000, f"a{blanks}b {blanks}\n", f"x y{blanks}<|endoftext|>{blanks}<|endoftext|>\n{blanks}\t1", "\n" * 400_000 + "é"]
+    rows = packing.token_pieces(documents(texts), vocabulary).orderBy("doc_id", "piece").collect()
+    for i, text in enumerate(texts):
+        ids = b"".join(r.ids for r in rows if r.doc_id == i)
+        assert ids == byte_pairs(vocabulary).encode(text) + packing.END_OF_TEXT.to_bytes(4, "little")
+
+
+def test_earlier_places_are_replaced(spark):
+    pieces = spark.createDataFrame([(1, 0, 5, "a", "b"), (2, 0, 6, "a", "b")], "doc_id long, piece int, length long, offset string, sequence_id string")
+    got = packing.packed(pieces, 10)
+    assert got.columns == ["doc_id", "piece", "length", "sequence_id", "offset"]
+    assert sorted(tuple(r)[3:] for r in got.collect()) == [(0, 0), (1, 0)]

@@ -57,9 +57,9 @@ def test_neutral_sentences_score_alike_whichever_group_they_name():
 def test_one_class_and_odd_texts(documents, spark):
     docs = documents([None, "", "Idiot!", "x " * 5000])
     labels = spark.createDataFrame([(0, 0), (1, None), (99, 1)], "doc_id long, toxic int")
-    scored = jobs.toxicity_of(docs, labels).collect()
+    scored = docs.select("doc_id", jobs.fitted_toxicity(docs, labels)(F.col("text")).alias("score")).collect()
     assert len(scored) == 4 and all(0 <= r.score < 0.5 for r in scored)
-    assert jobs.toxicity_of(documents([]), labels).count() == 0
+    assert documents([]).select(jobs.fitted_toxicity(documents([]), labels)(F.col("text"))).count() == 0
 
 
 def test_held_out_accuracy(spark):
