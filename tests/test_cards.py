@@ -6,7 +6,7 @@ import pytest
 
 from aerotag.operators import cards
 from aerotag.sources import schemas
-from conftest import plan_text, rows
+from helpers import plan_text, rows
 
 MAJOR = "大白金"
 FALLBACK = "非VIP及其他"

@@ -13,7 +13,7 @@ from aerotag.sources.snapshots import SnapshotStore
 from aerotag.plans import daily
 from aerotag.sources import schemas
 from aerotag.sources.tables import TableFolder
-from conftest import rows, tables_dir
+from helpers import rows, tables_dir
 
 T = dt.datetime
 
@@ -138,7 +138,7 @@ def test_command_line_single_job(spark, scratch):
 
 def test_daily_run_matches_the_composed_sql(spark, scratch):
     from aerotag.plans import jobs, profile_builds
-    from conftest import assert_same_rows
+    from helpers import assert_same_rows
 
     folder = tables_dir("odd")
     tables = TableFolder(spark, folder)
@@ -156,7 +156,7 @@ def test_daily_run_matches_the_composed_sql(spark, scratch):
 def test_user_merge_matches_its_sql_where_profiles_merge(spark):
     from aerotag.operators import merge
     from aerotag.plans import jobs
-    from conftest import assert_same_rows
+    from helpers import assert_same_rows
 
     # At sf0.1 two users bound the same card and both hold a profile.
     folder = tables_dir("sf0.1")

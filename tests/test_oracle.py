@@ -11,7 +11,7 @@ from aerotag.plans import daily, jobs, profile_builds
 from aerotag.sources import schemas
 from aerotag.sources.snapshots import landed_table_sql
 from aerotag.streaming import word_stream
-from conftest import assert_same_rows, tables_dir
+from helpers import assert_same_rows, tables_dir
 
 DAY = jobs.RUN_DATE
 RECENT = dict(first_day=(DAY - dt.timedelta(days=180)).isoformat(), updated_at=jobs.RUN_STAMP)
@@ -87,7 +87,7 @@ PYTHON_NODES = ("PythonUDF", "BatchEvalPython", "ArrowEvalPython", "FlatMapGroup
 
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_job_plans_stay_in_the_jvm(spark, name):
-    from conftest import plan_text
+    from helpers import plan_text
 
     job, _ = CASES[name]
     plan = plan_text(job(spark, tables_dir("sf0.001")))

@@ -13,7 +13,7 @@ import pytest
 from aerotag.operators import cards, spend, upsert, usage, words
 from aerotag.plans import jobs
 from aerotag.sources.tables import TableFolder
-from conftest import plan_text, tables_dir
+from helpers import plan_text, tables_dir
 
 
 def _shuffles(plan: str) -> int:

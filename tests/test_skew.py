@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 
 from aerotag.operators import cards, usage
 from aerotag.sources import schemas
-from conftest import rows
+from helpers import rows
 
 HOT_CODE = "8908102000000001"
 

@@ -8,7 +8,7 @@ from aerotag.operators import counter, spend
 from aerotag.plans.profile_builds import build_snapshot
 from aerotag.sources import schemas
 from aerotag.sources.snapshots import SnapshotStore
-from conftest import rows
+from helpers import rows
 
 T = dt.datetime
 

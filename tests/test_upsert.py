@@ -7,7 +7,7 @@ from aerotag.plans import jobs
 from aerotag.sources import schemas
 from aerotag.sources.snapshots import SnapshotStore
 from aerotag.sources.tables import TableFolder
-from conftest import rows, tables_dir
+from helpers import rows, tables_dir
 
 
 def _patches(spark, data):

@@ -8,7 +8,7 @@ import glob
 from aerotag.operators import counter, usage
 from aerotag.sources import schemas
 from aerotag.sources.order_days import read_by_day, write_by_day
-from conftest import plan_text, rows
+from helpers import plan_text, rows
 
 AS_OF = dt.date(2024, 1, 25)
 T = dt.datetime

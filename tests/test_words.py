@@ -12,7 +12,7 @@ from aerotag.functions.tokens import split_tokens
 from aerotag.operators import words
 from aerotag.sources import schemas
 from aerotag.streaming import word_stream
-from conftest import rows, tables_dir
+from helpers import rows, tables_dir
 
 
 @pytest.mark.parametrize(
