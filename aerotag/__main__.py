@@ -14,7 +14,8 @@ folder ``DIR``.
 ``python -m aerotag stream-words --source DIR --sink DIR --checkpoint DIR
 [--totals]`` runs the per-second (or running-total) word count over text-line
 files arriving under ``--source`` until it is stopped; ``--once`` processes
-what is there and stops.
+what is there and stops. With ``--host H --port P --log DIR`` in place of ``--source``
+it counts the lines a socket sends, second by second, and keeps them in ``--log``.
 
 ``python -m aerotag compact-words --sink DIR [--totals]`` folds the completed
 micro-batch buckets of a word-count sink into one table.
@@ -40,7 +41,7 @@ from aerotag.sources import schemas
 from aerotag.sources.order_days import write_by_day
 from aerotag.sources.snapshots import SnapshotStore
 from aerotag.sources.tables import TableFolder
-from aerotag.streaming import word_stream
+from aerotag.streaming import socket_source, word_stream
 
 
 def catalogue_jobs() -> dict:
@@ -79,7 +80,11 @@ def main(argv: list[str] | None = None) -> int:
     one.add_argument("--tables", required=True, help="folder with one <table>.parquet per source table")
     one.add_argument("--out", required=True, help="new folder for the result")
     stream = sub.add_parser("stream-words", help="run a streaming word count until stopped")
-    stream.add_argument("--source", required=True, help="folder where Parquet text-line files arrive")
+    feed = stream.add_mutually_exclusive_group(required=True)
+    feed.add_argument("--source", help="folder where Parquet text-line files arrive")
+    feed.add_argument("--host", help="host that sends lines")
+    stream.add_argument("--port", type=int, default=9999, help="its port")
+    stream.add_argument("--log", help="shared folder for the lines received from --host")
     stream.add_argument("--sink", required=True, help="folder of the counts")
     stream.add_argument("--checkpoint", required=True, help="shared folder of the stream's checkpoint")
     stream.add_argument("--totals", action="store_true", help="running totals instead of per-second counts")
@@ -105,8 +110,12 @@ def main(argv: list[str] | None = None) -> int:
 
     if args.command == "stream-words":
         spark = SparkSession.builder.appName("aerotag-stream-words").getOrCreate()
-        lines = word_stream.read_line_stream(spark, args.source)
-        start = word_stream.start_running_totals if args.totals else word_stream.start_per_second_counts
+        if args.host:
+            lines = socket_source.read_socket_stream(spark, args.log or f"{args.sink}-received", args.host, args.port)
+        else:
+            lines = word_stream.read_line_stream(spark, args.source)
+        per_batch = word_stream.start_batch_counts if args.host else word_stream.start_per_second_counts
+        start = word_stream.start_running_totals if args.totals else per_batch
         query = start(lines, args.sink, args.checkpoint, trigger=None if args.once else "1 second")
         query.awaitTermination()
         return 0

@@ -30,7 +30,7 @@ from aerotag.sources.order_days import write_by_day
 from aerotag.sources.ranges import ParquetSource
 from aerotag.sources.snapshots import Attempts, SnapshotStore, land_snapshot
 from aerotag.sources.tables import TableFolder, file_versions
-from aerotag.streaming import word_stream
+from aerotag.streaming import socket_source, word_stream
 
 # Pinned run date of the catalogue and the update stamp written into profiles.
 RUN_DATE = dt.date(2025, 3, 20)
@@ -38,6 +38,8 @@ RUN_STAMP = "2025-03-20T06:00:00.000+08:00"
 # Run dates replayed by the counter backfill (a missed week ending on RUN_DATE).
 BACKFILL_START = dt.date(2025, 3, 14)
 BACKFILL_END = RUN_DATE
+# Tables that the daily run reads.
+DAILY_TABLES = ("tblagentinfo", "tbldragoncard", "tb_bindrecord", "tb_order", "tb_order_cip", "dmp_user", "cip_user", "dmp_user_patch")
 # Database reads of the snapshots: configured upper id bound and number of
 # parallel id ranges (the bounds only split the read; no row is filtered).
 BINDING_ID_BOUND, BINDING_READ_RANGES = 13_722_414, 200
@@ -381,7 +383,7 @@ def cip_profile_build(spark: SparkSession, tables_dir: str) -> DataFrame:
 def daily_profile_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the daily job for RUN_DATE (resuming if it ran before) and return the user store."""
     t = _by_day(spark, tables_dir)
-    root = work_dir(spark, tables_dir, "daily_profile_run", *schemas.TABLES)
+    root = work_dir(spark, tables_dir, "daily_profile_run", *DAILY_TABLES)
     report = daily.daily_profile_run(t, root, RUN_DATE, RUN_STAMP)
     return daily.user_store(t, root).read(report.as_of)
 
@@ -440,3 +442,16 @@ def stream_word_count_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     query = word_stream.start_running_totals(lines, f"{root}/sink", f"{root}/checkpoint", trigger=None)
     query.awaitTermination()
     return word_stream.read_running_totals(spark, f"{root}/sink")
+
+
+def stream_word_count_socket(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream recorded socket lines through the word count of each arrival second, to the end of the record."""
+    root = work_dir(spark, tables_dir, "stream_word_count_socket", "socket_lines")
+    record = Attempts(spark, f"{root}/record")
+    log = record.latest()
+    if log is None:
+        log = record.new()
+        socket_source.record_batches(_t(spark, tables_dir).read("socket_lines"), log)
+    query = word_stream.start_batch_counts(socket_source.read_socket_stream(spark, log), f"{root}/sink", f"{root}/checkpoint", trigger=None)
+    query.awaitTermination()
+    return word_stream.read_batch_counts(spark, f"{root}/sink")

@@ -57,6 +57,12 @@ ORDER_DETAILS = _struct(
 # Lines of text files, also read as a stream.
 TEXT_LINES = _struct(("line_id", _L), ("source", _S), ("received_at", _TS), ("value", _S))
 
+# Lines received from a socket, numbered by the second they arrived in.
+SOCKET_LINES = _struct(("line_id", _L), ("batch_id", _L), ("value", _S))
+
+# A note that two user ids belong to the same person.
+USER_LINKS = _struct(("id", _L), ("user_id", _L), ("same_user_id", _L), ("createtime", _TS))
+
 # User profile document store, one document per id ("<user id>*").
 USER_PROFILE = _struct(
     ("id", _S),
@@ -92,6 +98,8 @@ TABLES: dict[str, T.StructType] = {
     "tb_order": ORDERS,
     "tb_order_cip": ORDER_DETAILS,
     "text_lines": TEXT_LINES,
+    "socket_lines": SOCKET_LINES,
+    "tb_user_link": USER_LINKS,
     "dmp_user": USER_PROFILE,
     "cip_user": SERVICE_PROFILE,
     "dmp_user_patch": USER_PROFILE_PATCH,

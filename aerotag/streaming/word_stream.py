@@ -18,6 +18,10 @@ keeps per-word totals in the checkpointed state store; in update mode each
 micro-batch emits only the words it changed, written to the sink the same way.
 ``read_running_totals`` takes, per word, the total from the latest micro-batch.
 
+Per-batch counts (``start_batch_counts``): lines from a socket
+(``aerotag.streaming.socket_source``) carry the number of the second they arrived in,
+and words are counted within it. Written and read as above.
+
 Sink layout: micro-batches are grouped in buckets of ``BATCHES_PER_BUCKET``
 (``<sink>/bucket=<b>/batch_id=<n>/attempt=<id>``). A long-running stream with a
 one-second trigger writes 86,400 micro-batches a day, so ``compact_*`` folds
@@ -60,6 +64,11 @@ PER_SECOND_SCHEMA = T.StructType(
     + _SINK_KEYS
 )
 
+PER_BATCH_SCHEMA = T.StructType(
+    [T.StructField("arrival", T.LongType(), True), T.StructField("word", T.StringType(), True), T.StructField("count", T.LongType(), True)]
+    + _SINK_KEYS
+)
+
 TOTALS_SCHEMA = T.StructType(
     [T.StructField("word", T.StringType(), True), T.StructField("count", T.LongType(), True)] + _SINK_KEYS
 )
@@ -84,20 +93,6 @@ def read_line_stream(spark: SparkSession, path: str, max_files_per_trigger: int
     return reader.parquet(path)
 
 
-def read_socket_lines(spark: SparkSession, host: str, port: int) -> DataFrame:
-    """Stream text lines from a TCP socket, stamped with their arrival time.
-
-    The socket source keeps no offsets, so it cannot be replayed after a
-    restart; use it for interactive feeds, and a file source where lines must
-    be counted exactly once.
-    """
-    lines = spark.readStream.format("socket").option("host", host).option("port", str(port)).load()
-    return lines.select(
-        F.current_timestamp().cast("timestamp_ntz").alias("received_at"),
-        F.col("value"),
-    )
-
-
 def per_second_counts(lines: DataFrame) -> DataFrame:
     """Counts of each token per whole arrival second (batch or streaming lines)."""
     return (
@@ -207,9 +202,10 @@ def start_per_second_counts(
 
 def start_console_counts(lines: DataFrame, rows: int = 10, trigger: str | None = "1 second") -> StreamingQuery:
     """Print the first ``rows`` counts of every micro-batch, as an interactive feed."""
+    counts = per_batch_counts if "batch_id" in lines.columns else per_second_counts
 
     def show(batch: DataFrame, batch_id: int) -> None:
-        per_second_counts(batch).show(rows, truncate=False)
+        counts(batch).show(rows, truncate=False)
 
     return _trigger(lines.writeStream.foreachBatch(show), trigger).start()
 
@@ -231,6 +227,36 @@ def compact_per_second_counts(spark: SparkSession, sink: str) -> str | None:
     return _compact(spark, sink, PER_SECOND_SCHEMA, _PER_SECOND_COLUMNS, _fold_per_second)
 
 
+def per_batch_counts(lines: DataFrame) -> DataFrame:
+    """Counts of each token among the lines of one arrival batch (batch or streaming lines)."""
+    return lines.select(F.col("batch_id").alias("arrival"), F.explode(split_tokens("value")).alias("word")).groupBy("arrival", "word").agg(
+        F.count(F.lit(1)).alias("count")
+    )
+
+
+def start_batch_counts(lines: DataFrame, sink: str, checkpoint: str, trigger: str | None = "1 second") -> StreamingQuery:
+    """Start the word count of lines from a socket; it runs until stopped, or to the end of the log with ``trigger=None``."""
+    writer = lines.writeStream.foreachBatch(_sink_writer(sink, per_batch_counts)).option("checkpointLocation", checkpoint)
+    return _trigger(writer, trigger).start()
+
+
+_PER_BATCH_COLUMNS = ["arrival", "word", "count"]
+
+
+def _fold_per_batch(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("arrival", "word").agg(F.sum("count").cast("bigint").alias("count"))
+
+
+def read_batch_counts(spark: SparkSession, sink: str) -> DataFrame:
+    """The counts of socket lines written so far: batch_id, word, count."""
+    return _combined(spark, sink, PER_BATCH_SCHEMA, _PER_BATCH_COLUMNS, _fold_per_batch).withColumnRenamed("arrival", "batch_id")
+
+
+def compact_batch_counts(spark: SparkSession, sink: str) -> str | None:
+    """Fold the completed buckets of a per-batch sink into one table; returns its path."""
+    return _compact(spark, sink, PER_BATCH_SCHEMA, _PER_BATCH_COLUMNS, _fold_per_batch)
+
+
 def running_totals(lines: DataFrame) -> DataFrame:
     """Per-word totals over every line read so far (a stateful streaming aggregation)."""
     return lines.select(F.explode(split_tokens("value")).alias("word")).groupBy("word").agg(
@@ -292,3 +318,14 @@ FROM (
 ) t
 GROUP BY 1, 2
 """
+
+# The counts of socket lines as DuckDB SQL.
+SOCKET_WORD_COUNT_SQL = """
+SELECT batch_id, token AS word, count(*) AS count
+FROM (
+  SELECT batch_id, unnest(CASE WHEN value = '' THEN [''] WHEN rtrim(value, ' ') = '' THEN []::VARCHAR[]
+                               ELSE string_split(rtrim(value, ' '), ' ') END) AS token
+  FROM socket_lines
+) t
+GROUP BY 1, 2
+"""
