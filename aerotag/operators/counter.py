@@ -58,23 +58,15 @@ def range_usage_delta(orders: DataFrame, start: dates.DateLike, end: dates.DateL
 
 
 def apply_counter(stored: DataFrame, delta: DataFrame) -> DataFrame:
-    """Add ``delta`` (unique per id) to the stored counters; unmatched deltas become documents."""
-    s = stored.select("id", *[F.col(f).alias(f"__s_{f}") for f in SERVICE_FIELDS])
-    d = delta.select("id", F.col("userId").alias("__d_userId"), F.col("limousineUsageNum").alias("__d_n"))
-    joined = s.join(d, "id", "full_outer")
-    cols = []
-    for f in SERVICE_FIELDS:
-        if f == "userId":
-            cols.append(F.coalesce(F.col("__s_userId"), F.col("__d_userId")).alias(f))
-        elif f == "limousineUsageNum":
-            cols.append(
-                F.when(F.col("__d_n").isNull(), F.col("__s_limousineUsageNum"))
-                .otherwise(F.coalesce(F.col("__s_limousineUsageNum"), F.lit(0)) + F.col("__d_n"))
-                .alias(f)
-            )
-        else:
-            cols.append(F.col(f"__s_{f}").alias(f))
-    return joined.select("id", *cols)
+    """Add ``delta`` (unique per id) to the stored counters; unmatched deltas become documents.
+
+    Documents of a product (``restaurantCode``) hold no counter and are left alone.
+    """
+    added = delta.select("id", F.col("userId").alias("added_user"), F.col("limousineUsageNum").alias("added"))
+    same = (stored["id"] == added["id"]) & stored["restaurantCode"].isNull()
+    number = F.when(F.col("added").isNull(), F.col("limousineUsageNum")).otherwise(F.coalesce("limousineUsageNum", F.lit(0)) + F.col("added"))
+    changed = {"id": F.coalesce(stored["id"], added["id"]), "userId": F.coalesce("userId", "added_user"), "limousineUsageNum": number}
+    return stored.join(added, same, "full_outer").select(*(changed.get(f, F.col(f)).alias(f) for f in ("id", *SERVICE_FIELDS)))
 
 
 def usage_counter(stored: DataFrame, orders: DataFrame, as_of: dates.DateLike) -> DataFrame:
@@ -110,5 +102,5 @@ SELECT coalesce(s.id, d.id) AS id, coalesce(s.userId, d.userId) AS userId, s.res
        CASE WHEN d.id IS NULL THEN s.limousineUsageNum
             ELSE coalesce(s.limousineUsageNum, 0) + d.limousineUsageNum END AS limousineUsageNum,
        s.cardType
-FROM cip_user s FULL OUTER JOIN d ON s.id = d.id
+FROM cip_user s FULL OUTER JOIN d ON s.id = d.id AND s.restaurantCode IS NULL
 """

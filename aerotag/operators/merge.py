@@ -50,6 +50,17 @@ def identity_clusters(bindings: DataFrame, cards: DataFrame, work_dir: str) -> D
     return person.join(latest, "component").select("user_id", "primary_user_id")
 
 
+def linked_users(links: DataFrame) -> DataFrame:
+    """user_id -> person_id for every id in ``links`` (user_id, same_user_id): the least id that links lead to.
+
+    Links with a null id say nothing. An id linked to itself alone is a person of its own.
+    """
+    links = links.where(F.col("user_id").isNotNull() & F.col("same_user_id").isNotNull()).select("user_id", "same_user_id")
+    people = connected_components(links, "user_id", "same_user_id").withColumnRenamed("id", "user_id")
+    known = links.select(F.explode(F.array("user_id", "same_user_id")).alias("user_id")).distinct()
+    return known.join(people, "user_id", "left").select("user_id", F.coalesce("component", "user_id").alias("person_id"))
+
+
 def merge_user_profiles(profiles: DataFrame, identities: DataFrame) -> DataFrame:
     """One user profile per person, keyed by the person's primary id.
 
@@ -186,3 +197,12 @@ UNION ALL
 SELECT id, longTengId, limousineUsage, restaurantUsage, parkingUsage, vvipUsage, cipUsage, cardType, updateTime, 1
 FROM parsed WHERE user_id IS NULL
 """
+
+# The persons behind linked ids as DuckDB SQL.
+LINKED_USERS_SQL = """
+WITH RECURSIVE e AS (
+  SELECT user_id AS a, same_user_id AS b FROM tb_user_link WHERE user_id IS NOT NULL AND same_user_id IS NOT NULL
+  UNION SELECT same_user_id, user_id FROM tb_user_link WHERE user_id IS NOT NULL AND same_user_id IS NOT NULL
+), r(a, b) AS (SELECT a, a FROM e UNION SELECT r.a, e.b FROM r JOIN e ON r.b = e.a)
+SELECT a AS user_id, min(b) AS person_id FROM r GROUP BY a
+"""

@@ -39,15 +39,23 @@ def collapse_patches(patches: DataFrame, key: str = "id", seq: str = "patch_seq"
     return patches.groupBy(key).agg(*[latest_non_null(f, seq) for f in fields])
 
 
-def merge_patch(stored: DataFrame, patch: DataFrame, key: str | Sequence[str], fields: Sequence[str]) -> DataFrame:
+def merge_patch(
+    stored: DataFrame, patch: DataFrame, key: str | Sequence[str], fields: Sequence[str], unless: str | None = None
+) -> DataFrame:
     """Full outer merge of ``patch`` (unique per key) into ``stored``: patch wins where non-null.
 
+    Stored rows that have a value in the field ``unless`` match no patch and stay as they are.
     Output columns are the key column(s) followed by ``fields``.
     """
     keys_ = [key] if isinstance(key, str) else list(key)
     s = stored.select(*keys_, *[F.col(f).alias(f"__s_{f}") for f in fields])
     p = patch.select(*keys_, *[F.col(f).alias(f"__p_{f}") for f in fields if f in patch.columns])
-    joined = s.join(p, keys_, "full_outer")
+    if unless is None:
+        joined = s.join(p, keys_, "full_outer")
+    else:
+        p = p.withColumnsRenamed({k: f"__p_{k}" for k in keys_})
+        same = [F.col(k) == F.col(f"__p_{k}") for k in keys_] + [F.col(f"__s_{unless}").isNull()]
+        joined = s.join(p, same, "full_outer").withColumns({k: F.coalesce(k, f"__p_{k}") for k in keys_})
     out = []
     for f in fields:
         if f in patch.columns:

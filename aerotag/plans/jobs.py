@@ -22,7 +22,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 
 from aerotag import __version__
-from aerotag.operators import cards, counter, merge, quarantine, spend, upsert, usage, words
+from aerotag.operators import cards, counter, lapsed, merge, quarantine, recommend, spend, trend, upsert, usage, words
 from aerotag.plans import daily, profile_builds
 from aerotag.session import shared_work_dir
 from aerotag.sources import schemas
@@ -277,6 +277,17 @@ def usage_tiers_fill_never(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _upserted(spark, tables_dir, "usage_tiers_fill_never", tag)
 
 
+def lapsed_usage_tiers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Corrections of stored usage tags whose users no longer use the product, upserted into the store."""
+    tag = lapsed.lapsed_usage_tiers(_t(spark, tables_dir).user_profiles(), _by_day(spark, tables_dir).orders(), RUN_DATE, RUN_STAMP)
+    return _upserted(spark, tables_dir, "lapsed_usage_tiers", tag)
+
+
+def usage_tier_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number of users with high or normal use of each product at every month's end."""
+    return trend.usage_tier_trend(_t(spark, tables_dir).orders(), RUN_DATE)
+
+
 def order_age_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Age of every dated order in calendar days on the run date."""
     return usage.order_age_days(_t(spark, tables_dir).orders(), RUN_DATE)
@@ -303,6 +314,13 @@ def average_order_amount(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _upserted(spark, tables_dir, "average_order_amount", tag, profile_builds.upsert_average_spend)
 
 
+def product_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten lounges and restaurants for each user that buyers of the same products also bought."""
+    t, folder = _t(spark, tables_dir), work_dir(spark, tables_dir, "product_recommendations")
+    baskets = Attempts(spark, f"{folder}/baskets").write_parquet(recommend.user_baskets(t.order_details(), t.orders()))
+    return recommend.product_recommendations(spark.read.parquet(baskets))
+
+
 # Limousine counter ----------------------------------------------------------
 
 
@@ -400,6 +418,11 @@ def user_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     return merge.merge_user_profiles(t.user_profiles(), identities)
 
 
+def linked_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The person behind every user id that is linked to another."""
+    return merge.linked_users(_t(spark, tables_dir).read("tb_user_link"))
+
+
 # Word counts ----------------------------------------------------------------
 
 

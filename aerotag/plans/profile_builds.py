@@ -4,8 +4,10 @@ User profiles (``dmp_user``) receive the card tiers and then the usage tiers as
 patches: each field takes the latest non-null value, else keeps the stored one.
 
 Service documents (``cip_user``) receive, in order, the older card tier lists
-(matched by id), the per-product average spend (matched by user and product, so
-colliding ids stay separate documents) and the daily limousine counter (by id).
+(matched by id), the per-product average spend (matched by user and product) and
+the daily limousine counter (by id). Documents of a product take part in the second
+step alone: user 1's spend on product 11 has the id of user 111's tier list, and the
+two stay apart.
 
 Each transform returns the new store as a DataFrame; ``build_snapshot`` writes it
 as the snapshot of the run date, built from the snapshot before it.
@@ -71,9 +73,9 @@ def dmp_user_profile_build(
 
 
 def upsert_card_tier_lists(stored: DataFrame, tier_lists: DataFrame) -> DataFrame:
-    """Upsert tier lists into service documents by id: userId and cardType set, or inserted."""
+    """Upsert tier lists into service documents without a product, by id: userId and cardType set, or inserted."""
     patch = tier_lists.select("id", "userId", "cardType")
-    merged = upsert.merge_patch(stored, patch, "id", counter.SERVICE_FIELDS)
+    merged = upsert.merge_patch(stored, patch, "id", counter.SERVICE_FIELDS, unless="restaurantCode")
     return merged.select(SERVICE_COLUMNS)
 
 
@@ -178,7 +180,7 @@ WITH tl AS ({cards.CARD_TIER_LIST_SQL}),
 s1 AS (
   SELECT coalesce(s.id, tl.id) AS id, coalesce(tl.userId, s.userId) AS userId, s.restaurantCode,
          s.averageOrderAmount, s.limousineUsageNum, coalesce(tl.cardType, s.cardType) AS cardType
-  FROM cip_user s FULL OUTER JOIN tl ON s.id = tl.id
+  FROM cip_user s FULL OUTER JOIN tl ON s.id = tl.id AND s.restaurantCode IS NULL
 ),
 av AS ({spend.AVERAGE_ORDER_AMOUNT_SQL}),
 s2 AS (
@@ -194,5 +196,5 @@ SELECT coalesce(s2.id, d.id) AS id, coalesce(s2.userId, d.userId) AS userId, s2.
        CASE WHEN d.id IS NULL THEN s2.limousineUsageNum
             ELSE coalesce(s2.limousineUsageNum, 0) + d.limousineUsageNum END AS limousineUsageNum,
        s2.cardType
-FROM s2 FULL OUTER JOIN d ON s2.id = d.id
+FROM s2 FULL OUTER JOIN d ON s2.id = d.id AND s2.restaurantCode IS NULL
 """

@@ -6,7 +6,7 @@ import datetime as dt
 
 import pytest
 
-from aerotag.operators import cards, counter, merge, quarantine, spend, upsert, usage, words
+from aerotag.operators import cards, counter, lapsed, merge, quarantine, recommend, spend, trend, upsert, usage, words
 from aerotag.plans import daily, jobs, profile_builds
 from aerotag.sources import schemas
 from aerotag.sources.snapshots import landed_table_sql
@@ -70,6 +70,10 @@ CASES = {
     "usage_tiers": (jobs.usage_tiers, usage.USAGE_TIERS_SQL.format(**RECENT)),
     "usage_tiers_fill_never": (jobs.usage_tiers_fill_never, usage.USAGE_TIERS_FILL_NEVER_SQL.format(**RECENT)),
     "daily_limousine_orders": (jobs.daily_limousine_orders, counter.DAILY_LIMOUSINE_ORDERS_SQL.format(**DAILY)),
+    "lapsed_usage_tiers": (jobs.lapsed_usage_tiers, lapsed.LAPSED_USAGE_TIERS_SQL.format(**RECENT)),
+    "usage_tier_trend": (jobs.usage_tier_trend, trend.USAGE_TIER_TREND_SQL.format(as_of=DAY.isoformat(), days=180)),
+    "product_recommendations": (jobs.product_recommendations, recommend.PRODUCT_RECOMMENDATIONS_SQL.format(k=10)),
+    "linked_users": (jobs.linked_users, merge.LINKED_USERS_SQL),
     "daily_usage_delta": (jobs.daily_usage_delta, counter.DAILY_USAGE_DELTA_SQL.format(**DAILY)),
 }
 
