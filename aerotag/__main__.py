@@ -5,7 +5,11 @@ scheduled daily job (quarantine tables, user profile store, service store) for
 one run date (default: today, in the session's time zone), resuming after a failed run.
 
 ``python -m aerotag land-orders --tables DIR --out DIR`` lands the order table by
-day; ``daily --orders-by-day DIR`` then reads only the days that a tag needs.
+day; run again, it lands new files alone. ``daily --orders-by-day DIR`` does the same and
+then reads only the days that a tag needs.
+
+``python -m aerotag publish --tables DIR --root DIR --as-of DATE --nodes HOST`` sends the
+documents that a daily run added or changed to the document store.
 
 ``python -m aerotag job NAME --tables DIR --out DIR`` runs one job of the
 catalogue (``aerotag.plans.jobs``) and writes its result as Parquet to a new
@@ -36,9 +40,9 @@ import datetime as dt
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from aerotag.plans import daily, jobs, profile_builds
+from aerotag.plans import daily, jobs, profile_builds, publish
 from aerotag.sources import schemas
-from aerotag.sources.order_days import write_by_day
+from aerotag.sources.order_days import land_by_day, read_by_day
 from aerotag.sources.snapshots import SnapshotStore
 from aerotag.sources.tables import TableFolder
 from aerotag.streaming import socket_source, word_stream
@@ -71,10 +75,16 @@ def main(argv: list[str] | None = None) -> int:
         help="run date, YYYY-MM-DD; default: today, in the session's time zone",
     )
     run.add_argument("--stamp", help="update time written into profiles (ISO-8601); default: now, UTC")
-    run.add_argument("--orders-by-day", help="folder that land-orders wrote; default: the order table in --tables")
+    run.add_argument("--orders-by-day", help="folder of land-orders, brought up to date; default: the order table in --tables")
     land = sub.add_parser("land-orders", help="land the order table by day, for jobs on recent orders")
     land.add_argument("--tables", required=True, help="folder with one <table>.parquet per source table")
-    land.add_argument("--out", required=True, help="new folder for the orders")
+    land.add_argument("--out", required=True, help="shared folder for the orders")
+    send = sub.add_parser("publish", help="send the documents that a daily run changed to the document store")
+    send.add_argument("--tables", required=True, help="folder with one <table>.parquet per source table")
+    send.add_argument("--root", required=True, help="shared folder of the stores")
+    send.add_argument("--as-of", required=True, type=dt.date.fromisoformat)
+    send.add_argument("--nodes", required=True, help="host of the document store")
+    send.add_argument("--port", type=int, default=9200)
     one = sub.add_parser("job", help="run one catalogue job and write its result as Parquet")
     one.add_argument("name", choices=sorted(catalogue_jobs()))
     one.add_argument("--tables", required=True, help="folder with one <table>.parquet per source table")
@@ -129,8 +139,13 @@ def main(argv: list[str] | None = None) -> int:
 
     if args.command == "land-orders":
         spark = SparkSession.builder.appName("aerotag-land-orders").getOrCreate()
-        write_by_day(TableFolder(spark, args.tables).orders(), args.out)
-        print(f"written {args.out}")
+        for path in land_by_day(spark, TableFolder(spark, args.tables).path("tb_order"), args.out):
+            print(f"landed {path}")
+        return 0
+
+    if args.command == "publish":
+        spark = SparkSession.builder.appName("aerotag-publish").getOrCreate()
+        publish.send(publish.changed_documents(TableFolder(spark, args.tables), args.root, args.as_of), args.nodes, args.port)
         return 0
 
     if args.command == "job":
@@ -143,7 +158,11 @@ def main(argv: list[str] | None = None) -> int:
     now = dt.datetime.now(dt.timezone.utc)
     stamp = args.stamp or now.isoformat(timespec="milliseconds")
     as_of = args.as_of or run_date(spark, now)
-    report = daily.daily_profile_run(TableFolder(spark, args.tables, args.orders_by_day), args.root, as_of, stamp)
+    tables = TableFolder(spark, args.tables)
+    if args.orders_by_day:
+        landed = land_by_day(spark, tables.path("tb_order"), args.orders_by_day)
+        tables = TableFolder(spark, args.tables, orders=read_by_day(spark, *landed))
+    report = daily.daily_profile_run(tables, args.root, as_of, stamp)
     for path in report.written:
         print(f"written {path}")
     for path in report.skipped:

@@ -19,7 +19,7 @@ def user_baskets(details: DataFrame, orders: DataFrame) -> DataFrame:
     """The distinct products of each user, sorted, and a key of the basket."""
     bought = order_detail_amounts(details, orders).select("user_id", "pro_code").distinct()
     baskets = bought.groupBy("user_id").agg(F.sort_array(F.collect_list("pro_code")).alias("products"))
-    return baskets.withColumn("basket", F.sha2(F.to_json("products"), 256))
+    return baskets.withColumn("basket", F.unhex(F.md5(F.to_json("products").cast("binary"))))
 
 
 def product_recommendations(baskets: DataFrame, k: int = RECOMMENDED) -> DataFrame:
@@ -33,12 +33,14 @@ def product_recommendations(baskets: DataFrame, k: int = RECOMMENDED) -> DataFra
     of products are dealt out by the first of them.
     """
     kinds = baskets.groupBy("basket").agg(F.first("products").alias("products"), F.count("*").alias("users"))
+    # Few rows become many where they are joined, so they keep all partitions instead of being merged for their size.
+    parts = int(baskets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     items = kinds.select("basket", "users", "products", F.explode("products").alias("pro_code")).repartition("basket", "pro_code")
     pairs = items.select("pro_code", "users", F.explode("products").alias("also")).where("also != pro_code")
-    together = pairs.groupBy("pro_code", "also").agg(F.sum("users").alias("buyers"))
+    together = pairs.groupBy("pro_code", "also").agg(F.sum("users").alias("buyers")).repartition(parts, "also")
 
-    scores = items.select("basket", "products", "pro_code").join(together, "pro_code").where(~F.array_contains("products", F.col("also")))
-    scores = scores.groupBy("basket", "also").agg(F.sum("buyers").alias("score"))
+    scores = items.select("basket", "pro_code").join(together, "pro_code").groupBy("basket", "also").agg(F.sum("buyers").alias("score"))
+    scores = scores.join(items.select("basket", F.col("pro_code").alias("also")), ["basket", "also"], "left_anti")
     order = Window.partitionBy("basket").orderBy(F.desc("score"), "also")
     best = scores.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
     return baskets.select("user_id", "basket").join(best, "basket").select("user_id", "rank", F.col("also").alias("pro_code"), "score")

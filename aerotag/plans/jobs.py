@@ -23,14 +23,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from aerotag import __version__
 from aerotag.operators import cards, counter, lapsed, merge, quarantine, recommend, spend, trend, upsert, usage, words
-from aerotag.plans import daily, profile_builds
+from aerotag.plans import daily, profile_builds, publish
 from aerotag.session import shared_work_dir
 from aerotag.sources import schemas
-from aerotag.sources.order_days import write_by_day
+from aerotag.sources.landing import LANDINGS, land_source_tables as land_tables
+from aerotag.sources.order_days import land_by_day, read_by_day
 from aerotag.sources.ranges import ParquetSource
 from aerotag.sources.snapshots import Attempts, SnapshotStore, land_snapshot
-from aerotag.sources.tables import TableFolder, file_versions
-from aerotag.streaming import socket_source, word_stream
+from aerotag.sources.tables import TableFolder, check_schema, file_versions
+from aerotag.streaming import order_landing, socket_source, word_stream
 
 # Pinned run date of the catalogue and the update stamp written into profiles.
 RUN_DATE = dt.date(2025, 3, 20)
@@ -66,13 +67,9 @@ def _t(spark: SparkSession, tables_dir: str) -> TableFolder:
 
 
 def _by_day(spark: SparkSession, tables_dir: str) -> TableFolder:
-    """The tables with the orders landed by day: once for all jobs, until the order table changes."""
-    landed = Attempts(spark, work_dir(spark, tables_dir, "orders_by_day", "tb_order"))
-    path = landed.latest()
-    if path is None:
-        path = landed.new()
-        write_by_day(_t(spark, tables_dir).orders(), path)
-    return TableFolder(spark, tables_dir, orders_by_day=path)
+    """The tables with the orders landed by day: each file of the order table once for all jobs."""
+    paths = land_by_day(spark, _t(spark, tables_dir).path("tb_order"), work_dir(spark, tables_dir, "orders_by_day"))
+    return TableFolder(spark, tables_dir, orders=read_by_day(spark, *paths))
 
 
 def _upserted(spark: SparkSession, tables_dir: str, job: str, tag: DataFrame, into_services=None) -> DataFrame:
@@ -242,6 +239,22 @@ def snapshot_order_details(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _snapshot(spark, tables_dir, "tb_order_cip")
 
 
+def land_source_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All source tables of the tag jobs landed in one run: rows, distinct ids, least and greatest id of each."""
+    t = _t(spark, tables_dir)
+    manifest = land_tables(spark, {name: ParquetSource(t.path(name)) for name in LANDINGS}, work_dir(spark, tables_dir, "landed_tables"))
+    return manifest.drop("path", "version")
+
+
+def land_new_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The order table streamed in deliveries of one file, each order row landed once."""
+    root, path = work_dir(spark, tables_dir, "land_new_orders", "tb_order"), _t(spark, tables_dir).path("tb_order")
+    check_schema(spark.read.parquet(path).schema, schemas.ORDERS, "tb_order")
+    orders = order_landing.read_order_stream(spark, path, max_files_per_trigger=1)
+    order_landing.start_order_landing(orders, f"{root}/orders", f"{root}/checkpoint", trigger=None).awaitTermination()
+    return order_landing.read_landed_orders(spark, f"{root}/orders")
+
+
 # Usage tags -----------------------------------------------------------------
 
 
@@ -398,12 +411,28 @@ def cip_profile_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     return store.read(RUN_DATE)
 
 
-def daily_profile_run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Run the daily job for RUN_DATE (resuming if it ran before) and return the user store."""
+def _ran_daily(spark: SparkSession, tables_dir: str) -> tuple[TableFolder, str]:
+    """The tables and the root folder of the stores after the daily run for RUN_DATE."""
     t = _by_day(spark, tables_dir)
     root = work_dir(spark, tables_dir, "daily_profile_run", *DAILY_TABLES)
-    report = daily.daily_profile_run(t, root, RUN_DATE, RUN_STAMP)
-    return daily.user_store(t, root).read(report.as_of)
+    daily.daily_profile_run(t, root, RUN_DATE, RUN_STAMP)
+    return t, root
+
+
+def daily_profile_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the daily job for RUN_DATE (resuming if it ran before) and return the user store."""
+    t, root = _ran_daily(spark, tables_dir)
+    return daily.user_store(t, root).read(RUN_DATE)
+
+
+def publish_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The documents that the daily run added or changed, as they are sent to the document store.
+
+    They are written out for ``aerotag.plans.publish.send``, which needs the store's connector.
+    """
+    changed = publish.changed_documents(*_ran_daily(spark, tables_dir), RUN_DATE)
+    outbox = Attempts(spark, work_dir(spark, tables_dir, "publish_profiles"))
+    return spark.read.schema(changed.schema).parquet(outbox.write_parquet(changed))
 
 
 def user_merge(spark: SparkSession, tables_dir: str) -> DataFrame:

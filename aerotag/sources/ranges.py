@@ -14,6 +14,7 @@ made.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,6 +23,9 @@ from pyspark.sql import types as T
 
 from aerotag.sources.tables import conform
 
+# Slots of ids counted for each range that follows their spread.
+SLOTS = 20
+
 
 @dataclass(frozen=True)
 class IdBand:
@@ -52,8 +56,24 @@ class IdBand:
         return self.above is not None or self.below is not None
 
 
-def range_predicates(column: str, lower: int, upper: int, num_partitions: int, band: IdBand | None = None) -> list[str]:
-    """SQL predicates, one per task, splitting ids between ``lower`` and ``upper``.
+def even_edges(counts: Sequence[tuple[int, int]], num_partitions: int) -> list[int]:
+    """Where to split ids so that ranges hold about as many rows each.
+
+    ``counts`` are the first id and the number of rows of slots of ids. Ranges consist of whole slots.
+    """
+    counts = sorted(counts)
+    share, rows, edges = sum(n for _, n in counts) / num_partitions, 0, []
+    for first, n in counts:
+        if rows >= share * (len(edges) + 1):
+            edges.append(first)
+        rows += n
+    return edges
+
+
+def range_predicates(
+    column: str, lower: int, upper: int, num_partitions: int, band: IdBand | None = None, edges: Sequence[int] | None = None
+) -> list[str]:
+    """SQL predicates, one per task, splitting ids between ``lower`` and ``upper``, or at ``edges`` if given.
 
     Without a band the predicates cover every row exactly once (NULL ids go to the
     first range). With a band every predicate is ANDed with the band, so together
@@ -61,12 +81,9 @@ def range_predicates(column: str, lower: int, upper: int, num_partitions: int, b
     """
     if num_partitions < 1:
         raise ValueError("num_partitions must be at least 1")
-    if upper <= lower or num_partitions == 1:
-        edges: list[int] = []
-    else:
-        n = min(num_partitions, upper - lower)
-        stride = (upper - lower) / n
-        edges = sorted({lower + int(round(stride * i)) for i in range(1, n)})
+    if edges is None:
+        n = max(1, min(num_partitions, upper - lower))
+        edges = sorted({lower + int(round((upper - lower) / n * i)) for i in range(1, n)})
     preds = []
     if not edges:
         preds.append(f"({column} IS NULL OR {column} IS NOT NULL)")
@@ -112,12 +129,17 @@ class JdbcSource:
         lower: int = 0,
         upper: int = 0,
         num_partitions: int = 1,
+        spread: bool = False,
     ) -> DataFrame:
-        """The table conformed to ``declared``, read in id ranges of ``column`` when given."""
+        """The table conformed to ``declared``, read in id ranges of ``column`` when given.
+
+        With ``spread`` the ranges follow how the ids are spread, not ``lower`` and ``upper``.
+        """
         if column is None:
             preds = [band.sql()] if band is not None and band.bounded else None
         else:
-            preds = range_predicates(column, lower, upper, num_partitions, band)
+            edges = even_edges(self.id_counts(spark, column, SLOTS * num_partitions), num_partitions) if spread else None
+            preds = range_predicates(column, lower, upper, num_partitions, band, edges)
         # Database timestamps are wall-clock times, read as TIMESTAMP_NTZ like the declared schemas.
         props = {"preferTimestampNTZ": "true", **self.properties}
         if preds is None:
@@ -126,5 +148,16 @@ class JdbcSource:
             df = spark.read.jdbc(self.url, self.table, predicates=preds, properties=props)
         return conform(df, declared, name)
 
+    def id_counts(self, spark: SparkSession, column: str, slots: int) -> list[tuple[int, int]]:
+        """First id and number of rows of ``slots`` equal slots of ids, counted by the database."""
+        query = lambda q: spark.read.jdbc(self.url, f"({q}) q", properties=self.properties)
+        ends = query(f"SELECT MIN({column}) AS low, MAX({column}) AS high FROM {self.table}").first()
+        if ends["low"] is None:
+            return []
+        width = (int(ends["high"]) - int(ends["low"])) // slots + 1
+        slot = f"FLOOR(({column} - {ends['low']}) / {width})"
+        counts = query(f"SELECT {slot} AS slot, COUNT(*) AS n FROM {self.table} WHERE {column} IS NOT NULL GROUP BY {slot}")
+        return [(int(ends["low"]) + int(r["slot"]) * width, int(r["n"])) for r in counts.collect()]
+
 
 TableSource = ParquetSource | JdbcSource

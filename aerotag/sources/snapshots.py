@@ -52,6 +52,11 @@ def path_is_file(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isFile())
 
 
+def stream_path(spark: SparkSession, path: str) -> str:
+    """``path`` as the file stream source takes it: a folder, or a pattern that matches one file alone."""
+    return f"{path[:-1]}[{path[-1]}]" if path_is_file(spark, path) else path
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """``path`` with its file system's scheme and authority, as listings return paths."""
     fs, p = _fs(spark, path)
@@ -168,16 +173,18 @@ def land_snapshot(
     lower: int = 1,
     upper: int = 1,
     num_partitions: int = 1,
+    spread: bool = False,
 ) -> DataFrame:
     """Read a source table against its declared schema, optionally writing it to ``target`` (a new folder).
 
     With ``id_column`` a database source is read in ``num_partitions`` parallel id
     ranges between ``lower`` and ``upper``; the ranges only split the read, rows
-    outside the bounds and NULL ids are kept. Parquet sources are split by file
+    outside the bounds and NULL ids are kept. With ``spread`` the ranges follow how
+    the ids are spread instead of the bounds. Parquet sources are split by file
     and row group instead. The row multiset of the result equals the source.
     """
     if isinstance(source, JdbcSource) and id_column is not None:
-        df = source.read(spark, declared, name, column=id_column, lower=lower, upper=upper, num_partitions=num_partitions)
+        df = source.read(spark, declared, name, column=id_column, lower=lower, upper=upper, num_partitions=num_partitions, spread=spread)
     else:
         df = source.read(spark, declared, name)
     if target is not None:

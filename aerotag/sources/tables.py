@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from aerotag.sources import schemas
-from aerotag.sources.order_days import read_by_day
 
 
 class SchemaMismatch(ValueError):
@@ -112,16 +111,16 @@ class SourceTables:
 class TableFolder(SourceTables):
     """A folder holding one ``<name>.parquet`` (file or folder) per source table.
 
-    ``orders_by_day``: where the orders are landed by day, to read them from there.
+    ``orders``: the order table landed otherwise, such as by day, to read in place of its file.
     """
 
-    def __init__(self, spark: SparkSession, root: str, orders_by_day: str | None = None):
+    def __init__(self, spark: SparkSession, root: str, orders: DataFrame | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.orders_by_day = orders_by_day
+        self.landed_orders = orders
 
     def orders(self) -> DataFrame:
-        return read_by_day(self.spark, self.orders_by_day) if self.orders_by_day else super().orders()
+        return super().orders() if self.landed_orders is None else self.landed_orders
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}.parquet"

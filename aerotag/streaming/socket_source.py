@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import re
 import socket
+import sys
 import time
 import uuid
 from collections.abc import Iterator
@@ -20,6 +21,7 @@ from collections.abc import Iterator
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyarrow import fs
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
 
@@ -136,6 +138,7 @@ def read_socket_stream(spark: SparkSession, log: str, host: str | None = None, p
     Give each feed a log of its own. A trigger of one second makes batches of a second. A
     feed that has ended or broken off is connected to again at the next trigger.
     """
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])  # tasks need no copy of this package
     spark.dataSource.register(SocketLines)
     reader = spark.readStream.format(FORMAT).option("log", log)
     return (reader if host is None else reader.option("host", host).option("port", str(port))).load()

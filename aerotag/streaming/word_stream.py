@@ -41,7 +41,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from aerotag.functions.tokens import split_tokens
 from aerotag.sources import schemas
-from aerotag.sources.snapshots import SUCCESS_MARKER, Attempts, glob_paths, path_is_file, qualified, subfolders
+from aerotag.sources.snapshots import SUCCESS_MARKER, Attempts, glob_paths, qualified, stream_path, subfolders
 
 # Micro-batches per sink bucket.
 BATCHES_PER_BUCKET = 1000
@@ -76,17 +76,9 @@ TOTALS_SCHEMA = T.StructType(
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def _as_stream_path(spark: SparkSession, path: str) -> str:
-    # The file stream source watches folders or glob patterns; a table stored as
-    # one file is watched through a pattern that matches exactly that file.
-    if path_is_file(spark, path):
-        return f"{path[:-1]}[{path[-1]}]"
-    return path
-
-
 def read_line_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream text lines from Parquet files arriving under ``path``, with the declared schema."""
-    path = _as_stream_path(spark, path)
+    path = stream_path(spark, path)
     reader = spark.readStream.schema(schemas.TEXT_LINES)
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))

@@ -7,10 +7,10 @@ import datetime as dt
 import pytest
 
 from aerotag.operators import cards, counter, lapsed, merge, quarantine, recommend, spend, trend, upsert, usage, words
-from aerotag.plans import daily, jobs, profile_builds
-from aerotag.sources import schemas
+from aerotag.plans import daily, jobs, profile_builds, publish
+from aerotag.sources import landing, schemas
 from aerotag.sources.snapshots import landed_table_sql
-from aerotag.streaming import word_stream
+from aerotag.streaming import order_landing, word_stream
 from helpers import assert_same_rows, tables_dir
 
 DAY = jobs.RUN_DATE
@@ -73,6 +73,9 @@ CASES = {
     "lapsed_usage_tiers": (jobs.lapsed_usage_tiers, lapsed.LAPSED_USAGE_TIERS_SQL.format(**RECENT)),
     "usage_tier_trend": (jobs.usage_tier_trend, trend.USAGE_TIER_TREND_SQL.format(as_of=DAY.isoformat(), days=180)),
     "product_recommendations": (jobs.product_recommendations, recommend.PRODUCT_RECOMMENDATIONS_SQL.format(k=10)),
+    "publish_profiles": (jobs.publish_profiles, publish.CHANGED_DOCUMENTS_SQL.format(**RECENT, counted_day=YESTERDAY)),
+    "land_source_tables": (jobs.land_source_tables, landing.LANDED_FIGURES_SQL),
+    "land_new_orders": (jobs.land_new_orders, order_landing.LANDED_ORDERS_SQL),
     "linked_users": (jobs.linked_users, merge.LINKED_USERS_SQL),
     "daily_usage_delta": (jobs.daily_usage_delta, counter.DAILY_USAGE_DELTA_SQL.format(**DAILY)),
 }
