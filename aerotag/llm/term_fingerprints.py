@@ -4,7 +4,8 @@ Terms that are neither in most documents nor in hardly any make the lexicon. It
 is split at random into subsets; each subset's terms in a text, distinct and
 sorted, are hashed. Texts are alike as far as their subsets agree. The number of
 subsets follows the number of terms, so that each holds about one term of a
-text and one changed term spoils one of many.
+text and one changed term spoils one of many. Two more subsets hold half of the
+lexicon each: by them, texts whose terms in the lexicon differ at all have different fingerprints.
 """
 
 from __future__ import annotations
@@ -25,6 +26,8 @@ LEAST_DOCUMENTS = 3
 BUCKETS = 1 << 19
 # Subsets that are hashed at each of two levels.
 SUBSETS = 24
+# Marks the subsets of half of the lexicon. Texts that differ only in them are alike by this.
+HALF, NEARLY_EQUAL = "+", 0.99
 
 
 def terms(text: Column) -> Column:
@@ -63,22 +66,26 @@ def fingerprint(text: Column, band: Column) -> Column:
     both = F.transform(F.array(hashed), lambda every: F.struct(every.alias("all"), F.filter(every, in_band).alias("known")))
     chosen = F.transform(both, lambda s: F.when(F.size(s["known"]) > 0, s["known"]).otherwise(s["all"]))
     sized = F.transform(chosen, lambda t: F.struct(t.alias("terms"), F.round(F.log2(F.greatest(F.size(t), F.lit(1)))).cast("int").alias("n")))
-    made = F.transform(sized, lambda t: F.concat(level(t["terms"], t["n"]), level(t["terms"], t["n"] + 1)))
+    half_of = lambda terms, k: F.filter(terms, lambda t: F.shiftright(t, 40).bitwiseAND(1) == k)
+    half_name = lambda terms, k: F.concat(F.lit(f"{HALF}{k}"), F.lower(F.hex(F.xxhash64(F.array_sort(half_of(terms, k))))))
+    halves = lambda terms: F.when(F.size(terms) > 0, F.array(half_name(terms, 0), half_name(terms, 1))).otherwise(F.array())
+    made = F.transform(sized, lambda t: F.concat(level(t["terms"], t["n"]), level(t["terms"], t["n"] + 1), halves(t["terms"])))
     return F.array_join(F.element_at(made, 1), " ")
 
 
 def likeness(a: Column, b: Column) -> Column:
     """0 to 1: how many of the subsets that hold terms of either text have equal hashes.
 
-    Only levels that both fingerprints have count; equal fingerprints are alike by 1.
+    Only levels that both fingerprints have count, and not the two halves of the lexicon;
+    equal fingerprints are alike by 1, others by less.
     """
     first = lambda prints, n: F.transform(prints, lambda x: F.substring(x, 1, n))
     # One-element arrays bind a value once for all the places that use it.
     sides = F.array(F.struct(F.split(a, " ").alias("a"), F.split(b, " ").alias("b")))
-    known = F.transform(sides, lambda s: F.struct(s["a"].alias("a"), s["b"].alias("b"), F.array_intersect(first(s["a"], 1), first(s["b"], 1)).alias("levels")))
+    known = F.transform(sides, lambda s: F.struct(s["a"].alias("a"), s["b"].alias("b"), F.array_remove(F.array_intersect(first(s["a"], 1), first(s["b"], 1)), HALF).alias("levels")))
     of_level = lambda s, side: F.filter(s[side], lambda x: F.array_contains(s["levels"], F.substring(x, 1, 1))).alias(side)
     alike = F.transform(F.transform(known, lambda s: F.struct(of_level(s, "a"), of_level(s, "b"))), lambda s: F.size(F.array_intersect(s["a"], s["b"])) / F.greatest(F.size(F.array_union(first(s["a"], 3), first(s["b"], 3))), F.lit(1)))
-    return F.when(a == b, 1.0).otherwise(F.element_at(alike, 1))
+    return F.when(a == b, 1.0).otherwise(F.least(F.element_at(alike, 1), F.lit(NEARLY_EQUAL)))
 
 
 def with_next(texts: DataFrame, *names: str) -> DataFrame:

@@ -23,6 +23,8 @@ RULES = (
 # Labelled URLs that the trees are fitted on, at most, drawn by hash.
 FITTED_URLS = 20_000
 TREES, DEPTH = 12, 4
+# Both verdicts weigh the same in fitting, so 0.5 means nothing speaks for either. A wrong block loses a page: be sure.
+BLOCKED_FROM = 0.7
 FEATURES = ["length", "depth", "digits", "entropy", "parameters", "labels", "hyphens", "longest_label", "suffix_share"]
 
 
@@ -66,7 +68,7 @@ def url_verdicts(pages: DataFrame, rules: Sequence[tuple[str, str, str]] = RULES
     """page_id, host, path, rule and verdict (allow or block) for the url of every page.
 
     ``rule`` is the host and path of the rule that decided, null where the trees did;
-    ``blocked_score`` is then their probability. If the rules decide no URL, or all
+    ``blocked_score`` is then their probability, from ``BLOCKED_FROM`` on the URL is blocked. If the rules decide no URL, or all
     alike, there is nothing to learn: the others get the verdict of the most, allow by
     default. A null url, or one without ://, has an empty host and path.
     """
@@ -83,13 +85,29 @@ def url_verdicts(pages: DataFrame, rules: Sequence[tuple[str, str, str]] = RULES
         return decided.select("page_id", "host", "path", "by_rule.rule", F.coalesce("by_rule.verdict", F.lit(other)).alias("verdict"), F.lit(None).cast("double").alias("blocked_score"))
     share = int(2**20 * min(1.0, 0.95 * FITTED_URLS / count))
     drawn = labelled.where(F.pmod(F.xxhash64("page_id"), F.lit(2**20)) < share)
-    # One row for each last label of a host in the sample.
-    suffixes = drawn.groupBy("suffix").agg(((F.sum("blocked") + 10 * blocked / count) / (F.count("*") + 10)).alias("suffix_share"))
-    with_share = lambda df: df.join(F.broadcast(suffixes), "suffix", "left").fillna({"suffix_share": blocked / count})
+    # A last label that is always blocked, or never, says more about the rules than about URLs: its hosts
+    # teach the trees nothing, unless there are no others.
+    half = (F.pmod(F.xxhash64("host"), F.lit(2)) == 0).alias("half")
+    by_suffix = drawn.groupBy("suffix", half).agg(F.count("*").alias("n"), F.sum("blocked").alias("bad"))
+    mixed = by_suffix.groupBy("suffix").agg(F.sum("n").alias("n"), F.sum("bad").alias("bad")).where("bad > 0 and bad < n")
+    count, blocked = mixed.agg(F.coalesce(F.sum("n"), F.lit(0)), F.coalesce(F.sum("bad"), F.lit(0.0))).first()
+    if count:
+        drawn = drawn.join(F.broadcast(mixed.select("suffix")), "suffix", "left_semi")
+    else:
+        count, blocked = drawn.agg(F.count("*"), F.sum("blocked")).first()
+    # The share of blocked URLs by last label. A URL to fit on gets it from the hosts of the other half, or
+    # the trees would learn the share of its own label.
+    smoothed = ((F.sum("bad") + 10 * blocked / count) / (F.sum("n") + 10)).alias("suffix_share")
+    of_others = by_suffix.groupBy("suffix", (~F.col("half")).alias("half")).agg(smoothed)
+    of_all = mixed.groupBy("suffix").agg(smoothed)
+    with_share = lambda df, shares, on: df.join(F.broadcast(shares), on, "left").fillna({"suffix_share": blocked / count})  # a row or two for each last label
     vector = VectorAssembler(inputCols=FEATURES, outputCol="features")
-    trees = GBTClassifier(featuresCol="features", labelCol="blocked", maxIter=TREES, maxDepth=DEPTH, stepSize=0.3, seed=7)
-    model = trees.fit(vector.transform(with_share(drawn)).select("features", "blocked"))
-    judged = model.transform(vector.transform(with_share(decided)))
-    verdict = F.coalesce("by_rule.verdict", F.when(F.col("prediction") == 1, "block").otherwise("allow"))
-    score = F.when(F.col("by_rule").isNull(), F.element_at(vector_to_array("probability"), 2))
+    weight = F.when(F.col("blocked") == 1, (count - blocked) / count).otherwise(blocked / count)  # both verdicts weigh the same
+    fitted = with_share(drawn.withColumn("half", half), of_others, ["suffix", "half"]).withColumn("weight", weight)
+    trees = GBTClassifier(featuresCol="features", labelCol="blocked", weightCol="weight", maxIter=TREES, maxDepth=DEPTH, stepSize=0.3, seed=7)
+    model = trees.fit(vector.transform(fitted).select("features", "blocked", "weight"))
+    judged = model.transform(vector.transform(with_share(decided, of_all, "suffix")))
+    score = F.element_at(vector_to_array("probability"), 2)
+    verdict = F.coalesce("by_rule.verdict", F.when(score >= BLOCKED_FROM, "block").otherwise("allow"))
+    score = F.when(F.col("by_rule").isNull(), score)
     return judged.select("page_id", "host", "path", "by_rule.rule", verdict.alias("verdict"), score.alias("blocked_score"))

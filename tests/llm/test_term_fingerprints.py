@@ -45,3 +45,18 @@ def test_lexicon_is_the_band(documents, monkeypatch):
     bits = lexicon(docs, 10, 0.2, 0.5)
     assert {i: b & (2**64 - 1) for i, b in enumerate(bits) if b} == {bucket // 64: 1 << bucket % 64}
     assert edited_fingerprints(documents([])).count() == 0
+
+
+def test_long_texts_with_few_other_terms_differ(documents):
+    """Pairs of texts of 5,000 terms, one in fifty of which is another one."""
+    r = random.Random(4)
+    words = [f"w{i}" for i in range(12_000)]
+    texts = []
+    for _ in range(12):
+        own = r.sample(words, 5000)
+        texts += [" ".join(own), " ".join(own[100:] + r.sample(sorted(set(words) - set(own)), 100))]
+    every_term = F.array_repeat(F.lit(-1).cast("long"), term_fingerprints.BUCKETS // 64)
+    prints = documents(texts).select("doc_id", term_fingerprints.fingerprint(F.col("text"), every_term).alias("print"))
+    pairs = prints.groupBy(F.floor(F.col("doc_id") / 2)).agg(F.min("print").alias("a"), F.max("print").alias("b"))
+    for pair in pairs.select("a", "b", term_fingerprints.likeness(F.col("a"), F.col("b")).alias("near")).collect():
+        assert pair.a != pair.b and 0.6 < pair.near < 1

@@ -34,3 +34,20 @@ def test_trees_learn_what_blocked_urls_look_like(spark):
     judged = url_verdicts(spark.createDataFrame(urls, "page_id long, url string"), rules).where("rule is null")
     right = judged.where((F.col("verdict") == "block") == (F.col("page_id") % 2 == 1)).count()
     assert judged.count() == 200 and right >= 190
+
+
+def test_hosts_held_out_from_fitting(spark):
+    """Hosts that no rule decides are judged by their looks, although the rules block all labelled .net hosts."""
+    r = random.Random(10)
+    bad = lambda: f"{r.choice(['cheap', 'free', 'best'])}-{r.choice(['pills', 'win', 'bets'])}-{r.randint(0, 999)}"
+    urls = []
+    for i in range(2400):
+        place = ("shop.net", "blocked.com", "fine.com", "new.net", "new.org")[i % 5]
+        looks_bad = i % 5 in (0, 1) or i % 5 > 2 and r.random() < 0.5
+        urls.append((i, looks_bad, f"http://{bad() if looks_bad else r.choice(['news', 'city', 'maps']) + str(r.randint(0, 99))}.{place}/en/{r.randint(0, 9999)}"))
+    pages = spark.createDataFrame(urls, "page_id long, bad boolean, url string")
+    rules = [("block", "shop.net", "/"), ("block", "blocked.com", "/"), ("allow", "fine.com", "/")]
+    judged = url_verdicts(pages, rules).where("rule is null").join(pages.select("page_id", "bad"), "page_id")
+    for place in ("new.net", "new.org"):
+        own = judged.where(F.col("host").endswith(place))
+        assert own.where((F.col("verdict") == "block") == F.col("bad")).count() >= 0.95 * own.count() > 0
