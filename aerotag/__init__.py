@@ -18,4 +18,4 @@ Layout:
 - ``aerotag.streaming``: the streaming word counts.
 """
 
-__version__ = "0.6.0"
+__version__ = "0.7.0"
