@@ -147,6 +147,6 @@ def read_socket_stream(spark: SparkSession, log: str, host: str | None = None, p
 def record_batches(lines: DataFrame, log: str) -> None:
     """Write lines (batch_id, value) as a log that ``read_socket_stream`` reads (a new folder).
 
-    Every task writes the lines it has of each second, so a second with half of all lines fills many files.
+    Lines are dealt out by second into few files; a second with very many lines fills several.
     """
-    lines.select("batch_id", "value").write.partitionBy("batch_id").parquet(log)
+    lines.select("batch_id", "value").hint("rebalance", "batch_id").write.partitionBy("batch_id").parquet(log)
