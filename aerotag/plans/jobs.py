@@ -22,7 +22,9 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 
 from aerotag import __version__
-from aerotag.operators import cards, counter, lapsed, merge, quarantine, recommend, spend, trend, upsert, usage, words
+from aerotag.operators import (
+    billing, cards, counter, history, lapsed, merge, quarantine, recommend, reorder, spend, trend, upsert, usage, value, words,
+)
 from aerotag.plans import daily, profile_builds, publish
 from aerotag.session import shared_work_dir
 from aerotag.sources import schemas
@@ -39,6 +41,8 @@ RUN_STAMP = "2025-03-20T06:00:00.000+08:00"
 # Run dates replayed by the counter backfill (a missed week ending on RUN_DATE).
 BACKFILL_START = dt.date(2025, 3, 14)
 BACKFILL_END = RUN_DATE
+# First day of the month for which the chance of another order is estimated.
+CAMPAIGN_START = dt.date(2025, 3, 1)
 # Tables that the daily run reads.
 DAILY_TABLES = ("tblagentinfo", "tbldragoncard", "tb_bindrecord", "tb_order", "tb_order_cip", "dmp_user", "cip_user", "dmp_user_patch")
 # Database reads of the snapshots: configured upper id bound and number of
@@ -334,6 +338,29 @@ def product_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return recommend.product_recommendations(spark.read.parquet(baskets))
 
 
+# Reports on orders ----------------------------------------------------------
+
+
+def issuer_monthly_use(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders, users and amount of each month, by the issuer of the card they are charged to."""
+    t = _t(spark, tables_dir)
+    return billing.issuer_monthly_use(t.orders(), t.bindings(), t.cards())
+
+
+def user_value_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The value tag: each user scored from 1 to 5 by recency, number and amount of orders."""
+    activity = value.user_activity(_t(spark, tables_dir).orders(), RUN_DATE)
+    written = Attempts(spark, work_dir(spark, tables_dir, "user_value_scores")).write_parquet(activity)
+    return value.user_value_scores(spark.read.schema(activity.schema).parquet(written))
+
+
+def reorder_chance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The chance of each user to order again in the 30 days from CAMPAIGN_START on."""
+    features = reorder.reorder_features(_t(spark, tables_dir).orders(), CAMPAIGN_START)
+    written = Attempts(spark, work_dir(spark, tables_dir, "reorder_chance")).write_parquet(features)
+    return reorder.reorder_chance(spark.read.schema(features.schema).parquet(written))
+
+
 # Limousine counter ----------------------------------------------------------
 
 
@@ -381,6 +408,12 @@ def profile_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     return store.read(RUN_DATE)
 
 
+def profile_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every state each user profile went through while the pending patches were applied."""
+    t = _t(spark, tables_dir)
+    return history.profile_history(t.user_profiles(), t.user_profile_patches())
+
+
 def dmp_user_profile_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The user profile store after the day's card and usage tags, written as a snapshot."""
     t = _by_day(spark, tables_dir)

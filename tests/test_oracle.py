@@ -6,7 +6,9 @@ import datetime as dt
 
 import pytest
 
-from aerotag.operators import cards, counter, lapsed, merge, quarantine, recommend, spend, trend, upsert, usage, words
+from aerotag.operators import (
+    billing, cards, counter, history, lapsed, merge, quarantine, recommend, spend, trend, upsert, usage, value, words,
+)
 from aerotag.plans import daily, jobs, profile_builds, publish
 from aerotag.sources import landing, schemas
 from aerotag.sources.snapshots import landed_table_sql
@@ -77,6 +79,9 @@ CASES = {
     "land_source_tables": (jobs.land_source_tables, landing.LANDED_FIGURES_SQL),
     "land_new_orders": (jobs.land_new_orders, order_landing.LANDED_ORDERS_SQL),
     "linked_users": (jobs.linked_users, merge.LINKED_USERS_SQL),
+    "issuer_monthly_use": (jobs.issuer_monthly_use, billing.ISSUER_MONTHLY_USE_SQL),
+    "profile_history": (jobs.profile_history, history.PROFILE_HISTORY_SQL),
+    "user_value_scores": (jobs.user_value_scores, value.USER_VALUE_SCORES_SQL.format(as_of=DAY.isoformat())),
     "daily_usage_delta": (jobs.daily_usage_delta, counter.DAILY_USAGE_DELTA_SQL.format(**DAILY)),
 }
 
