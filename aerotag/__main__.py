@@ -11,6 +11,9 @@ then reads only the days that a tag needs.
 ``python -m aerotag publish --tables DIR --root DIR --as-of DATE --nodes HOST`` sends the
 documents that a daily run added or changed to the document store.
 
+``python -m aerotag apply-patches --tables DIR --root DIR --as-of DATE`` upserts the pending
+profile patches into a store of its own that rewrites only the buckets they fall in.
+
 ``python -m aerotag job NAME --tables DIR --out DIR`` runs one job of the
 catalogue (``aerotag.plans.jobs``) and writes its result as Parquet to a new
 folder ``DIR``.
@@ -40,8 +43,10 @@ import datetime as dt
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
+from aerotag.operators.upsert import upsert_user_profiles
 from aerotag.plans import daily, jobs, profile_builds, publish
 from aerotag.sources import schemas
+from aerotag.sources.buckets import BucketStore
 from aerotag.sources.order_days import land_by_day, read_by_day
 from aerotag.sources.snapshots import SnapshotStore
 from aerotag.sources.tables import TableFolder
@@ -85,6 +90,11 @@ def main(argv: list[str] | None = None) -> int:
     send.add_argument("--as-of", required=True, type=dt.date.fromisoformat)
     send.add_argument("--nodes", required=True, help="host of the document store")
     send.add_argument("--port", type=int, default=9200)
+    patch = sub.add_parser("apply-patches", help="upsert pending profile patches into a store in buckets")
+    patch.add_argument("--tables", required=True, help="folder with one <table>.parquet per source table")
+    patch.add_argument("--root", required=True, help="shared folder of the stores")
+    patch.add_argument("--as-of", required=True, type=dt.date.fromisoformat)
+    patch.add_argument("--buckets", type=int, default=256, help="parts of a new store, some hundred megabytes each")
     one = sub.add_parser("job", help="run one catalogue job and write its result as Parquet")
     one.add_argument("name", choices=sorted(catalogue_jobs()))
     one.add_argument("--tables", required=True, help="folder with one <table>.parquet per source table")
@@ -118,6 +128,14 @@ def main(argv: list[str] | None = None) -> int:
             print(f"written {store.snapshot_path(day)}")
         return 0
 
+    if args.command == "apply-patches":
+        spark = SparkSession.builder.appName("aerotag-apply-patches").getOrCreate()
+        tables = TableFolder(spark, args.tables)
+        store = BucketStore(spark, f"{args.root}/dmp_user_buckets", schemas.USER_PROFILE, buckets=args.buckets, name="dmp_user")
+        written = store.update(args.as_of, tables.user_profiles(), tables.user_profile_patches(), upsert_user_profiles)
+        print(f"buckets written: {len(written)}")
+        return 0
+
     if args.command == "stream-words":
         spark = SparkSession.builder.appName("aerotag-stream-words").getOrCreate()
         if args.host:

@@ -28,6 +28,7 @@ from aerotag.operators import (
 from aerotag.plans import daily, profile_builds, publish
 from aerotag.session import shared_work_dir
 from aerotag.sources import schemas
+from aerotag.sources.buckets import BucketStore
 from aerotag.sources.landing import LANDINGS, land_source_tables as land_tables
 from aerotag.sources.order_days import land_by_day, read_by_day
 from aerotag.sources.ranges import ParquetSource
@@ -408,6 +409,16 @@ def profile_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     return store.read(RUN_DATE)
 
 
+def profile_upsert_in_buckets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The same profiles from a store in buckets, where patches rewrite only the buckets they fall in."""
+    t = _t(spark, tables_dir)
+    store = BucketStore(spark, work_dir(spark, tables_dir, "profile_upsert_in_buckets"), schemas.USER_PROFILE, buckets=16, name="dmp_user")
+    stored, patches = t.user_profiles(), t.user_profile_patches()
+    store.update(RUN_DATE - dt.timedelta(days=1), stored, patches.limit(0), upsert.upsert_user_profiles)
+    store.update(RUN_DATE, stored, patches, upsert.upsert_user_profiles)
+    return store.read(RUN_DATE)
+
+
 def profile_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every state each user profile went through while the pending patches were applied."""
     t = _t(spark, tables_dir)

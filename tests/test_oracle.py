@@ -43,6 +43,7 @@ CASES = {
     "usage_counter_backfill": (jobs.usage_counter_backfill, counter.USAGE_COUNTER_SQL.format(**BACKFILL)),
     "patch_collapse": (jobs.patch_collapse, upsert.PATCH_COLLAPSE_SQL),
     "profile_upsert": (jobs.profile_upsert, upsert.PROFILE_UPSERT_SQL),
+    "profile_upsert_in_buckets": (jobs.profile_upsert_in_buckets, upsert.PROFILE_UPSERT_SQL),
     "dmp_user_profile_build": (jobs.dmp_user_profile_build, profile_builds.DMP_USER_PROFILE_BUILD_SQL.format(**RECENT)),
     "cip_profile_build": (jobs.cip_profile_build, profile_builds.CIP_PROFILE_BUILD_SQL.format(**DAILY)),
     "user_merge": (jobs.user_merge, merge.USER_MERGE_SQL),

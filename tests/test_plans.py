@@ -122,3 +122,18 @@ def test_order_lines_without_a_number_skip_the_join(at_scale):
 
     plan = plan_text(quarantine.rejected_order_details(at_scale.order_details(), at_scale.orders()))
     assert "Union" in plan and "isnotnull(order_no" in plan
+
+
+def test_bindings_to_unused_cards_can_be_dropped_before_their_shuffle(at_scale, spark):
+    """With Spark's Bloom filters let loose on tables as small as these."""
+    t, prefix = at_scale, "spark.sql.optimizer.runtime.bloomFilter"
+    job = lambda: cards.card_fallback_labels(t.bindings(), t.cards(), cards.low_card_ids())
+    without = job()
+    expected = sorted(without.collect())
+    spark.conf.set(f"{prefix}.applicationSideScanSizeThreshold", "0")
+    try:
+        filtered = job()
+        assert "might_contain" in plan_text(filtered) and "might_contain" not in plan_text(without)
+        assert sorted(filtered.collect()) == expected
+    finally:
+        spark.conf.unset(f"{prefix}.applicationSideScanSizeThreshold")
