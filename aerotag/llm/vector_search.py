@@ -6,7 +6,7 @@ list, randomly rotated vectors are compared in blocks of columns: after each
 block a hypothesis test on the partial distance drops candidates that are too
 far to matter. Those that remain are scored exactly on the original vectors.
 The lists nearest to a query are searched first; a query that finds too few
-neighbours there is searched in all lists, without the risk that the test carries.
+neighbours there is searched again in twice as many, by a test twice as cautious.
 """
 
 from __future__ import annotations
@@ -67,8 +67,8 @@ class Lists:
     def lists(self, vectors: np.ndarray) -> np.ndarray:
         return self._order(self.levelled(vectors), self.centres)[:, 0]
 
-    def probes(self, queries: np.ndarray) -> np.ndarray:
-        return self._order(np.column_stack([queries, np.zeros(len(queries))]), self.centres)[:, : self.probed]
+    def probes(self, queries: np.ndarray, most: int | None = None) -> np.ndarray:
+        return self._order(np.column_stack([queries, np.zeros(len(queries))]), self.centres)[:, : most or self.probed]
 
     def least_scores(self, queries: np.ndarray, ids: np.ndarray) -> np.ndarray:
         """The score that each query's last neighbour reaches at least: that of the last one in the sample."""
@@ -93,11 +93,16 @@ class Lists:
         return 1 + int(np.quantile(rank[queries[:, None], owner[near]], RECALL))
 
 
-def scan(lists: Lists, ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, least: np.ndarray, surely: bool = False) -> tuple[np.ndarray, ...]:
-    """(query, vector, score) of the nearest vectors of one list that reach each query's least score.
+def allowed_share(seen: int, size: int, caution: float) -> float:
+    """The share of the greatest distance that a candidate may show in ``seen`` of ``size`` rotated columns.
 
-    ``surely``: drop a candidate only when its partial distance alone is too large, so that none is missed.
+    At 1 only those are dropped whose partial distance alone is too large, so none is missed.
     """
+    return 1.0 if seen >= size else min(1.0, seen / size * (1 + caution / np.sqrt(seen)) ** 2)
+
+
+def scan(lists: Lists, ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, least: np.ndarray, caution: float = CAUTION) -> tuple[np.ndarray, ...]:
+    """(query, vector, score) of the nearest vectors of one list that reach each query's least score."""
     size = vectors.shape[1] + 1
     turned = (lists.levelled(vectors) @ lists.rotation).astype(np.float32)
     asked = (np.column_stack([queries, np.zeros(len(queries))]) @ lists.rotation).astype(np.float32)
@@ -110,8 +115,7 @@ def scan(lists: Lists, ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarr
         a, b = own[:, first], turned[:, first]
         partial = (a**2).sum(1)[:, None] + (b**2).sum(1) - 2 * a @ b.T
         seen = min(BLOCK_COLUMNS, size)
-        share = lambda seen: 1.0 if surely or seen == size else min(1.0, seen / size * (1 + CAUTION / np.sqrt(seen)) ** 2)
-        limit = lambda seen: most[begin : begin + 64] * share(seen) + 1e-4 * lists.longest**2
+        limit = lambda seen: most[begin : begin + 64] * allowed_share(seen, size, caution) + 1e-4 * lists.longest**2
         q, v = np.nonzero(partial <= limit(seen)[:, None])
         partial = partial[q, v]
         while seen < size and len(q):
@@ -132,14 +136,14 @@ def scan(lists: Lists, ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarr
     return tuple(np.concatenate(c) for c in zip(*found, strict=True)) if found else (ids[:0], ids[:0], np.zeros(0))
 
 
-def _searched(lists: Lists, members: DataFrame, asking: DataFrame, everywhere: bool) -> DataFrame:
-    """(query_id, vec_id, score) that the scan finds for ``asking`` in the probed lists, or surely and in all of them."""
+def _searched(lists: Lists, members: DataFrame, asking: DataFrame, most: int, caution: float) -> DataFrame:
+    """(query_id, vec_id, score) that the scan finds for ``asking`` in the ``most`` nearest lists of each."""
 
     def asked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in (batch.slice(i, 256) for i in range(0, len(batch), 256)):
                 queries, ids = _matrix(part["v"]), part["vec_id"].to_numpy()
-                probed = np.tile(np.arange(len(lists.centres)), (len(part), 1)) if everywhere else lists.probes(queries)
+                probed = lists.probes(queries, most)
                 row = pa.array(np.repeat(np.arange(len(part)), probed.shape[1]))
                 least = pa.array(lists.least_scores(queries, ids))
                 yield pa.RecordBatch.from_arrays([pa.array(probed.ravel()), part["vec_id"].take(row), part["v"].take(row), least.take(row)], ["list", "vec_id", "v", "least"])
@@ -147,7 +151,7 @@ def _searched(lists: Lists, members: DataFrame, asking: DataFrame, everywhere: b
     def compare(some: pa.Table, asking: pa.Table) -> pa.Table:
         found = (np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))
         if len(some) and len(asking):
-            found = scan(lists, some["vec_id"].to_numpy(), _matrix(some["v"]), asking["vec_id"].to_numpy(), _matrix(asking["v"]), asking["least"].to_numpy(), everywhere)
+            found = scan(lists, some["vec_id"].to_numpy(), _matrix(some["v"]), asking["vec_id"].to_numpy(), _matrix(asking["v"]), asking["least"].to_numpy(), caution)
         return pa.table(dict(zip(("query_id", "vec_id", "score"), found, strict=True)))
 
     queries = asking.mapInArrow(asked, "list long, vec_id long, v array<double>, least double")
@@ -200,10 +204,14 @@ def nearest(vectors: DataFrame, is_query: Column, neighbours: int = 20) -> DataF
 
     members = distinct.select("vec_id", "v").mapInArrow(dealt, "list long, vec_id long, v array<double>")
     asking = usable.where("asks").select("vec_id", "v")
-    first = saved(_ranked(_searched(lists, members, asking, False), neighbours), "neighbours")
-    served = first.where(F.col("rank") == neighbours).select("query_id")
-    short = asking.join(served, F.col("vec_id") == F.col("query_id"), "left_anti")
-    if short.isEmpty():
-        return first
-    again = _ranked(_searched(lists, members, short, True), neighbours)
-    return first.join(served, "query_id", "left_semi").select(*first.columns).union(again)
+    probed, caution, complete = lists.probed, CAUTION, None
+    while True:
+        found = saved(_ranked(_searched(lists, members, asking, probed, caution), neighbours), "neighbours")
+        served = found.where(F.col("rank") == neighbours).select("query_id")
+        short = asking.join(served, F.col("vec_id") == F.col("query_id"), "left_anti")
+        all_seen = probed == len(lists.centres) and allowed_share(BLOCK_COLUMNS, sizes["size"] + 1, caution) == 1
+        if all_seen or short.isEmpty():
+            return found if complete is None else complete.union(found)
+        found = found.join(served, "query_id", "left_semi").select(*found.columns)
+        complete = found if complete is None else complete.union(found)
+        asking, probed, caution = short, min(2 * probed, len(lists.centres)), 2 * caution

@@ -51,11 +51,11 @@ def test_lists_alone_hold_most_neighbours():
     scores[np.arange(len(asking)), asking] = -np.inf
     best = {(q, v) for q, row in zip(asking, np.argsort(-scores, axis=1)[:, :20], strict=True) for v in row}
     assert probed.shape[1] < len(lists.centres)
-    for surely, recall in ((False, 0.9), (True, 1.0)):
+    for caution, recall in ((vector_search.CAUTION, 0.9), (np.inf, 1.0)):
         found = set()
         for i in range(len(lists.centres)):
-            own, asks = owner == i, np.full(len(asking), True) if surely else (probed == i).any(1)
-            query, vector, _ = vector_search.scan(lists, ids[own], vectors[own], asking[asks], vectors[asking[asks]], least[asks], surely)
+            own, asks = owner == i, np.full(len(asking), True) if caution == np.inf else (probed == i).any(1)
+            query, vector, _ = vector_search.scan(lists, ids[own], vectors[own], asking[asks], vectors[asking[asks]], least[asks], caution)
             found |= set(zip(query, vector, strict=True))
         assert len(found & best) >= recall * len(best)
 
@@ -68,3 +68,22 @@ def test_every_neighbour_comes_from_the_scan(spark, monkeypatch):
     assert found.count() == 30 * 20
     monkeypatch.setattr(vector_search, "scan", lambda lists, ids, *rest: (ids[:0], ids[:0], np.zeros(0)))
     assert vector_search.nearest(vectors, F.col("vec_id") % 20 == 0).count() == 0
+
+
+def test_queries_without_enough_neighbours_are_searched_again(spark, monkeypatch):
+    """From one list and a test that drops nearly everything, in steps, to all there is."""
+    searched, search = [], vector_search._searched
+
+    def recorded(lists, members, asking, most, caution):
+        searched.append((most, caution))
+        return search(lists, members, asking, most, caution)
+
+    monkeypatch.setattr(vector_search, "_searched", recorded)
+    monkeypatch.setattr(vector_search, "CAUTION", 1.0)
+    monkeypatch.setattr(vector_search.Lists, "_lists_to_probe", lambda *_: 1)
+    values = np.random.default_rng(5).normal(size=(500, 40))
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(values)], "vec_id long, embedding array<double>")
+    found = vector_search.nearest(vectors, F.col("vec_id") % 50 == 0).toPandas()
+    assert len(searched) > 2 and all(b[0] >= a[0] and b[1] == 2 * a[1] for a, b in zip(searched, searched[1:], strict=False))
+    assert found.groupby("query_id")["rank"].apply(lambda r: sorted(r) == list(range(1, 21))).all() and len(found) == 200
+    assert np.allclose(found.score, (values[found.query_id] * values[found.vec_id]).sum(1))
