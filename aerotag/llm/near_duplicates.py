@@ -3,9 +3,10 @@
 Candidates come from chosen paths. In each of several independent trees, a
 document goes to the child of its node that a minwise token picks; every node
 draws its own token position, sometimes two, so that a pair at the threshold is
-expected to stay together once. Small nodes are compared exhaustively by their
-minwise tokens. Documents that might be alike then meet with their whole texts,
-and links are confirmed on full shingle sets. Documents with equal sets take
+expected to stay together once. Small nodes, and those left after the last
+branching, are compared exhaustively by their minwise tokens. Documents joined by
+pairs that might be alike then meet with their whole texts, and links are
+confirmed on full shingle sets. Documents with equal sets take
 part once, and a class hands on a spanning tree of its links, never all pairs.
 """
 
@@ -15,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
@@ -31,6 +32,8 @@ TOKENS, MARGIN = 64, 0.2
 SMALL_NODE = 300
 # Shingles confirmed together in one task; larger classes are dealt out in pairs of blocks.
 BLOCK_SHINGLES = 3_000_000
+# Documents of a node that are compared together by their minwise tokens after the last branching.
+BLOCK_DOCUMENTS = 8_000
 
 _ODD = np.random.default_rng(21).integers(0, 2**63, TOKENS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -109,19 +112,40 @@ def _in_groups(rows: DataFrame, key: list[str], work, schema: pa.Schema, ddl: st
 PAIRS, PAIRS_DDL = pa.schema([("a", pa.int64()), ("b", pa.int64())]), "a long, b long"
 
 
+def _in_blocks(rows: DataFrame, key: str, size: Column, most: int) -> DataFrame:
+    """``rows`` dealt out in pairs of blocks (low, high) of their ``key``, so that any two of a key meet in one pair.
+
+    A pair holds about ``most`` of what ``size`` adds up to.
+    """
+    blocks = rows.groupBy(key).agg(F.ceil(2 * F.sum(size) / most).alias("blocks"))
+    every = F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)
+    dealt = rows.join(blocks, key).withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")))
+    # A key of several blocks needs no pair of a block with itself: its rows meet in every other pair.
+    dealt = dealt.withColumn("other", F.explode(every)).where("blocks = 1 or block != other")
+    return dealt.select(*rows.columns, F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+
+
 def _alike(least: float):
-    """Joins to the first document of a node those that may be as alike as ``least`` to another there."""
+    """A spanning forest of the pairs of a node that may be as alike as ``least``."""
 
     def compare(node: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         ids = node.column("doc_id").to_numpy()
         tokens = node.column("tokens").combine_chunks().flatten().to_numpy().reshape(-1, TOKENS)
-        near = np.zeros(len(ids), bool)
-        for i in range(len(ids) - 1):
-            hits = (tokens[i + 1 :] == tokens[i]).sum(1) >= least * TOKENS
-            near[i + 1 :] |= hits
-            near[i] |= hits.any()
-        found = ids[near]
-        return found[1:], np.repeat(found[:1], max(0, len(found) - 1))
+        left, rest = np.arange(len(ids)), tokens  # documents that no pair has reached yet
+        a, b, queue = [], [], []
+        while len(left):
+            if not queue:
+                queue, left, rest = [int(left[0])], left[1:], rest[1:]
+                continue
+            i = queue.pop()
+            near = (rest == tokens[i]).sum(1) >= least * TOKENS
+            if near.any():
+                reached = left[near]
+                a.append(ids[reached])
+                b.append(np.full(len(reached), ids[i]))
+                queue += reached.tolist()
+                left, rest = left[~near], rest[~near]
+        return np.concatenate([ids[:0], *a]), np.concatenate([ids[:0], *b])
 
     return compare
 
@@ -152,13 +176,18 @@ def _candidates(sketches: DataFrame, threshold: float) -> DataFrame:
             break
         chosen, child = children("node", level)
         nodes = nodes.join(tokens, "doc_id").select("doc_id", "node", chosen.alias("chosen")).select("doc_id", child.alias("node"))
-    # Documents still together share DEPTH minwise tokens: all of them may be alike.
-    first = nodes.groupBy("node").agg(F.min("doc_id").alias("b"))
-    return edges.union(nodes.join(first, "node").select(F.col("doc_id").alias("a"), "b"))
+    # Documents still together share DEPTH minwise tokens, as those with a common passage do: few need be alike.
+    large = _in_blocks(nodes, "node", F.lit(1), BLOCK_DOCUMENTS).join(tokens, "doc_id").select("node", "low", "high", "doc_id", "tokens")
+    return edges.union(_in_groups(large, ["node", "low", "high"], _alike(threshold - MARGIN), PAIRS, PAIRS_DDL))
 
 
 def _confirmed(words: int, percent: int):
-    """A spanning tree of the links among the texts of one group."""
+    """A spanning forest of the links among the texts of one group.
+
+    Two linked sets share one of their rarest shingles: of n, at most those beyond
+    ``percent`` % and one more can come before the first that they share. Only texts
+    that meet in such a shingle are compared.
+    """
 
     def confirm(group: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         ids = group.column("doc_id").to_numpy()
@@ -166,29 +195,40 @@ def _confirmed(words: int, percent: int):
             return ids[:0], ids[:0]
         sets = [shingle_set(t.as_py(), words) for t in group.column("text")]
         sizes = np.array([len(s) for s in sets])
-        _, codes = np.unique(np.concatenate(sets), return_inverse=True)
-        begin = np.concatenate([[0], np.cumsum(sizes)])
-        held = np.zeros(int(codes.max()) + 1, bool)
-        left, flat, starts = np.arange(len(ids)), codes, begin[:-1]  # documents that no link has reached yet
+        _, codes, found = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+        rank = np.empty(len(found), np.int64)
+        rank[np.argsort(found, kind="stable")] = np.arange(len(found))
+        sets = [np.sort(s) for s in np.split(rank[codes], np.cumsum(sizes)[:-1])]  # rarest first
+        rare = [s[: len(s) + percent * len(s) // -100 + 1] for s in sets]
+        held = np.zeros(len(found), bool)
+        left = np.ones(len(ids), bool)  # documents that no link has reached yet
+        first, remaining, indexed = 0, len(ids), 2 * len(ids) + 1
         a, b, queue = [], [], []
-        while len(left):
+        while remaining:
             if not queue:
-                queue, left = [int(left[0])], left[1:]
-                flat, starts = flat[len(flat) - int(sizes[left].sum()) :], np.cumsum(sizes[left]) - sizes[left]
+                first += int(np.argmax(left[first:]))
+                queue, left[first], remaining = [first], False, remaining - 1
                 continue
+            if 2 * remaining < indexed:  # drop those reached from the index
+                indexed, at = remaining, np.flatnonzero(left)
+                holders = np.repeat(at, [len(rare[j]) for j in at])
+                shingles = np.concatenate([rare[j] for j in at])
+                order = np.argsort(shingles, kind="stable")
+                holders, edges = holders[order], np.searchsorted(shingles[order], np.arange(len(found) + 1))
             i = queue.pop()
-            own = codes[begin[i] : begin[i + 1]]
-            held[own] = True
-            common = np.add.reduceat(held[flat], starts, dtype=np.int64)
-            held[own] = False
-            linked = 100 * common >= percent * (sizes[left] + sizes[i] - common)
-            if linked.any():
-                reached = left[linked]
-                a.append(ids[reached])
-                b.append(np.full(len(reached), ids[i]))
-                queue += reached.tolist()
-                flat, left = flat[np.repeat(~linked, sizes[left])], left[~linked]
-                starts = np.cumsum(sizes[left]) - sizes[left]
+            near = np.concatenate([holders[edges[c] : edges[c + 1]] for c in rare[i]])
+            near = np.unique(near[left[near]])
+            if not len(near):
+                continue
+            held[sets[i]] = True
+            common = np.add.reduceat(held[np.concatenate([sets[j] for j in near])], np.cumsum(sizes[near]) - sizes[near], dtype=np.int64)
+            held[sets[i]] = False
+            reached = near[100 * common >= percent * (sizes[near] + sizes[i] - common)]
+            a.append(ids[reached])
+            b.append(np.full(len(reached), ids[i]))
+            queue += reached.tolist()
+            left[reached] = False
+            remaining -= len(reached)
         return np.concatenate([ids[:0], *a]), np.concatenate([ids[:0], *b])
 
     return confirm
@@ -209,11 +249,7 @@ def near_duplicate_components(docs: DataFrame, words: int = 5, percent: int = 80
     distinct = saved(sketches.join(first.select(F.col("first").alias("doc_id")), "doc_id").select("doc_id", "n_shingles", "tokens"), "distinct-sets")
     coarse = connected_components(_candidates(distinct, percent / 100)).withColumnRenamed("id", "doc_id")
     coarse = saved(coarse.join(distinct.select("doc_id", "n_shingles"), "doc_id"), "coarse")
-    blocks = coarse.groupBy("component").agg(F.ceil(2 * F.sum("n_shingles") / BLOCK_SHINGLES).alias("blocks"))
-    block = F.pmod(F.xxhash64("doc_id"), F.col("blocks"))
-    every = F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)
-    dealt = coarse.join(blocks, "component").withColumn("block", block).select("doc_id", "component", "block", F.explode(every).alias("other"))
-    dealt = dealt.select("doc_id", "component", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+    dealt = _in_blocks(coarse, "component", F.col("n_shingles"), BLOCK_SHINGLES).drop("n_shingles")
     links = _in_groups(texts.join(dealt.hint("merge"), "doc_id"), ["component", "low", "high"], _confirmed(words, percent), PAIRS, PAIRS_DDL)
     classes = connected_components(links).withColumnRenamed("id", "first")
     of_set = first.join(classes, "first", "left").select("same", F.coalesce("component", "first").alias("component"))
