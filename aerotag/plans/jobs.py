@@ -44,6 +44,8 @@ BACKFILL_START = dt.date(2025, 3, 14)
 BACKFILL_END = RUN_DATE
 # First day of the month for which the chance of another order is estimated.
 CAMPAIGN_START = dt.date(2025, 3, 1)
+# Bytes of files that a stream takes in one micro-batch. Each has a fixed cost, so a table of many small files needs few.
+STREAMED_TOGETHER = 1 << 30
 # Tables that the daily run reads.
 DAILY_TABLES = ("tblagentinfo", "tbldragoncard", "tb_bindrecord", "tb_order", "tb_order_cip", "dmp_user", "cip_user", "dmp_user_patch")
 # Database reads of the snapshots: configured upper id bound and number of
@@ -525,7 +527,7 @@ def word_count_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the text line table through the per-second word count until it is drained."""
     root = work_dir(spark, tables_dir, "stream_word_count", "text_lines")
-    lines = word_stream.read_line_stream(spark, _t(spark, tables_dir).path("text_lines"), max_files_per_trigger=1)
+    lines = word_stream.read_line_stream(spark, _t(spark, tables_dir).path("text_lines"), max_bytes_per_trigger=STREAMED_TOGETHER)
     query = word_stream.start_per_second_counts(lines, f"{root}/sink", f"{root}/checkpoint", trigger=None)
     query.awaitTermination()
     return word_stream.read_per_second_counts(spark, f"{root}/sink")
@@ -534,7 +536,7 @@ def stream_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_word_count_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the text line table through the running-total word count until it is drained."""
     root = work_dir(spark, tables_dir, "stream_word_count_totals", "text_lines")
-    lines = word_stream.read_line_stream(spark, _t(spark, tables_dir).path("text_lines"), max_files_per_trigger=1)
+    lines = word_stream.read_line_stream(spark, _t(spark, tables_dir).path("text_lines"), max_bytes_per_trigger=STREAMED_TOGETHER)
     query = word_stream.start_running_totals(lines, f"{root}/sink", f"{root}/checkpoint", trigger=None)
     query.awaitTermination()
     return word_stream.read_running_totals(spark, f"{root}/sink")

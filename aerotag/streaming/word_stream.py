@@ -76,12 +76,19 @@ TOTALS_SCHEMA = T.StructType(
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def read_line_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream text lines from Parquet files arriving under ``path``, with the declared schema."""
+def read_line_stream(
+    spark: SparkSession, path: str, max_files_per_trigger: int | None = None, max_bytes_per_trigger: int | None = None
+) -> DataFrame:
+    """Stream text lines from Parquet files arriving under ``path``, with the declared schema.
+
+    A micro-batch takes at most so many files, or files of about so many bytes; set one of the two.
+    """
     path = stream_path(spark, path)
     reader = spark.readStream.schema(schemas.TEXT_LINES)
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if max_bytes_per_trigger is not None:
+        reader = reader.option("maxBytesPerTrigger", str(max_bytes_per_trigger))
     return reader.parquet(path)
 
 

@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from aerotag.functions.tokens import split_tokens
 from aerotag.operators import words
+from aerotag.plans import jobs
 from aerotag.sources import schemas
+from aerotag.sources.snapshots import glob_paths
 from aerotag.streaming import word_stream
 from helpers import rows, tables_dir
 
@@ -208,3 +210,11 @@ def test_words_with_line_breaks_are_counted_whole(spark, scratch):
     frame.write.parquet(f"{scratch}/text_lines.parquet")
     assert rows(jobs.word_count(spark, scratch)) == [("a\nb", 1), ("c", 1), ("c\r", 1)]
     assert rows(jobs.word_count_lines(spark, scratch)) == [("a\nb : 1",), ("c : 1",), ("c\r : 1",)]
+
+
+def test_small_files_share_a_micro_batch(spark, scratch):
+    for i in range(3):
+        _lines(spark, [("a b", dt.datetime(2025, 3, 20, 8, 0, i))]).coalesce(1).write.mode("append").parquet(f"{scratch}/text_lines.parquet")
+    assert rows(jobs.stream_word_count_totals(spark, scratch)) == [("a", 3), ("b", 3)]
+    root = jobs.work_dir(spark, scratch, "stream_word_count_totals", "text_lines")
+    assert len(glob_paths(spark, f"{root}/sink/bucket=*/batch_id=*")) == 1
