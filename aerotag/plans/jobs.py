@@ -254,10 +254,10 @@ def land_source_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def land_new_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The order table streamed in deliveries of one file, each order row landed once."""
+    """The order table streamed in deliveries of bounded size, each order row landed once."""
     root, path = work_dir(spark, tables_dir, "land_new_orders", "tb_order"), _t(spark, tables_dir).path("tb_order")
     check_schema(spark.read.parquet(path).schema, schemas.ORDERS, "tb_order")
-    orders = order_landing.read_order_stream(spark, path, max_files_per_trigger=1)
+    orders = order_landing.read_order_stream(spark, path, max_bytes_per_trigger=STREAMED_TOGETHER)
     order_landing.start_order_landing(orders, f"{root}/orders", f"{root}/checkpoint", trigger=None).awaitTermination()
     return order_landing.read_landed_orders(spark, f"{root}/orders")
 

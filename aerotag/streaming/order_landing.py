@@ -17,11 +17,18 @@ from aerotag.sources import schemas
 from aerotag.sources.snapshots import Attempts, stream_path
 
 
-def read_order_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream orders from Parquet files arriving under ``path``, with the declared schema."""
+def read_order_stream(
+    spark: SparkSession, path: str, max_files_per_trigger: int | None = None, max_bytes_per_trigger: int | None = None
+) -> DataFrame:
+    """Stream orders from Parquet files arriving under ``path``, with the declared schema.
+
+    A delivery takes at most so many files, or files of about so many bytes; set one of the two.
+    """
     reader = spark.readStream.schema(schemas.ORDERS)
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if max_bytes_per_trigger is not None:
+        reader = reader.option("maxBytesPerTrigger", str(max_bytes_per_trigger))
     return reader.parquet(stream_path(spark, path))
 
 

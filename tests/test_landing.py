@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 
 from aerotag.operators import usage
+from aerotag.plans import jobs
 from aerotag.sources import landing, schemas
 from aerotag.sources.order_days import land_by_day, placed_between, read_by_day
 from aerotag.sources.ranges import JdbcSource, ParquetSource, even_edges, range_predicates
@@ -51,6 +52,14 @@ def test_orders_are_landed_once(spark, scratch, deliver):
     assert land("first") == [1, 3, 4, 5, 9]
 
 
+def test_small_files_are_landed_as_one_delivery(spark, scratch):
+    for i in range(3):
+        spark.createDataFrame([order(i), order(i + 1)], schemas.ORDERS).coalesce(1).write.mode("append").parquet(f"{scratch}/tb_order.parquet")
+    assert sorted(r.id for r in jobs.land_new_orders(spark, scratch).collect()) == [0, 1, 2, 3]
+    root = jobs.work_dir(spark, scratch, "land_new_orders", "tb_order")
+    assert len(glob_paths(spark, f"{root}/orders/attempt=*")) == 1
+
+
 def test_only_new_files_are_landed_by_day(spark, scratch, deliver):
     source, root = deliver(order(1), order(1), order(2, None)), f"{scratch}/by-day"
     first = land_by_day(spark, source, root)
