@@ -31,6 +31,8 @@ SEARCH_STEPS = 20_000
 # The tokenizer's pattern fails on far longer runs of white space; they are encoded apart.
 LONG_BLANKS = 50_000
 BLANKS = regex.compile(rf"\s{{{LONG_BLANKS},}}")
+# Documents whose texts and ids a task holds as Python objects at once.
+CUT_TOGETHER = 200
 # Pieces of one length numbered together.
 NUMBERED_TOGETHER = 50_000
 
@@ -68,7 +70,7 @@ def token_pieces(docs: DataFrame, tokenizer_json: str, capacity: int = CAPACITY,
         pairs = byte_pairs(tokenizer_json)
         special = pairs.special_ids
         encoding = tiktoken.Encoding("pieces", pat_str=WORDS.pattern, mergeable_ranks=pairs.id_of, special_tokens=special)
-        for batch in batches:
+        for batch in (whole.slice(at, CUT_TOGETHER) for whole in batches for at in range(0, len(whole), CUT_TOGETHER)):
             out: list[tuple] = []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist(), strict=True):
                 ids = np.append(token_ids(text, encoding, pairs), end).astype("<u4")

@@ -80,6 +80,16 @@ def test_pieces_fill_sequences_without_gaps(documents, monkeypatch):
     assert packing.packed(packing.token_pieces(documents([]), vocabulary)).count() == 0
 
 
+@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR names no tokenizers")
+def test_documents_cut_a_few_at_a_time_give_the_same_pieces(documents, monkeypatch):
+    vocabulary = read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    texts = documents([None, "", *(f"text {i} " * i for i in range(30))])
+    together = sorted(map(tuple, packing.token_pieces(texts, vocabulary, 32).collect()))
+    monkeypatch.setattr(packing, "CUT_TOGETHER", 3)
+    assert sorted(map(tuple, packing.token_pieces(texts, vocabulary, 32).collect())) == together
+    assert {row[0] for row in together} == set(range(32))
+
+
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR names no tokenizers")
 def test_long_runs_of_blanks(documents):
     vocabulary = read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
